@@ -104,3 +104,20 @@ def json_object(*names, **exprs) -> Column:
     """JSON object text keeping null members (like SQL ``JSON_OBJECT``)."""
     fields = [col(n).alias(n) for n in names] + [col(e).alias(k) for k, e in exprs.items()]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c) -> Column:
+    """Wall-clock timestamp read as UTC, as an instant (``timestamp``), independent of the session time zone.
+
+    Streaming watermarks need instants; the sources store wall-clock values.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c) -> Column:
+    """Inverse of ``ntz_to_instant``: the UTC wall clock of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,7 +51,23 @@ def top_per_group(df: DataFrame, group, order: Sequence, k: int, rank_col: str =
     The ``row_number() <= k`` filter lets Spark insert a partial per-group limit
     before the shuffle, so hot groups ship at most ``k`` rows per task.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*_as_list(group)).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Running sum of ``value`` per ``key`` in ``order`` (the first order column a timestamp).
+
+    Rows are cut into (key, hour) chunks: a window sums within each chunk and a
+    second, much smaller window adds the totals of the key's earlier chunks. A
+    key with a large share of the rows is thereby spread over as many tasks as
+    it has active hours instead of one.
+    """
+    d = df.withColumn("_chunk", F.date_trunc("hour", F.col(order[0])))
+    inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_local", F.sum(value).over(inside))
+    totals = d.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)))
+    joined = d.join(totals.drop("_chunk_total"), [key, "_chunk"], "inner")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_chunk", "_local", "_offset")

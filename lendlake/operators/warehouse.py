@@ -259,6 +259,10 @@ def scd2_merge(dim: DataFrame, staged: DataFrame) -> DataFrame:
         F.col("effective_date").cast("timestamp_ntz").alias("updated_at"),
     )
     batch = staged.select("id", "email", "full_name", "role", "credit_score", "region_code", "is_active", "updated_at")
+    # Rows older than a user's open version are already part of the stored history.
+    starts = open_rows.select(F.col("id").alias("_oid"), F.col("updated_at").alias("_open_from"))
+    batch = batch.join(starts, batch["id"] == starts["_oid"], "left").where(
+        F.col("_oid").isNull() | (F.col("updated_at") >= F.col("_open_from"))).drop("_oid", "_open_from")
     replayed = user_versions(open_rows.unionByName(batch))
     return untouched.unionByName(closed).unionByName(replayed.select(*dim.columns))
 
@@ -421,3 +425,10 @@ def date_dimension(spark, start, end) -> DataFrame:
         ((d == F.last_day(d)) & (F.month(d) % 3 == 0)).alias("is_quarter_end"),
         F.year(d).alias("fiscal_year"), F.quarter(d).alias("fiscal_quarter"),
     )
+
+
+def earliest_fact(facts: DataFrame) -> DataFrame:
+    """One fact per loan: the one built from the earliest source version (``source_updated_at``)."""
+    cols = [c for c in facts.columns if c != "loan_id"]
+    return facts.groupBy("loan_id").agg(F.min_by(F.struct(*cols), "source_updated_at").alias("_f")).select(
+        "loan_id", *[F.col(f"_f.{c}").alias(c) for c in cols])

@@ -1,0 +1,276 @@
+"""The warehouse pipeline run: extract, validate and quarantine, load dimensions,
+facts and the daily snapshot, log the run, and advance high-water marks.
+
+Every warehouse table is a versioned table. A run writes all new versions
+first and only then points the tables at them, and it commits the marks last,
+so a run that fails at any step leaves the previous warehouse and marks as
+they were. A dry run computes everything and writes nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from lendlake.functions.frames import latest_rows
+from lendlake.operators import quality as q
+from lendlake.operators import warehouse as wh
+from lendlake.plans.common import AS_OF
+from lendlake.sources.sinks import VersionedTable
+from lendlake.sources.tables import Sources
+
+# Source tables read incrementally, with the timestamp column their marks follow.
+MARK_COLUMNS = {
+    "user_account": "updated_at",
+    "loan": "updated_at",
+    "repayment_schedule": "created_at",
+    "transaction_ledger": "created_at",
+}
+EPOCH = dt.datetime(1970, 1, 1)
+
+MARKS_SCHEMA = "table_name string, column_name string, watermark_value timestamp_ntz"
+RUN_SCHEMA = ("run_id string, mode string, status string, started_at timestamp_ntz, finished_at timestamp_ntz, "
+              "rows_extracted bigint, rows_transformed bigint, rows_loaded bigint, rows_rejected bigint, "
+              "error_message string")
+STEP_SCHEMA = ("run_id string, step_name string, status string, started_at timestamp_ntz, "
+               "finished_at timestamp_ntz, rows_in bigint, rows_out bigint, rows_rejected bigint")
+
+
+class StepFailure(RuntimeError):
+    """Raised to stop a run at a named step (used to rehearse recovery)."""
+
+
+class Warehouse:
+    """The warehouse tables under one root folder."""
+
+    TABLES = ["user_dim", "product_dim", "facts", "snapshots", "loans_current", "users_current",
+              "user_ids", "marks", "error_log", "run_log", "step_log"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = {t: VersionedTable(spark, f"{self.root}/{t}") for t in self.TABLES}
+
+    def read(self, name: str) -> DataFrame | None:
+        return self.tables[name].read()
+
+    def marks(self) -> DataFrame:
+        stored = self.read("marks")
+        if stored is not None:
+            return stored
+        rows = [(t, c, EPOCH) for t, c in MARK_COLUMNS.items()]
+        return self.spark.createDataFrame(rows, MARKS_SCHEMA)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def extract(src: Sources, marks: DataFrame | None) -> dict[str, DataFrame]:
+    """Source rows to load: rows strictly above each table's mark, or everything without marks."""
+    out = {name: getattr(src, name) for name in ["user_account", "loan", "repayment_schedule",
+                                                 "transaction_ledger", "loan_product", "market_rates"]}
+    if marks is not None:
+        m = {r["table_name"]: r["watermark_value"] for r in marks.collect()}
+        for name, col in MARK_COLUMNS.items():
+            mark = m.get(name, EPOCH)
+            out[name] = out[name].where(F.col(col) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return out
+
+
+def advance_marks(old: DataFrame, batches: dict[str, DataFrame], columns: dict[str, str] | None = None) -> DataFrame:
+    """New mark per table: the batch maximum, or the old mark when the batch is empty."""
+    columns = columns or MARK_COLUMNS
+    parts = [batches[t].agg(F.max(c).alias("_max"), F.count(F.lit(1)).alias("rows_read"))
+             .select(F.lit(t).alias("table_name"), "_max", "rows_read") for t, c in columns.items()]
+    new = parts[0]
+    for p in parts[1:]:
+        new = new.unionByName(p)
+    j = old.join(new, "table_name", "left")
+    return j.select("table_name", "column_name",
+                    F.coalesce(F.greatest("_max", "watermark_value"), F.col("watermark_value")).alias("watermark_value"),
+                    F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
+
+
+def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full", as_of=AS_OF,
+                 dry_run: bool = False, fail_at: str | None = None) -> dict:
+    """One pipeline run against the warehouse at ``root``; returns the run's summary and frames.
+
+    ``mode`` is ``full`` (read everything) or ``incremental`` (read rows above
+    the stored marks). ``fail_at`` names a step at which the run stops with an
+    error, to rehearse recovery.
+    """
+    wh_ = Warehouse(spark, root)
+    src = Sources(spark, base)
+    run_id = uuid.uuid4().hex[:12]
+    started = _now()
+    steps: list[tuple] = []
+    staged: dict[str, str] = {}
+
+    def step(name: str, fn):
+        t0 = _now()
+        if fail_at == name:
+            raise StepFailure(name)
+        rows_in, rows_out, rejected = fn()
+        steps.append((run_id, name, "success", t0, _now(), rows_in, rows_out, rejected))
+
+    def stage(table: str, df: DataFrame, partition_by=None):
+        obs = Observation(f"{table}-{uuid.uuid4().hex[:6]}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if dry_run:
+            rows = observed.count()
+            staged[table] = None
+            return rows
+        staged[table] = wh_.tables[table].write_version(observed, partition_by)
+        return obs.get["rows"]
+
+    def staged_frame(table: str) -> DataFrame | None:
+        name = staged.get(table)
+        return wh_.tables[table].read_version(name) if name else None
+
+    old_marks = wh_.marks()
+    batch = extract(src, old_marks if mode == "incremental" else None)
+    state: dict = {}
+
+    try:
+        def do_extract():
+            counts = {t: batch[t].count() for t in MARK_COLUMNS}
+            state["extracted"] = sum(counts.values())
+            return state["extracted"], state["extracted"], 0
+        step("extract", do_extract)
+
+        def do_validate():
+            prior_ids = wh_.read("user_ids") if mode == "incremental" else None
+            ids = batch["user_account"].select("id").where(F.col("id").isNotNull())
+            if prior_ids is not None:
+                ids = ids.unionByName(prior_ids)
+            ids = ids.distinct()
+            state["user_ids"] = ids
+            users = q.validate_users(batch["user_account"]).persist()
+            loans = q.validate_loans(batch["loan"], ids).persist()
+            errors = q.error_rows(users, "user_account").unionByName(q.error_rows(loans, "loan")).withColumn(
+                "run_id", F.lit(run_id))
+            old = wh_.read("error_log")
+            if old is not None:
+                # An error already logged by an earlier run is not logged again.
+                identity = ["source_table", "source_record_id", "record_updated_at", "field_name", "error_code"]
+                errors = old.unionByName(errors.join(old.select(*identity), identity, "left_anti"))
+            stage("error_log", errors)
+            stage("user_ids", ids)
+            state["accepted_users"] = users.where(F.size("errors") == 0).drop("errors")
+            state["users_in"] = users
+            rejected = users.where(F.size("errors") > 0).count() + loans.where(F.size("errors") > 0).count()
+            state["rejected"] = rejected
+            n = users.count() + loans.count()
+            return n, n - rejected, rejected
+        step("validate", do_validate)
+
+        def do_user_dim():
+            dim = wh_.read("user_dim")
+            accepted = state["accepted_users"]
+            new = wh.user_versions(accepted) if dim is None else wh.scd2_merge(dim, accepted)
+            rows = stage("user_dim", new)
+            return accepted.count(), rows, 0
+        step("load_user_dim", do_user_dim)
+
+        def do_product_dim():
+            rows = wh.product_dimension_rows(batch["loan_product"], as_of).withColumn(
+                "product_key", wh.surrogate_key("product_code"))
+            out = wh.upsert_dimension(wh_.read("product_dim"), rows, "product_code", wh.PRODUCT_UPDATE_COLS)
+            n = stage("product_dim", out)
+            return n, n, 0
+        step("load_product_dim", do_product_dim)
+
+        def do_facts():
+            facts = wh.loan_facts(batch["loan"], state["user_ids"], batch["market_rates"], as_of)
+            year, quarter = wh.fact_period()
+            facts = facts.select(*wh.FACT_COLUMNS, year, quarter)
+            stored = wh_.read("facts")
+            if stored is None:
+                combined, new = facts, facts
+            else:
+                new = facts.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"],
+                                 "left_anti")
+                combined = stored.unionByName(new.select(*stored.columns))
+            n_new = new.count()
+            stage("facts", combined, ["year", "quarter"])
+            state["loaded"] = n_new
+            return facts.count(), n_new, 0
+        step("load_facts", do_facts)
+
+        def do_snapshot():
+            def merge_current(name, df, cols):
+                old = wh_.read(name)
+                rows = df.select(*cols)
+                if old is not None:
+                    rows = old.select(*cols).unionByName(rows)
+                cur = latest_rows(rows, "id", "updated_at")
+                stage(name, cur)
+                return staged_frame(name) if not dry_run else cur
+
+            loans = merge_current("loans_current", batch["loan"],
+                                  ["id", "updated_at", "status", "principal_amount", "outstanding_balance",
+                                   "interest_rate"])
+            users = merge_current("users_current", batch["user_account"], ["id", "updated_at", "role", "credit_score"])
+            snap = wh.portfolio_snapshot(loans, users, as_of)
+            old = wh_.read("snapshots")
+            out = snap if old is None else old.join(snap.select("date_key"), "date_key", "left_anti").unionByName(snap)
+            stage("snapshots", out)
+            return 1, 1, 0
+        step("refresh_snapshot", do_snapshot)
+        status, error = "success", None
+    except Exception as exc:
+        status, error = "failed", f"{type(exc).__name__}: {exc}"
+
+    finished = _now()
+    run_row = spark.createDataFrame([(
+        run_id, mode, status, started, finished, state.get("extracted", 0),
+        state.get("extracted", 0) - state.get("rejected", 0), state.get("loaded", 0), state.get("rejected", 0),
+        error)], RUN_SCHEMA)
+    step_rows = spark.createDataFrame(steps, STEP_SCHEMA) if steps else spark.createDataFrame([], STEP_SCHEMA)
+    if status == "success" and not dry_run:
+        for table, name in staged.items():
+            wh_.tables[table].point_to(name)
+        marks = advance_marks(old_marks, batch).drop("rows_read")
+        wh_.tables["marks"].publish(marks.checkpoint())
+    if not dry_run:
+        # Run and step logs record failed runs too.
+        for table, rows in (("run_log", run_row), ("step_log", step_rows)):
+            old = wh_.read(table)
+            wh_.tables[table].publish(rows if old is None else old.unionByName(rows))
+    return {"run_id": run_id, "status": status, "error": error, "warehouse": wh_}
+
+
+def facts_of(result: dict) -> DataFrame:
+    return result["warehouse"].read("facts").select(*wh.FACT_COLUMNS)
+
+
+def run_metrics(runs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per run and step: rows in, out and rejected, duration, rows per second, error rate."""
+    dur = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    per_step = steps.select(
+        "run_id", "step_name", "status", F.col("rows_in").alias("rows_processed"), "rows_out", "rows_rejected",
+        F.round(dur, 3).alias("duration_sec"),
+        F.round(F.try_divide(F.col("rows_in"), dur), 2).alias("rows_per_sec"),
+        F.round(F.try_divide(F.col("rows_rejected"), F.col("rows_in")), 4).alias("error_rate"))
+    per_run = runs.select(
+        "run_id", F.lit(None).cast("string").alias("step_name"), "status",
+        F.col("rows_extracted").alias("rows_processed"), F.col("rows_loaded").alias("rows_out"),
+        "rows_rejected", F.round(dur, 3).alias("duration_sec"),
+        F.round(F.try_divide(F.col("rows_extracted"), dur), 1).alias("rows_per_sec"),
+        F.round(F.try_divide(F.col("rows_rejected"), F.col("rows_extracted")), 4).alias("error_rate"))
+    return per_run.unionByName(per_step)
+
+
+def slowest_steps(runs: DataFrame, steps: DataFrame, last_n: int = 10) -> DataFrame:
+    """Mean step duration over the latest ``last_n`` runs, slowest first."""
+    latest = runs.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(last_n).select("run_id")
+    dur = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    s = steps.join(latest, "run_id", "left_semi")
+    return s.groupBy("step_name").agg(F.count(F.lit(1)).alias("runs"), F.round(F.avg(dur), 3).alias("avg_duration_sec"),
+                                      F.round(F.max(dur), 3).alias("max_duration_sec")).orderBy(
+        F.col("avg_duration_sec").desc(), "step_name")
+

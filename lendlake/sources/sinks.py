@@ -77,6 +77,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 # ---------------------------------------------------------------- versioned tables
 
 class VersionedTable:
@@ -99,14 +104,26 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version and point readers at it once the write succeeded."""
+    def write_version(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new, not yet visible version; returns its name."""
         name = f"v-{uuid.uuid4().hex[:16]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}")
+        return name
+
+    def point_to(self, name: str) -> None:
+        """Make version ``name`` the one readers see."""
         write_text(self.spark, f"{self.root}/_CURRENT", name)
+
+    def read_version(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new version and point readers at it once the write succeeded."""
+        name = self.write_version(df, partition_by)
+        self.point_to(name)
         return f"{self.root}/{name}"
 
 
@@ -115,7 +132,8 @@ class VersionedTable:
 def stage_csv(df: DataFrame, path: str) -> None:
     """Headerless comma-separated file with double-quoted strings and booleans as 1 and 0.
 
-    Every string is quoted and an empty string is written as ``""`` while null is
+    Values holding a separator, quote, line break or edge space are double-quoted
+    (quotes doubled inside); an empty string is written as ``""`` while null is
     written as nothing, so the two stay distinct; timestamps keep microseconds.
     """
     cols = []
@@ -126,13 +144,18 @@ def stage_csv(df: DataFrame, path: str) -> None:
         cols.append(c.alias(f.name))
     (df.select(*cols).write.mode("errorifexists")
      .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "true").option("emptyValue", '""').option("nullValue", None)
+     .option("quoteAll", "false").option("nullValue", "")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
+# A quoted empty field reads as this private-use character, then becomes "" again;
+# an unquoted empty field reads as null.
+_EMPTY = "\ue000"
+
+
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a staged CSV back with the declared ``schema`` (booleans from 1 and 0)."""
     raw_schema = StructType([
@@ -141,15 +164,19 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     ])
     raw = (spark.read.schema(raw_schema)
            .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("emptyValue", "").option("nullValue", None)
+           .option("multiLine", "true").option("emptyValue", _EMPTY).option("nullValue", "")
            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("mode", "FAILFAST")
            .csv(path))
-    cols = [
-        (F.col(f.name) == 1).alias(f.name) if f.dataType.typeName() == "boolean" else F.col(f.name)
-        for f in schema.fields
-    ]
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "boolean":
+            c = c == 1
+        elif f.dataType.typeName() == "string":
+            c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
     return raw.select(*cols)
 
 
