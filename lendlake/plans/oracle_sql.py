@@ -1,7 +1,42 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
 Each statement runs over the source tables registered as views under their own
-names and is compared with the job's output in the tests.
+names; the tests compare it with the job's output.
 """
 
-ORACLES: dict[str, str] = {}
+from lendlake.plans import market_sql as msql
+from lendlake.plans import quality_sql as qsql
+from lendlake.plans import warehouse_sql as wsql
+
+ORACLES: dict[str, str] = {
+    "loan_fact_load": wsql.LOAN_FACTS_SQL,
+    "loan_interest_measures": wsql.LOAN_INTEREST_MEASURES_SQL,
+    "loans_by_status": wsql.LOANS_BY_STATUS_SQL,
+    "monthly_origination_volume": wsql.MONTHLY_ORIGINATION_VOLUME_SQL,
+    "fact_partitioned_write": wsql.FACT_PARTITION_NAMES_SQL,
+    "user_dimension_rows": wsql.USER_DIMENSION_ROWS_SQL,
+    "daily_portfolio_snapshot": wsql.DAILY_PORTFOLIO_SNAPSHOT_SQL,
+    "portfolio_snapshot_history": wsql.PORTFOLIO_SNAPSHOT_HISTORY_SQL,
+    "user_validation": qsql.USER_VALIDATION_SQL,
+    "loan_validation": qsql.LOAN_VALIDATION_SQL,
+    "source_validation_quarantine": qsql.VALIDATION_ERRORS_SQL,
+    "error_code_breakdown": qsql.ERROR_CODE_BREAKDOWN_SQL,
+    "staged_user_first_error": qsql.STAGED_USER_FIRST_ERROR_SQL,
+    "staged_loan_first_error": qsql.STAGED_LOAN_FIRST_ERROR_SQL,
+    "user_normalization": qsql.USER_NORMALIZATION_SQL,
+    "application_request_validation": qsql.APPLICATION_REQUEST_VALIDATION_SQL,
+    "offer_request_validation": qsql.OFFER_REQUEST_VALIDATION_SQL,
+    "constraint_violations": qsql.CONSTRAINT_VIOLATIONS_SQL,
+    "duplicate_keys": qsql.DUPLICATE_KEYS_SQL,
+    "duplicate_flags": qsql.DUPLICATE_FLAGS_SQL,
+    "quality_scorecard": qsql.QUALITY_SCORECARD_SQL,
+    "table_row_counts": qsql.TABLE_ROW_COUNTS_SQL,
+    "latest_market_snapshot": msql.LATEST_MARKET_SNAPSHOT_SQL,
+    "reference_lookup": msql.REFERENCE_LOOKUP_SQL,
+    "fx_rate_as_of": msql.FX_RATE_AS_OF_SQL,
+    "usd_conversion": msql.USD_CONVERSION_SQL,
+    "usd_exposure_by_currency": msql.USD_EXPOSURE_BY_CURRENCY_SQL,
+    "loan_enrichment": msql.LOAN_ENRICHMENT_SQL,
+    "credit_tier_assignment": msql.CREDIT_TIER_ASSIGNMENT_SQL,
+    "credit_tier_range": msql.CREDIT_TIER_RANGE_SQL,
+}
