@@ -6,6 +6,7 @@ names; the tests compare it with the job's output.
 
 from lendlake.plans import market_sql as msql
 from lendlake.plans import quality_sql as qsql
+from lendlake.plans import reports_sql as rsql
 from lendlake.plans import warehouse_sql as wsql
 
 ORACLES: dict[str, str] = {
@@ -39,4 +40,31 @@ ORACLES: dict[str, str] = {
     "loan_enrichment": msql.LOAN_ENRICHMENT_SQL,
     "credit_tier_assignment": msql.CREDIT_TIER_ASSIGNMENT_SQL,
     "credit_tier_range": msql.CREDIT_TIER_RANGE_SQL,
+    "analytics_summary": rsql.ANALYTICS_SUMMARY_SQL,
+    "portfolio_dashboard": rsql.PORTFOLIO_DASHBOARD_SQL,
+    "lender_portfolio": rsql.LENDER_PORTFOLIO_SQL,
+    "top_lenders_by_return": rsql.TOP_LENDERS_BY_RETURN_SQL,
+    "admin_dashboard": rsql.ADMIN_DASHBOARD_SQL,
+    "platform_metrics": rsql.PLATFORM_METRICS_SQL,
+    "revenue_totals": rsql.REVENUE_TOTALS_SQL,
+    "revenue_breakdown": rsql.REVENUE_BREAKDOWN_SQL,
+    "revenue_by_month_product_region": rsql.REVENUE_BY_MONTH_PRODUCT_REGION_SQL,
+    "delinquency_report": rsql.DELINQUENCY_REPORT_SQL,
+    "delinquency_by_region_tier": rsql.DELINQUENCY_BY_REGION_TIER_SQL,
+    "distribution_counts": rsql.DISTRIBUTION_COUNTS_SQL,
+    "safe_user_profiles": rsql.SAFE_USER_PROFILES_SQL,
+    "wallet_balances": rsql.WALLET_BALANCES_SQL,
+    "party_loans": rsql.PARTY_LOANS_SQL,
+    "approval_queue": rsql.APPROVAL_QUEUE_SQL,
+    "audit_search": rsql.AUDIT_SEARCH_SQL,
+    "installments_due": rsql.INSTALLMENTS_DUE_SQL,
+    "loans_with_offer_terms": rsql.LOANS_WITH_OFFER_TERMS_SQL,
+    "active_loans_view": rsql.ACTIVE_LOANS_VIEW_SQL,
+    "transaction_monitor": rsql.TRANSACTION_MONITOR_SQL,
+    "loan_listing_page": rsql.LOAN_LISTING_PAGE_SQL,
+    "application_details": rsql.APPLICATION_DETAILS_SQL,
+    "borrower_payment_history": rsql.BORROWER_PAYMENT_HISTORY_SQL,
+    "most_recent_ledger": rsql.MOST_RECENT_LEDGER_SQL,
+    "cohort_default_rates": rsql.COHORT_DEFAULT_RATES_SQL,
+    "daily_cash_flows": rsql.DAILY_CASH_FLOWS_SQL,
 }
