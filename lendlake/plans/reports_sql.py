@@ -132,7 +132,7 @@ FROM s
 """
 
 REVENUE_BREAKDOWN_SQL = f"""
-WITH p AS (SELECT *, CAST(floor(epoch_us(created_at) - epoch_us(TIMESTAMP '2025-01-01')) // CAST(2592000000000 AS BIGINT)
+WITH p AS (SELECT *, CAST(floor((epoch_us(created_at) - epoch_us(TIMESTAMP '2025-01-01')) / 2592000000000.0)
                      AS INTEGER) AS bucket FROM {_PAY_RATED}),
 b AS (SELECT CAST(i AS INTEGER) AS bucket FROM range(12) t(i)),
 s AS (SELECT bucket, sum(coalesce({_revenue_cents()}, 0)) AS r FROM p WHERE bucket BETWEEN 0 AND 11 GROUP BY 1)
