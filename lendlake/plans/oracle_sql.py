@@ -4,6 +4,7 @@ Each statement runs over the source tables registered as views under their own
 names; the tests compare it with the job's output.
 """
 
+from lendlake.plans import activity_sql as asql
 from lendlake.plans import market_sql as msql
 from lendlake.plans import quality_sql as qsql
 from lendlake.plans import reports_sql as rsql
@@ -67,4 +68,26 @@ ORACLES: dict[str, str] = {
     "most_recent_ledger": rsql.MOST_RECENT_LEDGER_SQL,
     "cohort_default_rates": rsql.COHORT_DEFAULT_RATES_SQL,
     "daily_cash_flows": rsql.DAILY_CASH_FLOWS_SQL,
+    "latest_audit_change": asql.LATEST_AUDIT_CHANGE_SQL,
+    "ledger_reconciliation": asql.LEDGER_RECONCILIATION_SQL,
+    "wallet_ledger_drift": asql.WALLET_LEDGER_DRIFT_SQL,
+    "cascading_delete": asql.CASCADING_DELETE_SQL,
+    "hourly_request_stats": asql.HOURLY_REQUEST_STATS_SQL,
+    "request_metrics_stream": asql.REQUEST_COUNTS_SQL,
+    "request_totals": asql.REQUEST_TOTALS_SQL,
+    "price_applications": asql.PRICE_APPLICATIONS_SQL,
+    "application_risk_scores": asql.APPLICATION_RISK_SCORES_SQL,
+    "onboard_users": asql.ONBOARD_USERS_SQL,
+    "monthly_payment": asql.MONTHLY_PAYMENT_SQL,
+    "accept_offers": asql.ACCEPT_OFFERS_SQL,
+    "decide_applications": asql.DECIDE_APPLICATIONS_SQL,
+    "post_transfers": asql.POST_TRANSFERS_SQL,
+    "incremental_extract": asql.INCREMENTAL_EXTRACT_SQL,
+    "watermark_advance": asql.WATERMARK_ADVANCE_SQL,
+    "warehouse_incremental_load": asql.WAREHOUSE_MARKS_SQL,
+    "staged_batch_write": asql.STAGED_BATCH_SQL,
+    "csv_stage_roundtrip": asql.CSV_STAGE_ROUNDTRIP_SQL,
+    "product_dimension_upsert": asql.PRODUCT_DIMENSION_SQL,
+    "warehouse_full_load": asql.FACT_TABLE_SQL,
+    "loan_stream_load": asql.FACT_TABLE_SQL,
 }
