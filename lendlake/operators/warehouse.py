@@ -381,7 +381,8 @@ def portfolio_measures(loans: DataFrame, users: DataFrame, keys: list[str]) -> D
         F.coalesce("paid_off_loans", zero).alias("paid_off_loans"),
         principal.alias("total_principal"),
         outstanding.alias("total_outstanding"),
-        (F.coalesce(principal, F.lit(0)) - F.coalesce(outstanding, F.lit(0))).cast("decimal(25,2)").alias("total_repaid"),
+        F.when(principal.isNull() & outstanding.isNull(), F.lit(None)).otherwise(
+            F.coalesce(principal, F.lit(0)) - F.coalesce(outstanding, F.lit(0))).cast("decimal(25,2)").alias("total_repaid"),
         ratio("defaulted_loans", "total_loans", 4).alias("default_rate"),
         money("_size", 19, 2).alias("avg_loan_size"),
         money("_rate", 9, 2).alias("avg_interest_rate"),

@@ -99,8 +99,9 @@ SELECT {key} AS date_key,
   count(*) FILTER (WHERE {st} = 'paid_off') AS paid_off_loans,
   CAST(sum(principal_amount) AS DECIMAL(25,2)) AS total_principal,
   CAST(sum(outstanding_balance) FILTER (WHERE {st} = 'active') AS DECIMAL(25,2)) AS total_outstanding,
-  CAST(coalesce(sum(principal_amount), 0) - coalesce(sum(outstanding_balance) FILTER (WHERE {st} = 'active'), 0)
-       AS DECIMAL(25,2)) AS total_repaid,
+  CASE WHEN sum(principal_amount) IS NULL AND sum(outstanding_balance) FILTER (WHERE {st} = 'active') IS NULL
+       THEN NULL ELSE CAST(coalesce(sum(principal_amount), 0)
+         - coalesce(sum(outstanding_balance) FILTER (WHERE {st} = 'active'), 0) AS DECIMAL(25,2)) END AS total_repaid,
   {ratio(f"count(*) FILTER (WHERE {st} = 'defaulted')", 'count(*)', 4)} AS default_rate,
   CASE WHEN count(principal_amount) = 0 THEN NULL ELSE
     {cents_ratio(f"sum({units('principal_amount', 2)})", 'count(principal_amount)', 19)} END AS avg_loan_size,

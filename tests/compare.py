@@ -28,7 +28,7 @@ def _norm(v, places: int | None):
             return "nan"
         return round(v, places if places is not None else 6)
     if isinstance(v, Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral_value() or True else str(v)
+        return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
@@ -56,3 +56,13 @@ def diff(spark_rows, sql_rows, limit: int = 5):
     only_spark = list((a - b).elements())[:limit]
     only_sql = list((b - a).elements())[:limit]
     return only_spark, only_sql
+
+
+def assert_same(spark_df, con, sql, columns=None):
+    """The job's rows equal the SQL's rows as a multiset over ``columns`` (default: all job columns)."""
+    cols = columns or spark_df.columns
+    a = rows_of_spark(spark_df, cols)
+    b = rows_of_sql(con, sql, cols)
+    only_spark, only_sql = diff(a, b)
+    assert not only_spark and not only_sql, f"job-only rows {only_spark}; sql-only rows {only_sql}"
+    return len(a)

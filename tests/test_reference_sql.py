@@ -1,0 +1,120 @@
+"""Every job with reference SQL returns exactly the SQL's rows, on the small tables and
+on the odd tables (nulls, repeated rows, repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same, duck
+
+from lendlake.plans import (
+    activity_sql,
+    changes,
+    lending,
+    loads,
+    market,
+    market_sql,
+    quality,
+    quality_sql,
+    reports,
+    reports_sql,
+    telemetry,
+    warehouse,
+    warehouse_sql,
+)
+
+CASES = [
+    (warehouse.loan_fact_load, warehouse_sql.LOAN_FACTS_SQL),
+    (warehouse.loan_interest_measures, warehouse_sql.LOAN_INTEREST_MEASURES_SQL),
+    (warehouse.loans_by_status, warehouse_sql.LOANS_BY_STATUS_SQL),
+    (warehouse.monthly_origination_volume, warehouse_sql.MONTHLY_ORIGINATION_VOLUME_SQL),
+    (warehouse.fact_partitioned_write, warehouse_sql.FACT_PARTITION_NAMES_SQL),
+    (warehouse.user_dimension_rows, warehouse_sql.USER_DIMENSION_ROWS_SQL),
+    (warehouse.daily_portfolio_snapshot, warehouse_sql.DAILY_PORTFOLIO_SNAPSHOT_SQL),
+    (warehouse.portfolio_snapshot_history, warehouse_sql.PORTFOLIO_SNAPSHOT_HISTORY_SQL),
+    (warehouse.product_dimension_upsert, activity_sql.PRODUCT_DIMENSION_SQL),
+    (quality.user_validation, quality_sql.USER_VALIDATION_SQL),
+    (quality.loan_validation, quality_sql.LOAN_VALIDATION_SQL),
+    (quality.source_validation_quarantine, quality_sql.VALIDATION_ERRORS_SQL),
+    (quality.error_code_breakdown, quality_sql.ERROR_CODE_BREAKDOWN_SQL),
+    (quality.staged_user_first_error, quality_sql.STAGED_USER_FIRST_ERROR_SQL),
+    (quality.staged_loan_first_error, quality_sql.STAGED_LOAN_FIRST_ERROR_SQL),
+    (quality.user_normalization, quality_sql.USER_NORMALIZATION_SQL),
+    (quality.application_request_validation, quality_sql.APPLICATION_REQUEST_VALIDATION_SQL),
+    (quality.offer_request_validation, quality_sql.OFFER_REQUEST_VALIDATION_SQL),
+    (quality.constraint_violations, quality_sql.CONSTRAINT_VIOLATIONS_SQL),
+    (quality.duplicate_keys, quality_sql.DUPLICATE_KEYS_SQL),
+    (quality.duplicate_flags, quality_sql.DUPLICATE_FLAGS_SQL),
+    (quality.quality_scorecard, quality_sql.QUALITY_SCORECARD_SQL),
+    (quality.table_row_counts, quality_sql.TABLE_ROW_COUNTS_SQL),
+    (market.latest_market_snapshot, market_sql.LATEST_MARKET_SNAPSHOT_SQL),
+    (market.reference_lookup, market_sql.REFERENCE_LOOKUP_SQL),
+    (market.fx_rate_as_of, market_sql.FX_RATE_AS_OF_SQL),
+    (market.usd_conversion, market_sql.USD_CONVERSION_SQL),
+    (market.usd_exposure_by_currency, market_sql.USD_EXPOSURE_BY_CURRENCY_SQL),
+    (market.loan_enrichment, market_sql.LOAN_ENRICHMENT_SQL),
+    (market.credit_tier_assignment, market_sql.CREDIT_TIER_ASSIGNMENT_SQL),
+    (market.credit_tier_range, market_sql.CREDIT_TIER_RANGE_SQL),
+    (reports.analytics_summary, reports_sql.ANALYTICS_SUMMARY_SQL),
+    (reports.portfolio_dashboard, reports_sql.PORTFOLIO_DASHBOARD_SQL),
+    (reports.lender_portfolio, reports_sql.LENDER_PORTFOLIO_SQL),
+    (reports.top_lenders_by_return, reports_sql.TOP_LENDERS_BY_RETURN_SQL),
+    (reports.admin_dashboard, reports_sql.ADMIN_DASHBOARD_SQL),
+    (reports.platform_metrics, reports_sql.PLATFORM_METRICS_SQL),
+    (reports.revenue_totals, reports_sql.REVENUE_TOTALS_SQL),
+    (reports.revenue_breakdown, reports_sql.REVENUE_BREAKDOWN_SQL),
+    (reports.revenue_by_month_product_region, reports_sql.REVENUE_BY_MONTH_PRODUCT_REGION_SQL),
+    (reports.delinquency_report, reports_sql.DELINQUENCY_REPORT_SQL),
+    (reports.delinquency_by_region_tier, reports_sql.DELINQUENCY_BY_REGION_TIER_SQL),
+    (reports.distribution_counts, reports_sql.DISTRIBUTION_COUNTS_SQL),
+    (reports.safe_user_profiles, reports_sql.SAFE_USER_PROFILES_SQL),
+    (reports.wallet_balances, reports_sql.WALLET_BALANCES_SQL),
+    (reports.party_loans, reports_sql.PARTY_LOANS_SQL),
+    (reports.approval_queue, reports_sql.APPROVAL_QUEUE_SQL),
+    (reports.audit_search, reports_sql.AUDIT_SEARCH_SQL),
+    (reports.installments_due, reports_sql.INSTALLMENTS_DUE_SQL),
+    (reports.loans_with_offer_terms, reports_sql.LOANS_WITH_OFFER_TERMS_SQL),
+    (reports.active_loans_view, reports_sql.ACTIVE_LOANS_VIEW_SQL),
+    (reports.transaction_monitor, reports_sql.TRANSACTION_MONITOR_SQL),
+    (reports.loan_listing_page, reports_sql.LOAN_LISTING_PAGE_SQL),
+    (reports.application_details, reports_sql.APPLICATION_DETAILS_SQL),
+    (reports.borrower_payment_history, reports_sql.BORROWER_PAYMENT_HISTORY_SQL),
+    (reports.most_recent_ledger, reports_sql.MOST_RECENT_LEDGER_SQL),
+    (reports.cohort_default_rates, reports_sql.COHORT_DEFAULT_RATES_SQL),
+    (reports.daily_cash_flows, reports_sql.DAILY_CASH_FLOWS_SQL),
+    (changes.latest_audit_change, activity_sql.LATEST_AUDIT_CHANGE_SQL),
+    (changes.ledger_reconciliation, activity_sql.LEDGER_RECONCILIATION_SQL),
+    (changes.wallet_ledger_drift, activity_sql.WALLET_LEDGER_DRIFT_SQL),
+    (changes.cascading_delete, activity_sql.CASCADING_DELETE_SQL),
+    (telemetry.hourly_request_stats, activity_sql.HOURLY_REQUEST_STATS_SQL),
+    (telemetry.request_counts, activity_sql.REQUEST_COUNTS_SQL),
+    (telemetry.request_metrics_stream, activity_sql.REQUEST_COUNTS_SQL),
+    (telemetry.request_totals, activity_sql.REQUEST_TOTALS_SQL),
+    (lending.price_applications, activity_sql.PRICE_APPLICATIONS_SQL),
+    (lending.application_risk_scores, activity_sql.APPLICATION_RISK_SCORES_SQL),
+    (lending.onboard_users, activity_sql.ONBOARD_USERS_SQL),
+    (lending.monthly_payment, activity_sql.MONTHLY_PAYMENT_SQL),
+    (lending.accept_offers, activity_sql.ACCEPT_OFFERS_SQL),
+    (lending.decide_applications, activity_sql.DECIDE_APPLICATIONS_SQL),
+    (lending.post_transfers, activity_sql.POST_TRANSFERS_SQL),
+    (loads.incremental_extract, activity_sql.INCREMENTAL_EXTRACT_SQL),
+    (loads.watermark_advance, activity_sql.WATERMARK_ADVANCE_SQL),
+    (loads.warehouse_incremental_load, activity_sql.WAREHOUSE_MARKS_SQL),
+    (loads.staged_batch_write, activity_sql.STAGED_BATCH_SQL),
+    (loads.csv_stage_roundtrip, activity_sql.CSV_STAGE_ROUNDTRIP_SQL),
+    (loads.warehouse_full_load, activity_sql.FACT_TABLE_SQL),
+    (loads.loan_stream_load, activity_sql.FACT_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+    base = f"{data_dir}/{folder}"
+    assert_same(job(spark, base), duck(base), sql)
+
+
+def test_loan_reject_codes_match_and_every_reject_is_explained(spark, small):
+    out = quality.loan_reject_explanations(spark, small)
+    assert_same(out, duck(small), quality_sql.LOAN_REJECT_CODES_SQL, ["id", "updated_at", "is_valid", "error_code"])
+    bad = out.where("error_code IS NOT NULL AND (error_message IS NULL OR error_message = '')").count()
+    assert bad == 0
