@@ -47,7 +47,7 @@ class Warehouse:
     """The warehouse tables under one root folder."""
 
     TABLES = ["user_dim", "product_dim", "facts", "snapshots", "loans_current", "users_current",
-              "user_ids", "marks", "error_log", "run_log", "step_log"]
+              "user_ids", "parked_loans", "marks", "error_log", "run_log", "step_log"]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -185,7 +185,10 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
         step("load_product_dim", do_product_dim)
 
         def do_facts():
-            facts = wh.loan_facts(batch["loan"], state["user_ids"], batch["market_rates"], as_of)
+            # Loan rows whose borrower has not arrived yet are parked and retried on later runs.
+            parked = wh_.read("parked_loans") if mode == "incremental" else None
+            loans_in = batch["loan"] if parked is None else batch["loan"].unionByName(parked)
+            facts = wh.loan_facts(loans_in, state["user_ids"], batch["market_rates"], as_of)
             year, quarter = wh.fact_period()
             facts = facts.select(*wh.FACT_COLUMNS, year, quarter)
             stored = wh_.read("facts")
@@ -198,6 +201,13 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
             n_new = new.count()
             stage("facts", combined, ["year", "quarter"])
             state["loaded"] = n_new
+            loaded = facts.select(F.col("loan_id").alias("id"))
+            if stored is not None:
+                loaded = loaded.unionByName(stored.select(F.col("loan_id").alias("id")))
+            waiting = (loans_in.where(F.col("borrower_id").isNotNull())
+                       .join(state["user_ids"].select(F.col("id").alias("borrower_id")), "borrower_id", "left_anti")
+                       .join(loaded, "id", "left_anti"))
+            stage("parked_loans", waiting.select(*batch["loan"].columns))
             return facts.count(), n_new, 0
         step("load_facts", do_facts)
 

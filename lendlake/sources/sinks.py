@@ -129,18 +129,29 @@ class VersionedTable:
 
 # ---------------------------------------------------------------- CSV staging
 
+# A quoted empty field reads as this private-use character, then becomes "" again;
+# an unquoted empty field reads as null.
+_EMPTY = "\ue000"
+# The CSV parser turns a carriage return inside a quoted value into a plain line
+# break, so carriage returns travel as this private-use character.
+_CR = "\ue001"
+
+
 def stage_csv(df: DataFrame, path: str) -> None:
     """Headerless comma-separated file with double-quoted strings and booleans as 1 and 0.
 
-    Values holding a separator, quote, line break or edge space are double-quoted
-    (quotes doubled inside); an empty string is written as ``""`` while null is
-    written as nothing, so the two stay distinct; timestamps keep microseconds.
+    Values holding a separator, quote or line break are double-quoted (quotes
+    doubled inside); an empty string is written as ``""`` while null is written
+    as nothing, so the two stay distinct; carriage returns are carried as a
+    private-use character; timestamps keep microseconds.
     """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.dataType.typeName() == "boolean":
             c = F.when(c, F.lit(1)).when(~c, F.lit(0))
+        elif f.dataType.typeName() == "string":
+            c = F.replace(c, F.lit("\r"), F.lit(_CR))
         cols.append(c.alias(f.name))
     (df.select(*cols).write.mode("errorifexists")
      .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
@@ -151,11 +162,6 @@ def stage_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-# A quoted empty field reads as this private-use character, then becomes "" again;
-# an unquoted empty field reads as null.
-_EMPTY = "\ue000"
-
-
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a staged CSV back with the declared ``schema`` (booleans from 1 and 0)."""
     raw_schema = StructType([
@@ -164,7 +170,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     ])
     raw = (spark.read.schema(raw_schema)
            .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("emptyValue", _EMPTY).option("nullValue", "")
+           .option("multiLine", "true").option("lineSep", "\n").option("emptyValue", _EMPTY).option("nullValue", "")
            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("mode", "FAILFAST")
@@ -175,7 +181,7 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if f.dataType.typeName() == "boolean":
             c = c == 1
         elif f.dataType.typeName() == "string":
-            c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
+            c = F.replace(F.when(c == _EMPTY, F.lit("")).otherwise(c), F.lit(_CR), F.lit("\r"))
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
