@@ -412,8 +412,15 @@ def _snapshot_select() -> list[Column]:
 # ---------------------------------------------------------------- date dimension
 
 def date_dimension(spark, start, end) -> DataFrame:
-    """One row per day with calendar parts, Sunday-based week, and period-end flags."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("d"))
+    """One row per day from ``start`` to ``end``."""
+    span = spark.range(1).select(F.lit(as_date(start)).alias("s"), F.lit(as_date(end)).alias("e"))
+    return date_dimension_between(span)
+
+
+def date_dimension_between(span: DataFrame) -> DataFrame:
+    """One row per day between the ``s`` and ``e`` dates of a one-row frame, with calendar parts,
+    a Sunday-based week number, and weekend and period-end flags; fiscal periods are calendar periods."""
+    days = span.where(F.col("s").isNotNull()).select(F.explode(F.sequence("s", "e")).alias("d"))
     d = F.col("d")
     return days.select(
         F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"), d.alias("full_date"),

@@ -77,26 +77,23 @@ def staged_batch_write(spark: SparkSession, base: str, split: str = "2025-07-01
 
 
 def warehouse_full_load(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Two full runs against an empty warehouse; returns the fact table (the second run changes nothing)."""
-    root = fresh_folder(spark, "warehouse")
-    for _ in range(2):
-        result = pl.run_pipeline(spark, base, root, "full", as_of)
-        if result["status"] != "success":
-            raise RuntimeError(result["error"])
+    """A full run against an empty warehouse; returns the fact table it published."""
+    result = pl.run_pipeline(spark, base, fresh_folder(spark, "warehouse"), "full", as_of)
+    if result["status"] != "success":
+        raise RuntimeError(result["error"])
     return pl.facts_of(result)
 
 
 def warehouse_incremental_load(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Incremental runs from empty marks: a run stopped before loading facts, its rerun, and a
-    run with nothing new; returns the committed marks."""
+    """Incremental run from empty marks that is stopped before loading facts, then rerun;
+    returns the committed marks."""
     root = fresh_folder(spark, "warehouse")
     stopped = pl.run_pipeline(spark, base, root, "incremental", as_of, fail_at="load_facts")
     if stopped["status"] != "failed":
         raise RuntimeError("the rehearsed stop did not stop the run")
-    for _ in range(2):
-        result = pl.run_pipeline(spark, base, root, "incremental", as_of)
-        if result["status"] != "success":
-            raise RuntimeError(result["error"])
+    result = pl.run_pipeline(spark, base, root, "incremental", as_of)
+    if result["status"] != "success":
+        raise RuntimeError(result["error"])
     return result["warehouse"].read("marks")
 
 

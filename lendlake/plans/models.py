@@ -1,7 +1,7 @@
 """Default-probability model: learn from settled loans, score active loans.
 
-A Spark ML pipeline (imputation, one-hot codes, assembled features, gradient
-boosted trees) trains on settled loans whose id does not end in 0; loans whose
+A Spark ML pipeline (imputation, one-hot codes, assembled features, logistic
+regression) trains on settled loans whose id does not end in 0; loans whose
 id ends in 0 are held out and scored the same way to report the area under the
 ROC curve. Features are the loan's terms, product category, currency, creation
 month and the borrower's credit score and region - never its status, balance or
@@ -11,7 +11,7 @@ any later version. The fitted pipeline is saved for reuse.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -53,8 +53,9 @@ def default_pipeline() -> Pipeline:
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC] + [f"{c}_v" for c in CODES],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7)
-    return Pipeline(stages=[imputer, *indexers, encoder, assembler, gbt])
+    # Logistic regression: one distributed pass per iteration, features standardised internally.
+    logit = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
+    return Pipeline(stages=[imputer, *indexers, encoder, assembler, logit])
 
 
 def held_out():

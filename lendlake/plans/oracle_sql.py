@@ -90,4 +90,5 @@ ORACLES: dict[str, str] = {
     "product_dimension_upsert": asql.PRODUCT_DIMENSION_SQL,
     "warehouse_full_load": asql.FACT_TABLE_SQL,
     "loan_stream_load": asql.FACT_TABLE_SQL,
+    "request_counts": asql.REQUEST_COUNTS_SQL,
 }

@@ -134,11 +134,15 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
     old_marks = wh_.marks()
     batch = extract(src, old_marks if mode == "incremental" else None)
     state: dict = {}
+    cached: list[DataFrame] = []
 
     try:
         def do_extract():
-            counts = {t: batch[t].count() for t in MARK_COLUMNS}
-            state["extracted"] = sum(counts.values())
+            parts = [batch[t].agg(F.count(F.lit(1)).alias("n")) for t in MARK_COLUMNS]
+            counts = parts[0]
+            for part in parts[1:]:
+                counts = counts.unionByName(part)
+            state["extracted"] = sum(r["n"] for r in counts.collect())
             return state["extracted"], state["extracted"], 0
         step("extract", do_extract)
 
@@ -151,6 +155,7 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
             state["user_ids"] = ids
             users = q.validate_users(batch["user_account"]).persist()
             loans = q.validate_loans(batch["loan"], ids).persist()
+            cached.extend([users, loans])
             errors = q.error_rows(users, "user_account").unionByName(q.error_rows(loans, "loan")).withColumn(
                 "run_id", F.lit(run_id))
             old = wh_.read("error_log")
@@ -161,10 +166,12 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
             stage("error_log", errors)
             stage("user_ids", ids)
             state["accepted_users"] = users.where(F.size("errors") == 0).drop("errors")
-            state["users_in"] = users
-            rejected = users.where(F.size("errors") > 0).count() + loans.where(F.size("errors") > 0).count()
+            stats = [df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("errors") > 0).alias("bad")).first()
+                     for df in (users, loans)]
+            state["users_accepted"] = stats[0]["n"] - stats[0]["bad"]
+            rejected = stats[0]["bad"] + stats[1]["bad"]
             state["rejected"] = rejected
-            n = users.count() + loans.count()
+            n = stats[0]["n"] + stats[1]["n"]
             return n, n - rejected, rejected
         step("validate", do_validate)
 
@@ -173,7 +180,7 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
             accepted = state["accepted_users"]
             new = wh.user_versions(accepted) if dim is None else wh.scd2_merge(dim, accepted)
             rows = stage("user_dim", new)
-            return accepted.count(), rows, 0
+            return state["users_accepted"], rows, 0
         step("load_user_dim", do_user_dim)
 
         def do_product_dim():
@@ -192,13 +199,16 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
             year, quarter = wh.fact_period()
             facts = facts.select(*wh.FACT_COLUMNS, year, quarter)
             stored = wh_.read("facts")
+            facts = facts.persist()
+            cached.append(facts)
             if stored is None:
                 combined, new = facts, facts
             else:
                 new = facts.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"],
                                  "left_anti")
                 combined = stored.unionByName(new.select(*stored.columns))
-            n_new = new.count()
+            n_in = facts.count()
+            n_new = n_in if stored is None else new.count()
             stage("facts", combined, ["year", "quarter"])
             state["loaded"] = n_new
             loaded = facts.select(F.col("loan_id").alias("id"))
@@ -208,7 +218,7 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
                        .join(state["user_ids"].select(F.col("id").alias("borrower_id")), "borrower_id", "left_anti")
                        .join(loaded, "id", "left_anti"))
             stage("parked_loans", waiting.select(*batch["loan"].columns))
-            return facts.count(), n_new, 0
+            return n_in, n_new, 0
         step("load_facts", do_facts)
 
         def do_snapshot():
@@ -234,6 +244,9 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
         status, error = "success", None
     except Exception as exc:
         status, error = "failed", f"{type(exc).__name__}: {exc}"
+    finally:
+        for df in cached:
+            df.unpersist()
 
     finished = _now()
     run_row = spark.createDataFrame([(

@@ -45,11 +45,9 @@ def append_new_facts(spark: SparkSession, facts: DataFrame, table: VersionedTabl
 
 
 def loan_fact_load(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Load origination facts into a period-partitioned table twice; the second load adds nothing."""
+    """Load origination facts into a period-partitioned fact table; loading again adds nothing."""
     table = VersionedTable(spark, fresh_folder(spark, "loan_facts"))
-    facts = fact_rows(spark, base, as_of)
-    append_new_facts(spark, facts, table)
-    stored = append_new_facts(spark, facts, table)
+    stored = append_new_facts(spark, fact_rows(spark, base, as_of), table)
     return stored.select(*wh.FACT_COLUMNS)
 
 
@@ -239,6 +237,9 @@ def portfolio_snapshot_history(spark: SparkSession, base: str, start="2023-01-31
             "defaulted_loans", "paid_off_loans"} else F.col(c) for c in wh.SNAPSHOT_COLUMNS])
 
 
-def date_dimension(spark: SparkSession, base: str, start="2023-01-01", end="2025-12-31") -> DataFrame:
-    return wh.date_dimension(spark, start, end)
+def loan_date_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Date dimension spanning the loans' creation dates (first to last day seen)."""
+    span = sources(spark, base).loan.agg(F.min(F.to_date("created_at")).alias("s"),
+                                         F.max(F.to_date("created_at")).alias("e"))
+    return wh.date_dimension_between(span)
 

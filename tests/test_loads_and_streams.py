@@ -150,3 +150,14 @@ def test_fact_partitions_prune_on_date(spark, small, scratch):
 def test_schemas_are_declared(spark, small):
     assert read_table(spark, small, "loan").schema == LOAN
     assert read_table(spark, small, "request_events").schema == REQUEST_EVENTS
+
+
+def test_second_fact_load_adds_nothing(spark, small, scratch):
+    from lendlake.plans import warehouse
+    from lendlake.sources.sinks import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/facts")
+    first = warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
+    rows = sorted(map(tuple, first.collect()))
+    second = warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
+    assert sorted(map(tuple, second.collect())) == rows
