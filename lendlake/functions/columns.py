@@ -83,6 +83,16 @@ def money(c, precision: int = 15, scale: int = 2) -> Column:
     return F.round(col(c), scale).cast(f"decimal({precision},{scale})")
 
 
+def mean(c, scale: int, precision: int) -> Column:
+    """Aggregate: exact mean of the non-null values rounded half-up once to ``scale`` places.
+
+    ``round(avg(x))`` would round twice (``avg`` of a decimal keeps only a few extra
+    places), which can move a half-cent boundary on large groups.
+    """
+    total = F.sum(col(c).cast("decimal(38,4)"))
+    return F.round(F.try_divide(total, F.count(col(c))), scale).cast(f"decimal({precision},{scale})")
+
+
 def ratio(num, den, scale: int, precision: int = 10, zero=None) -> Column:
     """``num / den`` rounded half-up; ``zero`` (default null) when the divisor is 0 or null."""
     q = F.round(F.try_divide(col(num), col(den)), scale).cast(f"decimal({precision},{scale})")

@@ -18,6 +18,7 @@ from lendlake.functions.columns import (
     clean,
     credit_rating,
     credit_tier,
+    mean,
     money,
     ratio,
     ts,
@@ -167,7 +168,7 @@ def platform_metrics(users, loans, offers, repayments, start, end) -> DataFrame:
     lo = loans.agg(
         F.count_if(in_period).alias("originations"),
         F.sum(F.when(in_period, F.col("principal_amount"))).alias("_vol"),
-        F.avg(F.when(in_period, F.col("principal_amount"))).alias("_avg"),
+        mean(F.when(in_period, F.col("principal_amount")), 2, 19).alias("_avg"),
         F.count(F.lit(1)).alias("_loans"),
         F.count_if(st == "defaulted").alias("_defaulted"),
     )
@@ -179,7 +180,7 @@ def platform_metrics(users, loans, offers, repayments, start, end) -> DataFrame:
     return one.select(
         lo_start.alias("period_start"), lo_end.alias("period_end"), "originations",
         F.coalesce("_vol", F.lit(0)).cast("decimal(25,2)").alias("volume"),
-        F.coalesce(F.round("_avg", 2), F.lit(0)).cast("decimal(19,2)").alias("avg_loan_size"),
+        F.coalesce("_avg", F.lit(0).cast("decimal(19,2)")).alias("avg_loan_size"),
         "revenue", "new_users",
         ratio("_defaulted", "_loans", 4, zero=0).alias("default_rate"), "active_users",
     )
@@ -286,7 +287,7 @@ def analytics_summary(loans: DataFrame) -> DataFrame:
         F.coalesce(F.sum("principal_amount"), F.lit(0)).cast("decimal(25,2)").alias("total_principal"),
         F.count_if(st == "active").alias("active_loans"),
         F.count_if(st == "defaulted").alias("defaulted_loans"),
-        F.coalesce(F.round(F.avg("interest_rate"), 2), F.lit(0)).cast("decimal(9,2)").alias("avg_interest_rate"),
+        F.coalesce(mean("interest_rate", 2, 9), F.lit(0).cast("decimal(9,2)")).alias("avg_interest_rate"),
     )
 
 

@@ -21,7 +21,7 @@ from lendlake.functions.columns import (
     clean,
     credit_tier,
     date_key,
-    money,
+    mean,
     ratio,
     term_category,
 )
@@ -136,7 +136,7 @@ def loans_by_status(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.element_at(names, F.col("status_code")).alias("status_name")).agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("principal_amount").cast("decimal(25,2)").alias("total_principal"),
-        F.round(F.avg("interest_rate"), 2).cast("decimal(9,2)").alias("avg_interest_rate"),
+        mean("interest_rate", 2, 9).alias("avg_interest_rate"),
     )
 
 
@@ -343,70 +343,109 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def portfolio_measures(loans: DataFrame, users: DataFrame, keys: list[str]) -> DataFrame:
-    """Snapshot measures over current loans and users, grouped by ``keys`` (a snapshot date).
-
-    ``loans`` and ``users`` must already be the current rows per id for each key.
-    """
+def _loan_parts(loans: DataFrame) -> list[Column]:
+    """Additive per-loan parts of the snapshot measures (sums of these give the measures)."""
     status = clean("status")
+    active = status == "active"
+    out = F.when(active, F.col("outstanding_balance"))
+
+    def flag(c):
+        return F.when(c, 1).otherwise(0).cast("bigint")
+
+    return [
+        F.lit(1).cast("bigint").alias("n_loans"), flag(active).alias("n_active"),
+        flag(status == "defaulted").alias("n_defaulted"), flag(status == "paid_off").alias("n_paid_off"),
+        F.coalesce("principal_amount", F.lit(0)).cast("decimal(25,2)").alias("principal_sum"),
+        flag(F.col("principal_amount").isNotNull()).alias("principal_n"),
+        F.coalesce(out, F.lit(0)).cast("decimal(25,2)").alias("out_sum"), flag(out.isNotNull()).alias("out_n"),
+        F.coalesce("interest_rate", F.lit(0)).cast("decimal(25,2)").alias("rate_sum"),
+        flag(F.col("interest_rate").isNotNull()).alias("rate_n"),
+    ]
+
+
+def _user_parts(users: DataFrame) -> list[Column]:
     role = clean("role")
-    u = users.groupBy(*keys).agg(
-        F.count_distinct("id").alias("total_users"),
-        F.count_if(role == "borrower").alias("total_borrowers"),
-        F.count_if(role == "lender").alias("total_lenders"),
-        F.avg("credit_score").alias("_score"),
-    )
-    lo = loans.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_loans"),
-        F.count_if(status == "active").alias("active_loans"),
-        F.count_if(status == "defaulted").alias("defaulted_loans"),
-        F.count_if(status == "paid_off").alias("paid_off_loans"),
-        F.sum("principal_amount").alias("_principal"),
-        F.sum(F.when(status == "active", F.col("outstanding_balance"))).alias("_outstanding"),
-        F.avg("principal_amount").alias("_size"),
-        F.avg("interest_rate").alias("_rate"),
-    )
-    j = u.join(lo, keys, "full_outer")
-    zero = F.lit(0).cast("bigint")
-    principal = F.col("_principal").cast("decimal(25,2)")
-    outstanding = F.col("_outstanding").cast("decimal(25,2)")
-    return j.select(
-        *keys,
-        F.coalesce("total_users", zero).alias("total_users"),
-        F.coalesce("total_borrowers", zero).alias("total_borrowers"),
-        F.coalesce("total_lenders", zero).alias("total_lenders"),
-        F.coalesce("total_loans", zero).alias("total_loans"),
-        F.coalesce("active_loans", zero).alias("active_loans"),
-        F.coalesce("defaulted_loans", zero).alias("defaulted_loans"),
-        F.coalesce("paid_off_loans", zero).alias("paid_off_loans"),
-        principal.alias("total_principal"),
-        outstanding.alias("total_outstanding"),
-        F.when(principal.isNull() & outstanding.isNull(), F.lit(None)).otherwise(
-            F.coalesce(principal, F.lit(0)) - F.coalesce(outstanding, F.lit(0))).cast("decimal(25,2)").alias("total_repaid"),
-        ratio("defaulted_loans", "total_loans", 4).alias("default_rate"),
-        money("_size", 19, 2).alias("avg_loan_size"),
-        money("_rate", 9, 2).alias("avg_interest_rate"),
-        F.round("_score", 1).cast("decimal(8,1)").alias("avg_credit_score"),
+
+    def flag(c):
+        return F.when(c, 1).otherwise(0).cast("bigint")
+
+    return [
+        F.lit(1).cast("bigint").alias("n_users"), flag(role == "borrower").alias("n_borrowers"),
+        flag(role == "lender").alias("n_lenders"),
+        F.coalesce("credit_score", F.lit(0)).cast("decimal(38,0)").alias("score_sum"),
+        flag(F.col("credit_score").isNotNull()).alias("score_n"),
+    ]
+
+
+LOAN_PARTS = ["n_loans", "n_active", "n_defaulted", "n_paid_off", "principal_sum", "principal_n", "out_sum",
+              "out_n", "rate_sum", "rate_n"]
+USER_PARTS = ["n_users", "n_borrowers", "n_lenders", "score_sum", "score_n"]
+
+
+def snapshot_from_parts(parts: DataFrame) -> DataFrame:
+    """Snapshot columns from summed parts (``date_key`` plus the loan and user part sums)."""
+    z = F.lit(0).cast("bigint")
+    n = {c: F.coalesce(F.col(c), z) for c in LOAN_PARTS + USER_PARTS if c.startswith("n_") or c.endswith("_n")}
+    principal = F.when(n["principal_n"] > 0, F.col("principal_sum")).cast("decimal(25,2)")
+    outstanding = F.when(n["out_n"] > 0, F.col("out_sum")).cast("decimal(25,2)")
+    repaid = F.when(principal.isNull() & outstanding.isNull(), F.lit(None)).otherwise(
+        F.coalesce(principal, F.lit(0)) - F.coalesce(outstanding, F.lit(0)))
+
+    def avg(total, count, scale, precision):
+        return F.round(F.try_divide(F.col(total), n[count]), scale).cast(f"decimal({precision},{scale})")
+
+    return parts.select(
+        "date_key", n["n_users"].alias("total_users"), n["n_borrowers"].alias("total_borrowers"),
+        n["n_lenders"].alias("total_lenders"), n["n_loans"].alias("total_loans"), n["n_active"].alias("active_loans"),
+        n["n_defaulted"].alias("defaulted_loans"), n["n_paid_off"].alias("paid_off_loans"),
+        principal.alias("total_principal"), outstanding.alias("total_outstanding"),
+        repaid.cast("decimal(25,2)").alias("total_repaid"),
+        ratio(n["n_defaulted"], n["n_loans"], 4).alias("default_rate"),
+        avg("principal_sum", "principal_n", 2, 19).alias("avg_loan_size"),
+        avg("rate_sum", "rate_n", 2, 9).alias("avg_interest_rate"),
+        avg("score_sum", "score_n", 1, 8).alias("avg_credit_score"),
     )
 
 
+def _sum_parts(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])
+
+
 def portfolio_snapshot(loans: DataFrame, users: DataFrame, as_of) -> DataFrame:
     """The one-row portfolio snapshot for ``as_of`` over current loans and users."""
     k = int(as_date(as_of).strftime("%Y%m%d"))
-    lo = loans.withColumn("date_key", F.lit(k))
-    us = users.withColumn("date_key", F.lit(k))
-    spark = loans.sparkSession
-    spine = spark.range(1).select(F.lit(k).alias("date_key"))
-    m = portfolio_measures(lo, us, ["date_key"])
-    return spine.join(m, "date_key", "left").select(*_snapshot_select())
-
-
-def _snapshot_select() -> list[Column]:
-    """Snapshot columns in order; an empty input keeps zero counts and null measures."""
-    counts = {"total_users", "total_borrowers", "total_lenders", "total_loans", "active_loans",
-              "defaulted_loans", "paid_off_loans"}
-    return [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in counts else F.col(c)
-            for c in SNAPSHOT_COLUMNS]
+    lo = loans.select(*_loan_parts(loans)).agg(*[F.sum(c).alias(c) for c in LOAN_PARTS])
+    us = users.select(*_user_parts(users)).agg(*[F.sum(c).alias(c) for c in USER_PARTS])
+    return snapshot_from_parts(lo.crossJoin(us).withColumn("date_key", F.lit(k)))
+
+
+def snapshot_history(loan_versions: DataFrame, user_versions: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """Month-end snapshots from change extracts, without expanding versions over dates.
+
+    A version is in force at month end D when its day is on or before D and the
+    next version's day is after D. Each version adds its parts at the first month
+    end on or after its day and takes them away at the first month end on or after
+    the next version's day; a prefix sum over the (few) month ends then gives every
+    snapshot. ``month_ends`` holds the wanted dates in column ``d``.
+    """
+    def deltas(versions, parts_fn, names):
+        nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
+        v = versions.dropDuplicates(["id", "updated_at"]).withColumn("_next", nxt)
+        parts = parts_fn(v)
+        add = v.select(F.last_day(F.to_date("updated_at")).alias("m"), *parts)
+        gone = v.where(F.col("_next").isNotNull()).select(
+            F.last_day(F.to_date("_next")).alias("m"), *[(-p).alias(name) for p, name in zip(parts, names)])
+        return _sum_parts(add.unionByName(gone), ["m"], names)
+
+    lo = deltas(loan_versions, _loan_parts, LOAN_PARTS)
+    us = deltas(user_versions, _user_parts, USER_PARTS)
+    months = (lo.select("m").unionByName(us.select("m")).unionByName(month_ends.select(F.col("d").alias("m")))
+              .distinct())
+    j = months.join(lo, "m", "left").join(us, "m", "left")
+    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    cum = j.select("m", *[F.sum(F.coalesce(c, F.lit(0))).over(running).alias(c) for c in LOAN_PARTS + USER_PARTS])
+    wanted = cum.join(month_ends, cum["m"] == month_ends["d"], "left_semi")
+    return snapshot_from_parts(wanted.withColumn("date_key", F.date_format("m", "yyyyMMdd").cast("int")))
 
 
 # ---------------------------------------------------------------- date dimension

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import as_date
@@ -205,36 +205,14 @@ def month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def portfolio_snapshot_history(spark: SparkSession, base: str, start="2023-01-31", end="2025-12-31") -> DataFrame:
-    """Snapshot of every month end, as the change extracts stood on that date.
-
-    Each version row is expanded to the month ends at which it was the latest
-    version (from its own month end up to the one before the next version's), so
-    all 36 snapshots come out of one aggregation instead of 36 scans.
-    """
+    """Snapshot of every month end, as the change extracts stood on that date (versions with
+    ``updated_at`` before the next day, latest per id)."""
     src = sources(spark, base)
     dates = month_ends(as_date(start), as_date(end))
-    cal = spark.createDataFrame([(d,) for d in dates], "snap_date date")
-    last = dates[-1]
-
-    def as_of_versions(df, cols):
-        # A version is in force at month end D when its day is <= D and the next
-        # version's day is > D.
-        nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
-        v = df.select(*cols).dropDuplicates(["id", "updated_at"]).withColumn("_next", nxt)
-        v = v.withColumn("_from", F.to_date("updated_at")).withColumn(
-            "_to", F.coalesce(F.date_sub(F.to_date("_next"), 1), F.lit(last)))
-        return v.join(F.broadcast(cal), (cal["snap_date"] >= v["_from"]) & (cal["snap_date"] <= v["_to"]))
-
-    loans = as_of_versions(src.loan, ["id", "updated_at", "status", "principal_amount", "outstanding_balance",
-                                       "interest_rate"])
-    users = as_of_versions(src.user_account, ["id", "updated_at", "role", "credit_score"])
-    key = F.date_format("snap_date", "yyyyMMdd").cast("int").alias("date_key")
-    m = wh.portfolio_measures(loans.withColumn("date_key", key), users.withColumn("date_key", key), ["date_key"])
-    spine = cal.select(key)
-    return spine.join(m, "date_key", "left").select(
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in {
-            "total_users", "total_borrowers", "total_lenders", "total_loans", "active_loans",
-            "defaulted_loans", "paid_off_loans"} else F.col(c) for c in wh.SNAPSHOT_COLUMNS])
+    cal = spark.createDataFrame([(d,) for d in dates], "d date")
+    loans = src.loan.select("id", "updated_at", "status", "principal_amount", "outstanding_balance", "interest_rate")
+    users = src.user_account.select("id", "updated_at", "role", "credit_score")
+    return wh.snapshot_history(loans, users, cal).select(*wh.SNAPSHOT_COLUMNS)
 
 
 def loan_date_dimension(spark: SparkSession, base: str) -> DataFrame:
