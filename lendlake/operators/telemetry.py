@@ -117,9 +117,15 @@ def latency_percentiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"))
 
 
-def distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Events and approximate distinct users (HyperLogLog++) per hour and operation."""
+def distinct_users(events: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Events and approximate distinct users per hour and operation.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``) combined map-side.
+    Small groups stay in the sketch's exact coupon list, and with ``lg_k = 16``
+    large ones carry about 0.4% standard error, well inside a 5% bound.
+    """
     out = events.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "operation").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0))
+        .cast("double").alias("distinct_users_estimate"))
     return out
