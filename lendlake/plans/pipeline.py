@@ -19,7 +19,7 @@ from lendlake.functions.frames import latest_rows
 from lendlake.operators import quality as q
 from lendlake.operators import warehouse as wh
 from lendlake.plans.common import AS_OF
-from lendlake.sources.sinks import VersionedTable
+from lendlake.sources.sinks import VersionedTable, cut_lineage
 from lendlake.sources.tables import Sources
 
 # Source tables read incrementally, with the timestamp column their marks follow.
@@ -258,7 +258,7 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
         for table, name in staged.items():
             wh_.tables[table].point_to(name)
         marks = advance_marks(old_marks, batch).drop("rows_read")
-        wh_.tables["marks"].publish(marks.checkpoint())
+        wh_.tables["marks"].publish(marks.transform(cut_lineage))
     if not dry_run:
         # Run and step logs record failed runs too.
         for table, rows in (("run_log", run_row), ("step_log", step_rows)):

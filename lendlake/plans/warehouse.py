@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import as_date
 from lendlake.operators import warehouse as wh
 from lendlake.plans.common import AS_OF, current_loans, current_users, sources
-from lendlake.sources.sinks import VersionedTable, fresh_folder
+from lendlake.sources.sinks import VersionedTable, cut_lineage, fresh_folder
 
 FACT_PARTITIONS = ["year", "quarter"]
 
@@ -95,7 +95,7 @@ def user_dimension_scd2(spark: SparkSession, base: str) -> DataFrame:
     first = wh.user_versions(src.user_account)
     table.publish(first)
     again = wh.scd2_merge(table.read(), src.user_account)
-    table.publish(again.checkpoint())
+    table.publish(again.transform(cut_lineage))
     return table.read().drop("user_key")
 
 
@@ -129,7 +129,7 @@ def product_dimension_upsert(spark: SparkSession, base: str, as_of=AS_OF) -> Dat
     rows = product_dimension(products, as_of)
     table.publish(wh.upsert_dimension(None, rows, "product_code", wh.PRODUCT_UPDATE_COLS))
     merged = wh.upsert_dimension(table.read(), rows, "product_code", wh.PRODUCT_UPDATE_COLS)
-    table.publish(merged.checkpoint())
+    table.publish(merged.transform(cut_lineage))
     return table.read().drop("product_key")
 
 
@@ -178,7 +178,7 @@ def replace_snapshot_row(table: VersionedTable, row: DataFrame) -> DataFrame:
         combined = row
     else:
         combined = stored.join(row.select("date_key"), "date_key", "left_anti").unionByName(row)
-    table.publish(combined.checkpoint())
+    table.publish(combined.transform(cut_lineage))
     return table.read()
 
 

@@ -37,6 +37,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable checkpoint)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/lendlake/{name}-{uuid.uuid4().hex[:12]}"

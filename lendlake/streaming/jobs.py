@@ -17,7 +17,7 @@ from lendlake.operators import warehouse as wh
 from lendlake.operators.quality import error_rows, validate_loans
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS
 from lendlake.functions.columns import instant_to_ntz, ntz_to_instant
-from lendlake.sources.sinks import VersionedTable, exists, is_folder
+from lendlake.sources.sinks import VersionedTable, cut_lineage, exists, is_folder
 from lendlake.sources.tables import table_path
 
 # Events may arrive this late; later ones would be dropped, earlier state is released.
@@ -62,7 +62,7 @@ def _merge_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
         merged = kept.unionByName(batch.select(*stored.columns))
     else:
         merged = batch
-    merged = merged.checkpoint()
+    merged = merged.transform(cut_lineage)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
@@ -133,9 +133,9 @@ def loan_stream_load(spark: SparkSession, source: str, users: DataFrame, rates:
             parts = changed.select("period").unionByName(old_parts).distinct()
             rest = spark.read.parquet(table).join(parts, "period", "left_semi").join(
                 changed.select("loan_id"), "loan_id", "left_anti")
-            rewrite = rest.select(*cand.columns).unionByName(changed).checkpoint()
+            rewrite = rest.select(*cand.columns).unionByName(changed).transform(cut_lineage)
         else:
-            rewrite = wh.earliest_fact(cand).checkpoint()
+            rewrite = wh.earliest_fact(cand).transform(cut_lineage)
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(table))
         batch.unpersist()

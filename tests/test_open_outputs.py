@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from compare import duck
@@ -52,6 +53,10 @@ def test_distinct_users_within_five_percent(spark, data_dir):
     assert (abs(merged["distinct_users_estimate"] - merged["users"]) <= 0.05 * merged["users"]).all()
 
 
+def _half_up(x: float) -> float:
+    return float(Decimal(repr(float(x))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
 def test_latency_means_and_speedup(spark, small):
     got = telemetry.latency_stats(spark, small).toPandas().set_index("window_start")
     ev = _events(spark, small)
@@ -62,8 +67,8 @@ def test_latency_means_and_speedup(spark, small):
         hits = g[ok & (g["outcome"] == "hit")]["latency_ms"]
         misses = g[ok & (g["outcome"] == "miss")]["latency_ms"]
         assert row.hit_samples == len(hits) and row.miss_samples == len(misses)
-        assert abs(row.avg_hit_latency_ms - (round(hits.mean(), 2) if len(hits) else 0)) < 0.0051
-        assert abs(row.avg_miss_latency_ms - (round(misses.mean(), 2) if len(misses) else 0)) < 0.0051
+        assert abs(row.avg_hit_latency_ms - _half_up(hits.mean() if len(hits) else 0)) < 1e-9
+        assert abs(row.avg_miss_latency_ms - _half_up(misses.mean() if len(misses) else 0)) < 1e-9
         if row.avg_hit_latency_ms == 0 or row.avg_miss_latency_ms == 0:
             assert row.speedup == 0
     assert len(got) == ev["m"].nunique()
@@ -130,7 +135,7 @@ def test_volume_by_category_and_tier_totals(spark, small):
 
 def test_run_logs_and_role_flags(spark, small):
     metrics = loads.run_metrics(spark, small)
-    assert metrics.where("step_name IS NULL").count() == 4
+    assert metrics.where("step_name IS NULL").count() == 3  # the dry run logs nothing
     steps = loads.slowest_steps(spark, small).collect()
     assert {s.step_name for s in steps} >= {"extract", "validate", "load_facts"}
     flags = reports.user_role_flags(spark, small)
