@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.frames import latest_rows
@@ -118,14 +118,13 @@ def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full",
         steps.append((run_id, name, "success", t0, _now(), rows_in, rows_out, rejected))
 
     def stage(table: str, df: DataFrame, partition_by=None):
-        obs = Observation(f"{table}-{uuid.uuid4().hex[:6]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        """Write a new, unpublished version of ``table`` (nothing in a dry run); returns its row count."""
         if dry_run:
-            rows = observed.count()
             staged[table] = None
-            return rows
-        staged[table] = wh_.tables[table].write_version(observed, partition_by)
-        return obs.get["rows"]
+            return df.count()
+        staged[table] = wh_.tables[table].write_version(df, partition_by)
+        # Parquet row counts come from file footers, so this does not rescan the data.
+        return staged_frame(table).count()
 
     def staged_frame(table: str) -> DataFrame | None:
         name = staged.get(table)
