@@ -93,6 +93,13 @@ def mean(c, scale: int, precision: int) -> Column:
     return F.round(F.try_divide(total, F.count(col(c))), scale).cast(f"decimal({precision},{scale})")
 
 
+def safe_decimal(c, precision: int = 15, scale: int = 2, default=0) -> Column:
+    """Decimal value of ``c``; null or not a number gives ``default``."""
+    typed = F.expr(f"try_cast(`{c}` AS DECIMAL({precision},{scale}))") if isinstance(c, str) else \
+        c.try_cast(f"decimal({precision},{scale})")
+    return F.coalesce(typed, F.lit(default).cast(f"decimal({precision},{scale})"))
+
+
 def ratio(num, den, scale: int, precision: int = 10, zero=None) -> Column:
     """``num / den`` rounded half-up; ``zero`` (default null) when the divisor is 0 or null."""
     q = F.round(F.try_divide(col(num), col(den)), scale).cast(f"decimal({precision},{scale})")

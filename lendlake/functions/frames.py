@@ -71,3 +71,12 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out:
     totals = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)))
     joined = d.join(totals.drop("_chunk_total"), [key, "_chunk"], "inner")
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_chunk", "_local", "_offset")
+
+
+def most_recent(df: DataFrame, ts: str, k: int, key: str | None = None, tie: str | None = None) -> DataFrame:
+    """The ``k`` newest rows by ``ts`` (then ``tie``), overall or per ``key``, numbered from 1."""
+    order = [F.col(ts).desc()] + ([F.col(tie).desc()] if tie else [])
+    if key is None:
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top_per_group(df, key, order, k)

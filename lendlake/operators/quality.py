@@ -40,34 +40,53 @@ def with_parent_flag(df: DataFrame, fk: str, parent: DataFrame, parent_key: str,
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+# ---------------------------------------------------------------- rule builders
+
+def not_null(*fields: str) -> list[Column]:
+    """One NULL_VALUE error per null field."""
+    return [_err(F.col(f).isNull(), f, "NULL_VALUE") for f in fields]
+
+
+def in_range(field: str, lo, hi) -> list[Column]:
+    """Inclusive bounds; null passes; a value that is not numeric gives INVALID_TYPE."""
+    raw = F.col(field)
+    num = F.expr(f"try_cast(`{field}` AS DECIMAL(38,6))")
+    return [
+        _err(raw.isNotNull() & num.isNull(), field, "INVALID_TYPE"),
+        _err(num.isNotNull() & ~num.between(lo, hi), field, "OUT_OF_RANGE"),
+    ]
+
+
+def in_domain(field: str, allowed: list[str], normalise: bool = True) -> list[Column]:
+    """Null passes; otherwise the (trimmed, lower-cased) value must be allowed, else INVALID_ENUM."""
+    value = clean(field) if normalise else F.col(field)
+    return [_err(value.isNotNull() & ~value.isin(allowed), field, "INVALID_ENUM")]
+
+
+def references(field: str, known_flag: str) -> list[Column]:
+    """Null passes; a value missing from the parent (``known_flag`` false) gives INVALID_FK."""
+    return [_err(F.col(field).isNotNull() & ~F.col(known_flag), field, "INVALID_FK")]
+
+
 # ---------------------------------------------------------------- all-errors rule sets
 
 def user_error_list(users: DataFrame) -> Column:
     """All failing user rules, in rule order: nulls, role domain, score range."""
-    role = clean("role")
     score = F.col("credit_score")
-    return _collect([
-        _err(F.col("id").isNull(), "id", "NULL_VALUE"),
-        _err(F.col("email").isNull(), "email", "NULL_VALUE"),
-        _err(F.col("role").isNull(), "role", "NULL_VALUE"),
-        _err(role.isNotNull() & ~role.isin(USER_ROLES), "role", "INVALID_ENUM"),
+    return _collect(not_null("id", "email", "role") + in_domain("role", USER_ROLES) + [
         _err(score.isNotNull() & ~score.between(300, 850), "credit_score", "OUT_OF_RANGE"),
     ])
 
 
 def loan_error_list(borrower_known: str = "_borrower_known") -> Column:
     """All failing loan rules: nulls, borrower reference, status domain, rate range."""
-    status = clean("status")
     rate = F.col("interest_rate")
-    nulls = [
-        _err(F.col(c).isNull(), c, "NULL_VALUE")
-        for c in ["id", "borrower_id", "principal_amount", "interest_rate", "term_months"]
-    ]
-    return _collect(nulls + [
-        _err(F.col("borrower_id").isNotNull() & ~F.col(borrower_known), "borrower_id", "INVALID_FK"),
-        _err(status.isNotNull() & ~status.isin(LOAN_STATUSES), "status", "INVALID_ENUM"),
-        _err(rate.isNotNull() & ~rate.between(0, 100), "interest_rate", "OUT_OF_RANGE"),
-    ])
+    return _collect(
+        not_null("id", "borrower_id", "principal_amount", "interest_rate", "term_months")
+        + references("borrower_id", borrower_known)
+        + in_domain("status", LOAN_STATUSES)
+        + [_err(rate.isNotNull() & ~rate.between(0, 100), "interest_rate", "OUT_OF_RANGE")]
+    )
 
 
 def validate_users(users: DataFrame) -> DataFrame:
@@ -233,6 +252,13 @@ def validate_application_requests(apps: DataFrame) -> DataFrame:
     return rows.select("id", code.isNull().alias("is_valid"), code.alias("error_code"))
 
 
+def validate_payment_requests(payments: DataFrame) -> DataFrame:
+    """Payments as requests: the amount must be positive."""
+    code = _first([(F.col("amount").isNull() | (F.col("amount") <= 0), "INVALID_AMOUNT")])
+    return payments.dropDuplicates(["pay_id"]).select("pay_id", code.isNull().alias("is_valid"),
+                                                      code.alias("error_code"))
+
+
 def validate_offer_requests(offers: DataFrame) -> DataFrame:
     """Offers as requests: principal >= 25, APR 0..100, term 1..360, conditions up to 2,000 characters."""
     code = _first([

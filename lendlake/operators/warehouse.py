@@ -448,6 +448,16 @@ def snapshot_history(loan_versions: DataFrame, user_versions: DataFrame, month_e
     return snapshot_from_parts(wanted.withColumn("date_key", F.date_format("m", "yyyyMMdd").cast("int")))
 
 
+def snapshot_trend(snapshots: DataFrame, since: int | None = None, last: int | None = None) -> DataFrame:
+    """Stored snapshots from date key ``since`` onward, or the latest ``last`` of them, oldest first."""
+    out = snapshots
+    if since is not None:
+        out = out.where(F.col("date_key") >= since)
+    if last is not None:
+        out = out.orderBy(F.col("date_key").desc()).limit(last)
+    return out.orderBy("date_key")
+
+
 # ---------------------------------------------------------------- date dimension
 
 def date_dimension(spark, start, end) -> DataFrame:

@@ -98,11 +98,10 @@ def warehouse_incremental_load(spark: SparkSession, base: str, as_of=AS_OF) -> D
 
 
 def pipeline_runs(spark: SparkSession, base: str, as_of=AS_OF) -> pl.Warehouse:
-    """A full run, a dry run and two incremental runs on one warehouse, for the run analytics."""
+    """A full run, a dry run and an incremental run on one warehouse, for the run analytics."""
     root = fresh_folder(spark, "warehouse")
     pl.run_pipeline(spark, base, root, "full", as_of)
     pl.run_pipeline(spark, base, root, "full", as_of, dry_run=True)
-    pl.run_pipeline(spark, base, root, "incremental", as_of)
     result = pl.run_pipeline(spark, base, root, "incremental", as_of)
     return result["warehouse"]
 

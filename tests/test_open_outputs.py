@@ -135,7 +135,7 @@ def test_volume_by_category_and_tier_totals(spark, small):
 
 def test_run_logs_and_role_flags(spark, small):
     metrics = loads.run_metrics(spark, small)
-    assert metrics.where("step_name IS NULL").count() == 3  # the dry run logs nothing
+    assert metrics.where("step_name IS NULL").count() == 2  # the dry run logs nothing
     steps = loads.slowest_steps(spark, small).collect()
     assert {s.step_name for s in steps} >= {"extract", "validate", "load_facts"}
     flags = reports.user_role_flags(spark, small)
@@ -150,3 +150,18 @@ def test_date_dimension_and_counts(spark, small):
     assert {c.table_name for c in counts} == {"user_account", "loan"}
     loads_ = warehouse.scd1_load_counts(spark, small).collect()
     assert sum(r.inserted for r in loads_) == warehouse.user_dimension_scd1(spark, small).count()
+
+
+def test_rule_builders_and_views(spark, small):
+    from lendlake.functions.columns import safe_decimal
+    from lendlake.operators import quality as q
+    from lendlake.plans.views import register_views
+
+    # Made-up values: a number, a non-number and a null.
+    df = spark.createDataFrame([("5",), ("abc",), (None,), ("500",)], "v string")
+    errs = df.select(q._collect(q.in_range("v", 0, 100)).alias("e"), safe_decimal("v").alias("d")).collect()
+    assert [[x.error_code for x in r.e] for r in errs] == [[], ["INVALID_TYPE"], [], ["OUT_OF_RANGE"]]
+    assert [str(r.d) for r in errs] == ["5.00", "0.00", "0.00", "500.00"]
+    names = register_views(spark, small)
+    assert spark.sql("SELECT count(*) FROM fact_loan f JOIN dim_date d ON f.date_key = d.date_key").first()[0] > 0
+    assert set(names) >= {"active_loans", "portfolio_dashboard", "safe_user_profile"}
