@@ -1,4 +1,4 @@
-"""Reference SQL of the change, telemetry, lending and load jobs (DuckDB dialect,
+"""Expected-result SQL of the change, telemetry, lending and load jobs (DuckDB dialect,
 source tables as views)."""
 
 from lendlake.plans.sql_parts import clean, div_half_up, from_units, latest, units

@@ -1,4 +1,4 @@
-"""Reference SQL of the market jobs (DuckDB dialect, source tables as views)."""
+"""Expected-result SQL of the market jobs (DuckDB dialect, source tables as views)."""
 
 from lendlake.plans.sql_parts import fx_snapshot, latest, usd
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each statement runs over the source tables registered as views under their own
 names; the tests compare it with the job's output.

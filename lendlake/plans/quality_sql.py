@@ -1,4 +1,4 @@
-"""Reference SQL of the data-quality jobs (DuckDB dialect, source tables as views)."""
+"""Expected-result SQL of the data-quality jobs (DuckDB dialect, source tables as views)."""
 
 from lendlake.plans.sql_parts import LOAN_STATUS_LIST, clean, latest
 

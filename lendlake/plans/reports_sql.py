@@ -1,4 +1,4 @@
-"""Reference SQL of the report jobs (DuckDB dialect, source tables as views)."""
+"""Expected-result SQL of the report jobs (DuckDB dialect, source tables as views)."""
 
 from lendlake.plans.sql_parts import cents_ratio, clean, div_half_up, from_units, latest, ratio, units
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what jobs return.
+"""Building blocks of the expected-result SQL (DuckDB dialect) that states what jobs return.
 
 Money is handled in integer cents and rounded half-up (away from zero) with
 integer division, so the statements are exact whatever the engine's decimal

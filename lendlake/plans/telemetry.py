@@ -24,7 +24,7 @@ def latency_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per-minute counters computed in batch (the streaming job's reference result)."""
+    """Per-minute counters computed in batch (the streaming job's batch counterpart)."""
     return tm.request_counts(unique_events(sources(spark, base)))
 
 

@@ -1,4 +1,4 @@
-"""Helpers to compare a job's output with reference SQL run by DuckDB."""
+"""Helpers to compare a job's output with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

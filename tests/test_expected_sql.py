@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows, on the small tables and
+"""Every job with expected-result SQL returns exactly the SQL's rows, on the small tables and
 on the odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     base = f"{data_dir}/{folder}"
     assert_same(job(spark, base), duck(base), sql)
 

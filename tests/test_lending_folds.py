@@ -1,4 +1,4 @@
-"""Payments, schedules and type-2 history against plain-Python reference implementations."""
+"""Payments, schedules and type-2 history against plain-Python re-implementations."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from lendlake.plans.common import current_loans, sources
 CENT = Decimal("0.01")
 
 
-def _reference_payments(payments: pd.DataFrame, loans: pd.DataFrame, wallets: pd.DataFrame, with_interest: bool):
+def _sequential_payments(payments: pd.DataFrame, loans: pd.DataFrame, wallets: pd.DataFrame, with_interest: bool):
     """Apply payments one by one in (created_at, pay_id) order, exactly as the rules read."""
     loan_state = {r.id: [r.outstanding_balance, (r.status or "").strip().lower() if r.status else None, r.interest_rate]
                   for r in loans.itertuples()}
@@ -56,7 +56,7 @@ def _check_payments(spark, base, with_interest):
                 .where(F.col("created_at").isNotNull()))
     loans = current_loans(src, ["id", "updated_at", "outstanding_balance", "interest_rate", "status"])
     got = ln.apply_payments(payments, loans, src.wallet_account, with_interest).toPandas()
-    want = _reference_payments(payments.toPandas(), loans.toPandas(), src.wallet_account.toPandas(), with_interest)
+    want = _sequential_payments(payments.toPandas(), loans.toPandas(), src.wallet_account.toPandas(), with_interest)
     assert len(got) == len(want)
     for r in got.itertuples():
         acc, reason, loan_after, wallet_after = want[r.pay_id]
@@ -67,12 +67,12 @@ def _check_payments(spark, base, with_interest):
     return got
 
 
-def test_apply_payments_matches_sequential_reference(spark, small):
+def test_apply_payments_matches_sequential_fold(spark, small):
     got = _check_payments(spark, small, True)
     assert got["accepted"].any() and (~got["accepted"]).any()
 
 
-def test_apply_principal_payments_matches_sequential_reference(spark, odd):
+def test_apply_principal_payments_matches_sequential_fold(spark, odd):
     _check_payments(spark, odd, False)
 
 
@@ -97,7 +97,7 @@ def test_payments_on_invented_rows(spark):
     assert got[6].reject_reason == "LOAN_NOT_ACTIVE" and got[7].reject_reason == "INSUFFICIENT_FUNDS"
 
 
-def _reference_schedule(p: Decimal, rate: Decimal, n: int, m: Decimal):
+def _sequential_schedule(p: Decimal, rate: Decimal, n: int, m: Decimal):
     bal, rows = p, []
     for k in range(1, n + 1):
         interest = (bal * rate / Decimal(1200)).quantize(CENT, rounding=ROUND_HALF_UP)
@@ -107,13 +107,13 @@ def _reference_schedule(p: Decimal, rate: Decimal, n: int, m: Decimal):
     return rows
 
 
-def test_repayment_schedule_matches_reference(spark, small):
+def test_repayment_schedule_matches_plain_python(spark, small):
     sched = lending.repayment_schedule_build(spark, small).toPandas()
     pay = {r.loan_id: r for r in lending.monthly_payment(spark, small).collect()}
     assert len(sched) > 0
     for loan_id, rows in sched.groupby("loan_id"):
         info = pay[loan_id]
-        want = _reference_schedule(info.principal_amount, info.interest_rate, info.term_months, info.monthly_payment)
+        want = _sequential_schedule(info.principal_amount, info.interest_rate, info.term_months, info.monthly_payment)
         got = sorted(rows.itertuples(), key=lambda r: r.installment_number)
         assert len(got) == len(want)
         for g, (k, principal, interest, bal) in zip(got, want):
@@ -131,7 +131,7 @@ def test_monthly_payment_formula(spark):
     assert got == {1: Decimal("88.85"), 2: Decimal("25.03"), 3: None, 4: None}
 
 
-def _reference_scd2(users: pd.DataFrame):
+def _sequential_scd2(users: pd.DataFrame):
     """Versions by applying valid rows in order, literally as the type-2 rules read."""
     rows = users.drop_duplicates().copy()
     rows["email"] = rows["email"].str.strip().str.lower()
@@ -160,12 +160,12 @@ def _reference_scd2(users: pd.DataFrame):
     return result
 
 
-def test_user_versions_match_reference_and_rerun_changes_nothing(spark, small, odd):
+def test_user_versions_match_plain_python_and_rerun_changes_nothing(spark, small, odd):
     for base in (small, odd):
         users = sources(spark, base).user_account
         got = warehouse.user_dimension_scd2(spark, base).collect()
         got_set = {(r.user_id, r.effective_date, r.expiry_date, r.is_current, r.email, r.full_name, r.role) for r in got}
-        assert got_set == _reference_scd2(users.toPandas())
+        assert got_set == _sequential_scd2(users.toPandas())
         assert len(got) == len(got_set)
         current = [r.user_id for r in got if r.is_current]
         assert len(current) == len(set(current))
