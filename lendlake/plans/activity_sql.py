@@ -241,3 +241,39 @@ FROM loan_product
 """
 
 FACT_TABLE_SQL = LOAN_FACTS_SQL
+
+_TIER = ("CASE WHEN credit_score IS NULL THEN 'NO_SCORE' WHEN credit_score >= 750 THEN 'Excellent' "
+         "WHEN credit_score >= 650 THEN 'Good' WHEN credit_score >= 550 THEN 'Fair' ELSE 'Poor' END")
+
+# Two type-1 loads split at 2025-01-01: each keeps the latest row per id and merges it when valid.
+USER_DIMENSION_SCD1_SQL = f"""
+WITH v AS (SELECT *, lower(trim(email)) AS e, lower(trim(role)) AS r,
+             CASE WHEN updated_at < TIMESTAMP '2025-01-01 00:00:00' THEN 1 ELSE 2 END AS load FROM user_account),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id, load ORDER BY updated_at DESC) = 1),
+ok AS (SELECT * FROM l WHERE id IS NOT NULL AND e IS NOT NULL AND e <> ''
+         AND (r IS NULL OR r IN ('borrower', 'lender', 'admin'))
+         AND (credit_score IS NULL OR credit_score BETWEEN 300 AND 850)),
+pick AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY load DESC) = 1)
+SELECT id AS user_id, e AS email, full_name, r AS role, credit_score, {_TIER} AS credit_tier, region_code, is_active
+FROM pick
+"""
+
+# Star roll-up: the current type-2 row carries the tracked values of the user's latest valid row.
+VOLUME_BY_CATEGORY_AND_TIER_SQL = f"""
+WITH cur AS (
+  SELECT id, credit_score FROM user_account
+  WHERE id IS NOT NULL AND email IS NOT NULL AND lower(trim(role)) IN ('borrower', 'lender', 'admin')
+    AND (credit_score IS NULL OR credit_score BETWEEN 300 AND 850)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+),
+f AS ({LOAN_FACTS_SQL})
+SELECT CAST(year(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')) AS INTEGER) AS year,
+  CAST(quarter(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')) AS INTEGER) AS quarter,
+  coalesce(p.category, 'unknown') AS product_category,
+  coalesce(CASE WHEN cur.id IS NULL THEN NULL ELSE {_TIER.replace('credit_score', 'cur.credit_score')} END, 'unknown')
+    AS credit_tier,
+  count(*) AS loan_count, CAST(sum(f.principal_amount) AS DECIMAL(25,2)) AS total_principal,
+  CAST(sum(f.amount_usd) AS DECIMAL(25,2)) AS total_amount_usd
+FROM f LEFT JOIN loan_product p ON p.product_code = f.product_code LEFT JOIN cur ON cur.id = f.borrower_id
+GROUP BY 1, 2, 3, 4
+"""

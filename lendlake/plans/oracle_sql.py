@@ -91,4 +91,6 @@ ORACLES: dict[str, str] = {
     "warehouse_full_load": asql.FACT_TABLE_SQL,
     "loan_stream_load": asql.FACT_TABLE_SQL,
     "request_counts": asql.REQUEST_COUNTS_SQL,
+    "user_dimension_scd1": asql.USER_DIMENSION_SCD1_SQL,
+    "volume_by_category_and_tier": asql.VOLUME_BY_CATEGORY_AND_TIER_SQL,
 }

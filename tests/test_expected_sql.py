@@ -103,6 +103,8 @@ CASES = [
     (loads.csv_stage_roundtrip, activity_sql.CSV_STAGE_ROUNDTRIP_SQL),
     (loads.warehouse_full_load, activity_sql.FACT_TABLE_SQL),
     (loads.loan_stream_load, activity_sql.FACT_TABLE_SQL),
+    (warehouse.user_dimension_scd1, activity_sql.USER_DIMENSION_SCD1_SQL),
+    (warehouse.volume_by_category_and_tier, activity_sql.VOLUME_BY_CATEGORY_AND_TIER_SQL),
 ]
 
 
