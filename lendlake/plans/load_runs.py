@@ -1,4 +1,4 @@
-"""The warehouse pipeline run: extract, validate and quarantine, load dimensions,
+"""The warehouse load run: extract, validate and quarantine, load dimensions,
 facts and the daily snapshot, log the run, and advance high-water marks.
 
 Every warehouse table is a versioned table. A run writes all new versions
@@ -95,9 +95,9 @@ def advance_marks(old: DataFrame, batches: dict[str, DataFrame], columns: dict[s
                     F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
 
 
-def run_pipeline(spark: SparkSession, base: str, root: str, mode: str = "full", as_of=AS_OF,
+def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "full", as_of=AS_OF,
                  dry_run: bool = False, fail_at: str | None = None) -> dict:
-    """One pipeline run against the warehouse at ``root``; returns the run's summary and frames.
+    """One load run against the warehouse at ``root``; returns the run's summary and frames.
 
     ``mode`` is ``full`` (read everything) or ``incremental`` (read rows above
     the stored marks). ``fail_at`` names a step at which the run stops with an

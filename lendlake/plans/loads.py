@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.plans import pipeline as pl
+from lendlake.plans import load_runs as pl
 from lendlake.plans.common import AS_OF, sources
 from lendlake.sources.schemas import USER_ACCOUNT
 from lendlake.sources.sinks import StagingTable, fresh_folder, read_staged, stage_csv
@@ -78,7 +78,7 @@ def staged_batch_write(spark: SparkSession, base: str, split: str = "2025-07-01
 
 def warehouse_full_load(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """A full run against an empty warehouse; returns the fact table it published."""
-    result = pl.run_pipeline(spark, base, fresh_folder(spark, "warehouse"), "full", as_of)
+    result = pl.run_warehouse_load(spark, base, fresh_folder(spark, "warehouse"), "full", as_of)
     if result["status"] != "success":
         raise RuntimeError(result["error"])
     return pl.facts_of(result)
@@ -88,31 +88,31 @@ def warehouse_incremental_load(spark: SparkSession, base: str, as_of=AS_OF) -> D
     """Incremental run from empty marks that is stopped before loading facts, then rerun;
     returns the committed marks."""
     root = fresh_folder(spark, "warehouse")
-    stopped = pl.run_pipeline(spark, base, root, "incremental", as_of, fail_at="load_facts")
+    stopped = pl.run_warehouse_load(spark, base, root, "incremental", as_of, fail_at="load_facts")
     if stopped["status"] != "failed":
         raise RuntimeError("the rehearsed stop did not stop the run")
-    result = pl.run_pipeline(spark, base, root, "incremental", as_of)
+    result = pl.run_warehouse_load(spark, base, root, "incremental", as_of)
     if result["status"] != "success":
         raise RuntimeError(result["error"])
     return result["warehouse"].read("marks")
 
 
-def pipeline_runs(spark: SparkSession, base: str, as_of=AS_OF) -> pl.Warehouse:
+def warehouse_runs(spark: SparkSession, base: str, as_of=AS_OF) -> pl.Warehouse:
     """A full run, a dry run and an incremental run on one warehouse, for the run analytics."""
     root = fresh_folder(spark, "warehouse")
-    pl.run_pipeline(spark, base, root, "full", as_of)
-    pl.run_pipeline(spark, base, root, "full", as_of, dry_run=True)
-    result = pl.run_pipeline(spark, base, root, "incremental", as_of)
+    pl.run_warehouse_load(spark, base, root, "full", as_of)
+    pl.run_warehouse_load(spark, base, root, "full", as_of, dry_run=True)
+    result = pl.run_warehouse_load(spark, base, root, "incremental", as_of)
     return result["warehouse"]
 
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    w = pipeline_runs(spark, base)
+    w = warehouse_runs(spark, base)
     return pl.run_metrics(w.read("run_log"), w.read("step_log"))
 
 
 def slowest_steps(spark: SparkSession, base: str) -> DataFrame:
-    w = pipeline_runs(spark, base)
+    w = warehouse_runs(spark, base)
     return pl.slowest_steps(w.read("run_log"), w.read("step_log"))
 
 

@@ -11,7 +11,7 @@ from compare import assert_same, duck
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendlake.plans import activity_sql, pipeline, warehouse_sql
+from lendlake.plans import activity_sql, load_runs, warehouse_sql
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS, USER_ACCOUNT
 from lendlake.sources.sinks import read_staged, stage_csv
 from lendlake.sources.tables import read_table
@@ -80,19 +80,19 @@ def test_incremental_runs_with_a_stop_equal_one_full_run(spark, small, scratch):
     for i, cut in enumerate(cuts):
         folder = _sliced_source(spark, small, f"{scratch}/slice{i}", cut)
         if i == 1:
-            stopped = pipeline.run_pipeline(spark, folder, root, "incremental", fail_at="load_facts")
+            stopped = load_runs.run_warehouse_load(spark, folder, root, "incremental", fail_at="load_facts")
             assert stopped["status"] == "failed"
-            marks_before = pipeline.Warehouse(spark, root).read("marks").collect()
-            assert marks_before == pipeline.Warehouse(spark, root).read("marks").collect()
-        result = pipeline.run_pipeline(spark, folder, root, "incremental")
+            marks_before = load_runs.Warehouse(spark, root).read("marks").collect()
+            assert marks_before == load_runs.Warehouse(spark, root).read("marks").collect()
+        result = load_runs.run_warehouse_load(spark, folder, root, "incremental")
         assert result["status"] == "success", result["error"]
-    facts = pipeline.facts_of(result)
+    facts = load_runs.facts_of(result)
     assert_same(facts, duck(small), warehouse_sql.LOAN_FACTS_SQL)
     assert facts.groupBy("loan_id").count().where("count > 1").count() == 0
     assert_same(result["warehouse"].read("marks"), duck(small), activity_sql.WAREHOUSE_MARKS_SQL)
     full_root = f"{scratch}/full"
-    pipeline.run_pipeline(spark, small, full_root, "full")
-    full = pipeline.Warehouse(spark, full_root)
+    load_runs.run_warehouse_load(spark, small, full_root, "full")
+    full = load_runs.Warehouse(spark, full_root)
     inc = result["warehouse"]
     for table in ["user_dim", "product_dim"]:
         assert sorted(map(tuple, full.read(table).collect())) == sorted(map(tuple, inc.read(table).collect()))
@@ -102,14 +102,14 @@ def test_incremental_runs_with_a_stop_equal_one_full_run(spark, small, scratch):
 
 def test_dry_run_writes_nothing_and_second_full_run_changes_nothing(spark, small, scratch):
     root = f"{scratch}/wh"
-    dry = pipeline.run_pipeline(spark, small, root, "full", dry_run=True)
+    dry = load_runs.run_warehouse_load(spark, small, root, "full", dry_run=True)
     assert dry["status"] == "success"
     assert not os.path.exists(root)
-    pipeline.run_pipeline(spark, small, root, "full")
-    w = pipeline.Warehouse(spark, root)
+    load_runs.run_warehouse_load(spark, small, root, "full")
+    w = load_runs.Warehouse(spark, root)
     before = {t: sorted(map(tuple, w.read(t).collect())) for t in ["facts", "user_dim", "product_dim", "snapshots",
                                                                  "error_log", "marks"]}
-    pipeline.run_pipeline(spark, small, root, "full")
+    load_runs.run_warehouse_load(spark, small, root, "full")
     after = {t: sorted(map(tuple, w.read(t).collect())) for t in before}
     assert before == after
     errors = w.read("error_log")
