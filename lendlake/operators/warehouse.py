@@ -114,6 +114,11 @@ def fact_period(date_key_col="date_key") -> tuple[Column, Column]:
     return F.year(d).alias("year"), F.quarter(d).alias("quarter")
 
 
+def date_key_date(date_key_col="date_key") -> Column:
+    """The date of a ``yyyyMMdd`` key."""
+    return F.to_date(F.col(date_key_col).cast("string"), "yyyyMMdd")
+
+
 def partition_name(date_key_col="date_key") -> Column:
     """Date-range partition of a fact: before_2025, 2025_q1..2025_q4, after_2025."""
     k = F.col(date_key_col)
@@ -448,6 +453,20 @@ def snapshot_history(loan_versions: DataFrame, user_versions: DataFrame, month_e
     return snapshot_from_parts(wanted.withColumn("date_key", F.date_format("m", "yyyyMMdd").cast("int")))
 
 
+def dimension_as_of(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, date_col: str,
+                    cols: list[str]) -> DataFrame:
+    """Point-in-time join: each fact gets the type-2 version in force on its date.
+
+    Versions are half-open ``[effective_date, expiry_date)``, so at most one
+    matches; the join is an equi join on the natural key with a range filter, so
+    it partitions by key like any other join. Facts without a version keep nulls.
+    """
+    d = dim.select(F.col(dim_key).alias("_k"), F.col("effective_date").alias("_from"),
+                   F.col("expiry_date").alias("_to"), *[F.col(c).alias(f"dim_{c}") for c in cols])
+    cond = ((facts[fact_key] == d["_k"]) & (F.col(date_col) >= F.col("_from")) & (F.col(date_col) < F.col("_to")))
+    return facts.join(d, cond, "left").drop("_k", "_from", "_to")
+
+
 def snapshot_trend(snapshots: DataFrame, since: int | None = None, last: int | None = None) -> DataFrame:
     """Stored snapshots from date key ``since`` onward, or the latest ``last`` of them, oldest first."""
     out = snapshots

@@ -277,3 +277,25 @@ SELECT CAST(year(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')) AS INTEGER) AS
 FROM f LEFT JOIN loan_product p ON p.product_code = f.product_code LEFT JOIN cur ON cur.id = f.borrower_id
 GROUP BY 1, 2, 3, 4
 """
+
+# Type-2 as-of join: the tier of the version whose [effective, expiry) holds the origination date.
+ORIGINATION_TIER_AS_OF_SQL = f"""
+WITH f AS (SELECT *, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS origination_date
+           FROM ({LOAN_FACTS_SQL})),
+v AS (
+  SELECT id, lower(trim(email)) AS e, lower(trim(role)) AS r, credit_score, updated_at FROM (SELECT DISTINCT * FROM user_account)
+  WHERE id IS NOT NULL AND email IS NOT NULL AND lower(trim(role)) IN ('borrower', 'lender', 'admin')
+    AND (credit_score IS NULL OR credit_score BETWEEN 300 AND 850)
+),
+c AS (SELECT *, lag((e, r, coalesce(credit_score, 0))) OVER (PARTITION BY id ORDER BY updated_at) AS prev FROM v),
+ch AS (SELECT id, CAST(updated_at AS DATE) AS d, arg_max(credit_score, updated_at) AS s FROM c
+       WHERE prev IS NULL OR prev <> (e, r, coalesce(credit_score, 0)) GROUP BY 1, 2),
+ver AS (SELECT id, d AS eff, coalesce(lead(d) OVER (PARTITION BY id ORDER BY d), DATE '9999-12-31') AS exp, s,
+          lead(d) OVER (PARTITION BY id ORDER BY d) IS NULL AS cur FROM ch)
+SELECT f.loan_id, f.borrower_id, f.origination_date,
+  CASE WHEN a.id IS NULL THEN 'unknown' ELSE {_TIER.replace('credit_score', 'a.s')} END AS tier_at_origination,
+  CASE WHEN k.id IS NULL THEN 'unknown' ELSE {_TIER.replace('credit_score', 'k.s')} END AS current_tier,
+  f.principal_amount
+FROM f LEFT JOIN ver a ON a.id = f.borrower_id AND f.origination_date >= a.eff AND f.origination_date < a.exp
+LEFT JOIN ver k ON k.id = f.borrower_id AND k.cur
+"""

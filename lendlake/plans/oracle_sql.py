@@ -93,4 +93,5 @@ ORACLES: dict[str, str] = {
     "request_counts": asql.REQUEST_COUNTS_SQL,
     "user_dimension_scd1": asql.USER_DIMENSION_SCD1_SQL,
     "volume_by_category_and_tier": asql.VOLUME_BY_CATEGORY_AND_TIER_SQL,
+    "origination_tier_as_of": asql.ORIGINATION_TIER_AS_OF_SQL,
 }

@@ -163,6 +163,20 @@ def volume_by_category_and_tier(spark: SparkSession, base: str, as_of=AS_OF) ->
     )
 
 
+def origination_tier_as_of(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Each fact with the borrower's credit tier in force on its origination date (type-2 as-of join)
+    next to the borrower's current tier."""
+    src = sources(spark, base)
+    facts = fact_rows(spark, base, as_of).withColumn("origination_date", wh.date_key_date())
+    dim = wh.user_versions(src.user_account)
+    at_date = wh.dimension_as_of(facts, dim, "borrower_id", "user_id", "origination_date", ["credit_tier"])
+    current = dim.where("is_current").select(F.col("user_id").alias("_u"), F.col("credit_tier").alias("current_tier"))
+    return at_date.join(current, at_date["borrower_id"] == current["_u"], "left").select(
+        "loan_id", "borrower_id", "origination_date",
+        F.coalesce("dim_credit_tier", F.lit("unknown")).alias("tier_at_origination"),
+        F.coalesce("current_tier", F.lit("unknown")).alias("current_tier"), "principal_amount")
+
+
 def snapshot_row(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     src = sources(spark, base)
     loans = current_loans(src, ["id", "updated_at", "status", "principal_amount", "outstanding_balance",
