@@ -225,7 +225,8 @@ class StagingTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path)
+        # partition discovery would type the run folder names as int
+        return reader.parquet(self.path).withColumn("run_id", F.col("run_id").cast("bigint"))
 
 
 # ---------------------------------------------------------------- period-partitioned facts
