@@ -93,7 +93,7 @@ def payments_per_loan(repayments: DataFrame) -> DataFrame:
 
 def lender_portfolio(loans: DataFrame, offers: DataFrame, repayments: DataFrame) -> DataFrame:
     """Per lender: invested, active count, interest earned from payments, default rate, return."""
-    lo = loans_with_offers(loans, offers)
+    lo = loans_with_offers(loans.where(F.col("lender_id").isNotNull()), offers)
     paid = payments_per_loan(repayments)
     lo = lo.join(paid, lo["id"] == paid["loan_id"], "left")
     st = _status()

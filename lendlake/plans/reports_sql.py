@@ -69,7 +69,7 @@ g AS (
     sum(coalesce(paid.pc, 0) * {units('interest_rate_apr', 3)}) AS earned_units,
     count(*) FILTER (WHERE {clean('status')} = 'defaulted') AS dflt, count(*) AS n,
     coalesce(sum(offer_principal) FILTER (WHERE {clean('status')} = 'active'), 0) AS pend
-  FROM lo LEFT JOIN paid ON paid.loan_id = lo.id GROUP BY lender_id
+  FROM lo LEFT JOIN paid ON paid.loan_id = lo.id WHERE lender_id IS NOT NULL GROUP BY lender_id
 ),
 e AS (SELECT *, {div_half_up('earned_units', '100000')} AS earned_cents FROM g)
 SELECT lender_id, CAST(inv AS DECIMAL(28,2)) AS total_invested, act AS active_loans,
