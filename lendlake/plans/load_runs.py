@@ -117,14 +117,18 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
         rows_in, rows_out, rejected = fn()
         steps.append((run_id, name, "success", t0, _now(), rows_in, rows_out, rejected))
 
-    def stage(table: str, df: DataFrame, partition_by=None):
-        """Write a new, unpublished version of ``table`` (nothing in a dry run); returns its row count."""
+    def stage(table: str, df: DataFrame, partition_by=None, append: bool = False):
+        """Write a new, unpublished version of ``table`` (nothing in a dry run); returns the
+        number of rows written. ``append`` adds the rows to the current version."""
         if dry_run:
             staged[table] = None
             return df.count()
-        staged[table] = wh_.tables[table].write_version(df, partition_by)
+        tbl = wh_.tables[table]
+        before = set(tbl.folders())
+        staged[table] = tbl.write_version(df, partition_by, append)
         # Parquet row counts come from file footers, so this does not rescan the data.
-        return staged_frame(table).count()
+        written = [f for f in tbl.folders(staged[table]) if f not in before]
+        return sum(wh_.spark.read.parquet(f).count() for f in written)
 
     def staged_frame(table: str) -> DataFrame | None:
         name = staged.get(table)
@@ -161,8 +165,8 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             if old is not None:
                 # An error already logged by an earlier run is not logged again.
                 identity = ["source_table", "source_record_id", "record_updated_at", "field_name", "error_code"]
-                errors = old.unionByName(errors.join(old.select(*identity), identity, "left_anti"))
-            stage("error_log", errors)
+                errors = errors.join(old.select(*identity), identity, "left_anti")
+            stage("error_log", errors, append=True)
             stage("user_ids", ids)
             state["accepted_users"] = users.where(F.size("errors") == 0).drop("errors")
             stats = [df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("errors") > 0).alias("bad")).first()
@@ -200,15 +204,12 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             stored = wh_.read("facts")
             facts = facts.persist()
             cached.append(facts)
-            if stored is None:
-                combined, new = facts, facts
-            else:
+            new = facts
+            if stored is not None:
                 new = facts.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"],
                                  "left_anti")
-                combined = stored.unionByName(new.select(*stored.columns))
             n_in = facts.count()
-            n_new = n_in if stored is None else new.count()
-            stage("facts", combined, ["year", "quarter"])
+            n_new = stage("facts", new, ["year", "quarter"], append=True)
             state["loaded"] = n_new
             loaded = facts.select(F.col("loan_id").alias("id"))
             if stored is not None:
@@ -261,8 +262,7 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
     if not dry_run:
         # Run and step logs record failed runs too.
         for table, rows in (("run_log", run_row), ("step_log", step_rows)):
-            old = wh_.read(table)
-            wh_.tables[table].publish(rows if old is None else old.unionByName(rows))
+            wh_.tables[table].publish(rows, append=True)
     return {"run_id": run_id, "status": status, "error": error, "warehouse": wh_}
 
 

@@ -29,18 +29,15 @@ def fact_rows(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 def append_new_facts(spark: SparkSession, facts: DataFrame, table: VersionedTable) -> DataFrame:
     """Idempotent fact load: add only facts whose ``(loan_id, transaction_type)`` is not stored.
 
-    The new version holds the stored facts plus the new ones, partitioned by year
-    and quarter of ``date_key``; it is published only after the write succeeded.
+    Only the new facts are written (partitioned by year and quarter of
+    ``date_key``) and appended to the published version once the write succeeded.
     """
     year, quarter = wh.fact_period()
     stored = table.read()
-    incoming = facts.select(*wh.FACT_COLUMNS, year, quarter)
-    if stored is None:
-        combined = incoming
-    else:
-        new = incoming.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"], "left_anti")
-        combined = stored.select(*wh.FACT_COLUMNS, *FACT_PARTITIONS).unionByName(new)
-    table.publish(combined, FACT_PARTITIONS)
+    new = facts.select(*wh.FACT_COLUMNS, year, quarter)
+    if stored is not None:
+        new = new.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"], "left_anti")
+    table.publish(new, FACT_PARTITIONS, append=True)
     return table.read()
 
 

@@ -78,6 +78,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module has just written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -91,46 +106,74 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- versioned tables
 
 class VersionedTable:
-    """A table stored as immutable version folders plus a ``_CURRENT`` pointer."""
+    """A table made of immutable data folders, published through manifests.
+
+    A version is a manifest listing the data folders that make up the table; the
+    ``_CURRENT`` pointer names the manifest readers use. Replacing the table
+    writes one new folder; appending writes only the new rows as one more folder
+    and a manifest that adds it, so history is never rewritten. Nothing is
+    visible until the pointer moves.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def current_path(self) -> str | None:
+    def current_version(self) -> str | None:
         name = read_text(self.spark, f"{self.root}/_CURRENT")
-        return f"{self.root}/{name.strip()}" if name else None
+        return name.strip() if name else None
+
+    def folders(self, version: str | None = None) -> list[str]:
+        """Data folders of ``version`` (default: the published one)."""
+        version = version or self.current_version()
+        if version is None:
+            return []
+        listing = read_text(self.spark, f"{self.root}/{version}") or ""
+        return [f"{self.root}/{line}" for line in listing.splitlines() if line.strip()]
+
+    def read_version(self, version: str, schema: StructType | None = None) -> DataFrame:
+        frames = []
+        for folder in self.folders(version):
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            frames.append(reader.parquet(folder))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame, allowMissingColumns=False)
+        return out
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        path = self.current_path()
-        if path is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        version = self.current_version()
+        return None if version is None else self.read_version(version, schema)
 
-    def write_version(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version; returns its name."""
-        name = f"v-{uuid.uuid4().hex[:16]}"
+    def write_version(self, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
+        """Write ``df`` as a new, not yet visible version (added to the current rows when
+        ``append``); returns the version name."""
+        folder = f"d-{uuid.uuid4().hex[:16]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}")
-        return name
-
-    def point_to(self, name: str) -> None:
-        """Make version ``name`` the one readers see."""
-        write_text(self.spark, f"{self.root}/_CURRENT", name)
-
-    def read_version(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
-
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version and point readers at it once the write succeeded."""
-        name = self.write_version(df, partition_by)
-        self.point_to(name)
-        return f"{self.root}/{name}"
+        writer.parquet(f"{self.root}/{folder}")
+        if partition_by and not _has_data_files(self.spark, f"{self.root}/{folder}"):
+            # An empty partitioned write leaves no file to carry the schema; keep a schema-only folder instead.
+            _delete(self.spark, f"{self.root}/{folder}")
+            folder = f"d-{uuid.uuid4().hex[:16]}"
+            df.limit(0).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        kept = [f[len(self.root) + 1:] for f in self.folders()] if append else []
+        version = f"m-{uuid.uuid4().hex[:16]}"
+        write_text(self.spark, f"{self.root}/{version}", "\n".join(kept + [folder]))
+        return version
+
+    def point_to(self, version: str) -> None:
+        """Make ``version`` the one readers see."""
+        write_text(self.spark, f"{self.root}/_CURRENT", version)
+
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
+        """Write ``df`` (replacing, or appended to, the current rows) and publish it once written."""
+        version = self.write_version(df, partition_by, append)
+        self.point_to(version)
+        return version
 
 
 # ---------------------------------------------------------------- CSV staging

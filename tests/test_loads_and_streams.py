@@ -136,7 +136,7 @@ def test_fact_partitions_prune_on_date(spark, small, scratch):
 
     table = VersionedTable(spark, f"{scratch}/facts")
     warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
-    path = table.current_path()
+    [path] = table.folders()
     assert any(name.startswith("year=") for name in os.listdir(path))
     part = read_facts(spark, path, 20250401, 20250630)
     plan = part._jdf.queryExecution().executedPlan().toString()
