@@ -169,6 +169,14 @@ class VersionedTable:
         """Make ``version`` the one readers see."""
         write_text(self.spark, f"{self.root}/_CURRENT", version)
 
+    def compact(self, partition_by: list[str] | None = None) -> str | None:
+        """Rewrite the published rows into one folder and publish that (readers keep working
+        on the old folders until the pointer moves)."""
+        current = self.read()
+        if current is None or len(self.folders()) <= 1:
+            return self.current_version()
+        return self.publish(current, partition_by)
+
     def publish(self, df: DataFrame, partition_by: list[str] | None = None, append: bool = False) -> str:
         """Write ``df`` (replacing, or appended to, the current rows) and publish it once written."""
         version = self.write_version(df, partition_by, append)

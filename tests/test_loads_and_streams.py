@@ -161,3 +161,17 @@ def test_second_fact_load_adds_nothing(spark, small, scratch):
     rows = sorted(map(tuple, first.collect()))
     second = warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
     assert sorted(map(tuple, second.collect())) == rows
+
+
+def test_appends_and_compaction_keep_rows(spark, scratch):
+    from lendlake.sources.sinks import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.publish(spark.range(3).selectExpr("id", "id % 2 AS part"), ["part"], append=True)
+    table.publish(spark.range(3, 5).selectExpr("id", "id % 2 AS part"), ["part"], append=True)
+    table.publish(spark.range(0).selectExpr("id", "id % 2 AS part"), ["part"], append=True)
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert len(table.folders()) == 3
+    table.compact(["part"])
+    assert len(table.folders()) == 1
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
