@@ -179,3 +179,22 @@ def test_scd2_merge_of_later_rows_equals_one_load(spark, small):
     first = wh.user_versions(users.where(F.col("updated_at") < cut))
     merged = wh.scd2_merge(first, users.where(F.col("updated_at") >= cut))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, wh.user_versions(users).collect()))
+
+
+def test_wallet_with_ample_funds_pays_loans_independently(spark, data_dir):
+    # Made-up wallet 20 holds enough for all its payments, spread over two loans.
+    loans = spark.createDataFrame(
+        [(1, Decimal("30.00"), Decimal("0.00"), "active"), (2, Decimal("30.00"), Decimal("0.00"), "active")],
+        "id bigint, outstanding_balance decimal(15,2), interest_rate decimal(5,2), status string")
+    wallets = spark.createDataFrame([(20, Decimal("100.00"))], "id bigint, balance decimal(15,2)")
+    t = dt.datetime(2025, 1, 1)
+    payments = spark.createDataFrame(
+        [(1, 1, 20, Decimal("10.00"), t), (2, 2, 20, Decimal("20.00"), t + dt.timedelta(hours=1)),
+         (3, 1, 20, Decimal("25.00"), t + dt.timedelta(hours=2)), (4, 2, 20, Decimal("10.00"), t + dt.timedelta(hours=3))],
+        "pay_id bigint, loan_id bigint, from_account_id bigint, amount decimal(18,2), created_at timestamp_ntz")
+    got = {r.pay_id: r for r in ln.apply_payments(payments, loans, wallets).collect()}
+    assert [got[i].accepted for i in (1, 2, 3, 4)] == [True, True, False, True]
+    assert got[3].reject_reason == "OVERPAYMENT"
+    assert [got[i].wallet_balance_after for i in (1, 2, 4)] == [Decimal("90.00"), Decimal("70.00"), Decimal("60.00")]
+    assert got[4].loan_balance_after == 0 and got[4].loan_status_after == "paid_off"
+    _check_payments(spark, f"{data_dir}/sf0.01", True)
