@@ -299,3 +299,19 @@ SELECT f.loan_id, f.borrower_id, f.origination_date,
 FROM f LEFT JOIN ver a ON a.id = f.borrower_id AND f.origination_date >= a.eff AND f.origination_date < a.exp
 LEFT JOIN ver k ON k.id = f.borrower_id AND k.cur
 """
+
+WALLET_INTAKE_SQL = """
+WITH codes AS (SELECT DISTINCT code FROM market_rates WHERE series = 'fx' AND base_currency = 'USD'
+               UNION SELECT 'USD'),
+r AS (SELECT w.*, w.user_id IN (SELECT id FROM user_account WHERE id IS NOT NULL) AS owner_ok,
+             w.currency IN (SELECT code FROM codes) AS code_ok FROM wallet_account w),
+win AS (SELECT user_id, currency, arg_min(id, (created_at, id)) AS first_id FROM r
+        WHERE owner_ok AND code_ok GROUP BY 1, 2)
+SELECT r.id AS wallet_id, r.user_id, r.currency,
+  coalesce(owner_ok, FALSE) AND coalesce(code_ok, FALSE) AND win.first_id = r.id AS accepted,
+  CASE WHEN NOT coalesce(owner_ok, FALSE) THEN 'USER_NOT_FOUND' WHEN NOT coalesce(code_ok, FALSE) THEN 'UNKNOWN_CURRENCY'
+       WHEN win.first_id <> r.id THEN 'DUPLICATE_WALLET' END AS reject_reason,
+  CASE WHEN coalesce(owner_ok, FALSE) AND coalesce(code_ok, FALSE) AND win.first_id = r.id
+       THEN CAST(0 AS DECIMAL(15,2)) END AS opening_balance
+FROM r LEFT JOIN win ON win.user_id = r.user_id AND win.currency = r.currency
+"""

@@ -94,4 +94,5 @@ ORACLES: dict[str, str] = {
     "user_dimension_scd1": asql.USER_DIMENSION_SCD1_SQL,
     "volume_by_category_and_tier": asql.VOLUME_BY_CATEGORY_AND_TIER_SQL,
     "origination_tier_as_of": asql.ORIGINATION_TIER_AS_OF_SQL,
+    "wallet_intake": asql.WALLET_INTAKE_SQL,
 }

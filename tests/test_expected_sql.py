@@ -106,6 +106,7 @@ CASES = [
     (warehouse.user_dimension_scd1, activity_sql.USER_DIMENSION_SCD1_SQL),
     (warehouse.volume_by_category_and_tier, activity_sql.VOLUME_BY_CATEGORY_AND_TIER_SQL),
     (warehouse.origination_tier_as_of, activity_sql.ORIGINATION_TIER_AS_OF_SQL),
+    (lending.wallet_intake, activity_sql.WALLET_INTAKE_SQL),
 ]
 
 
