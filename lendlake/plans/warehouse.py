@@ -217,13 +217,16 @@ def month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
 
 def portfolio_snapshot_history(spark: SparkSession, base: str, start="2023-01-31", end="2025-12-31") -> DataFrame:
     """Snapshot of every month end, as the change extracts stood on that date (versions with
-    ``updated_at`` before the next day, latest per id)."""
+    ``updated_at`` before the next day, latest per id), stored one row per date in a
+    snapshot table that replaces any earlier row of the same date."""
     src = sources(spark, base)
     dates = month_ends(as_date(start), as_date(end))
     cal = spark.createDataFrame([(d,) for d in dates], "d date")
     loans = src.loan.select("id", "updated_at", "status", "principal_amount", "outstanding_balance", "interest_rate")
     users = src.user_account.select("id", "updated_at", "role", "credit_score")
-    return wh.snapshot_history(loans, users, cal).select(*wh.SNAPSHOT_COLUMNS)
+    rows = wh.snapshot_history(loans, users, cal).select(*wh.SNAPSHOT_COLUMNS)
+    table = VersionedTable(spark, fresh_folder(spark, "snapshot_history"))
+    return replace_snapshot_row(table, rows).select(*wh.SNAPSHOT_COLUMNS)
 
 
 def loan_date_dimension(spark: SparkSession, base: str) -> DataFrame:
