@@ -77,7 +77,7 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
-def _counts(texts: pa.Array, coder: PieceEncoder, chunk: int) -> np.ndarray:
+def count_tokens(texts: pa.Array, coder: PieceEncoder, chunk: int) -> np.ndarray:
     data, offsets = raw(texts)
     size = np.diff(offsets)
     tokens = np.zeros(len(size), np.int64)
@@ -109,7 +109,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, chunk: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition)
         for batch in batches:
-            tokens = _counts(batch.column("text"), coder, chunk)
+            tokens = count_tokens(batch.column("text"), coder, chunk)
             size = np.diff(raw(batch.column("text"))[1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size), pa.array(tokens)], names=["doc_id", "n_bytes", "n_tokens"])
 

@@ -18,6 +18,9 @@ GROUP_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: For matching beyond punctuation: every ASCII character but letters and digits separates words.
+PUNCTUATION = np.arange(256) < 128
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 
@@ -94,14 +97,14 @@ def keys_of(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -
     return keys
 
 
-def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
-    """Every word of every row, in groups of rows. ``lower`` folds A-Z only."""
+def words(texts: pa.Array, lower: bool = True, gaps: np.ndarray = SPACE) -> Iterator[Words]:
+    """Every word of every row, in groups of rows. ``lower`` folds A-Z only; ``gaps`` tells which bytes separate words."""
     data, offsets = raw(texts)
     for first, last in row_groups(offsets):
         part = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
         inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = ~SPACE[part]
+        inside[1:-1] = ~gaps[part]
         begins = inside[1:] & ~inside[:-1]
         ends = ~inside[1:] & inside[:-1]
         cut = bounds[1:-1]
