@@ -26,8 +26,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group that shares most of its word shingles."""
-    return one_of_each(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return one_of_each(docs, percent=80, size=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
