@@ -8,8 +8,8 @@ a pair found there is settled by binary probes of all other shingles of one set
 Equal sets become one first. In each list, sets are then compared with one hub, the set with
 the fewest shingles of its own, instead of with all others. Sets that are connected need no
 further comparison. Of the pairs still apart, those are compared whose similarity can reach the
-threshold: every set has a row of bits, each the parity of the shingles that fall to it, and two sets
-differ in at least as many shingles as bits.
+threshold. For that, they have to meet in enough short lists; and as every set has a row of
+bits, each the parity of the shingles that fall to it, they must not differ in too many bits.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.graph import connected_components
@@ -62,7 +62,10 @@ def _long_lists(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: size of its set, a 128-bit key of the set, the shingles whose lists are merged, rare ones first, and how many are rare."""
+    """Per row: size of its set, a 128-bit key of the set, its parity bits, and the numbers of the lists that are merged.
+
+    Lists are numbered by 32 bits of their shingle. Two may share a number; their sets are then compared in vain.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_long_lists(docs, size))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +84,10 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ranked = sets[np.lexsort((sets, length, row))]
                 needed = n - -(-percent * n // 100) + 1  # without the longest lists, as many as a similar set can share
                 kept = np.arange(len(sets)) - splits[row] < needed[row]
-                rare = np.minimum(np.bincount(row[length == 0], minlength=len(n)), np.maximum(needed, 0))
-                short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(n > 0, needed, 0))]), pa.int32()), pa.array(ranked[kept].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), short, pa.array(rare), _parity(sets, row, len(n))], names=["doc_id", "n_shingles", "mark1", "mark2", "short", "rare", "bits"])
+                short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(n > 0, needed, 0))]), pa.int32()), pa.array((ranked[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), short, _parity(sets, row, len(n))], names=["doc_id", "n_shingles", "mark1", "mark2", "short", "bits"])
 
-    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, short array<long>, rare long, bits array<long>")
+    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, short array<int>, bits array<long>")
 
 
 def _parity(sets: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
@@ -102,6 +104,15 @@ def _can_link(n: Column, m: Column, bits: Column, others: Column, percent: int)
     return 100 * (n + m - apart) >= percent * (n + m + apart)
 
 
+def _meet_enough(n: Column, m: Column, lists: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that meet in so many short lists can be similar enough.
+
+    Of the set whose short lists end first in the common order, only shingles of long lists can still be shared.
+    """
+    long = F.greatest(F.ceil(percent * n / 100), F.ceil(percent * m / 100)) - 1
+    return (100 + percent) * (lists + long) >= percent * (n + m)
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose sets are similar enough, by probing one in the other."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
@@ -142,15 +153,18 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     listed = cut_lineage(_short_lists(rows, size, percent))
     classes = listed.where("n_shingles > 0 and doc_id is not null").groupBy("mark1", "mark2")
-    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "short", "rare", "bits"))))
-
-    postings = cut_lineage(_merged_lists(classes))
-    hub = postings.groupBy("shingle").agg(F.min_by(F.struct("id", "n", "bits"), F.struct("alone", "id")).alias("hub"))
-    possible = (F.col("id") != F.col("hub.id")) & _can_link(F.col("n"), F.col("hub.n"), F.col("bits"), F.col("hub.bits"), percent)
-    met = postings.join(hub, "shingle").where(possible).groupBy("id", F.col("hub.id").alias("other")).agg(F.count("*").alias("lists"))
+    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
+    sets = classes.select("id", "n", "bits")
+
+    postings = cut_lineage(_merged_lists(listed.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")))
+    hub = postings.groupBy("shingle").agg(F.min(F.struct("alone", "id")).alias("hub"))
+    met = postings.join(hub, "shingle").where("id <> hub.id").groupBy("id", F.col("hub.id").alias("other")).agg(F.count("*").alias("lists"))
+    met = met.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("bits").alias("others")), "other")
+    n, m = F.col("n"), F.col("m")
+    met = met.where(_meet_enough(n, m, F.col("lists"), percent) & _can_link(n, m, F.col("bits"), F.col("others"), percent))
     nearest = met.groupBy("id").agg(F.max_by("other", F.struct("lists", "other")).alias("other"))
     links = cut_lineage(_linked(nearest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), rows, size, percent))
-    apart = cut_lineage(_apart(postings, connected_components(links), percent))
+    apart = cut_lineage(_apart(postings, sets, connected_components(links), percent))
     links = links.unionAll(_linked(apart, rows, size, percent))
     found = connected_components(links)
     named = classes.join(found, "id", "left").select("mark1", "mark2", F.coalesce("component", "id").alias("component_id"))
@@ -159,28 +173,27 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     return smallest.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
-def _merged_lists(classes: DataFrame) -> DataFrame:
-    """Short lists of two or more sets, one row per set: ``shingle``, ``id``, ``n``, ``bits`` and ``alone``.
-
-    ``alone`` counts the set's rare shingles that no other set has merged.
-    """
-    postings = classes.select("id", "rare", F.posexplode("short").alias("place", "shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1").select("shingle")
-    postings = cut_lineage(postings.join(lists, "shingle"))
-    alone = postings.groupBy("id").agg((F.first("rare") - F.count_if(F.col("place") < F.col("rare"))).alias("alone"))
-    sets = classes.select("id", F.col("n_shingles").alias("n"), "bits").join(alone, "id")
-    return postings.select("shingle", "id").join(sets, "id")
+def _merged_lists(listed: DataFrame) -> DataFrame:
+    """Short lists of two or more sets, one row per set: ``shingle``, ``id``, and how many of its lists the set has ``alone``."""
+    postings = listed.select(F.col("doc_id").alias("id"), F.explode("short").alias("shingle"))
+    length = F.count("*").over(Window.partitionBy("shingle"))
+    shared = cut_lineage(postings.withColumn("length", length).where("length > 1").select("shingle", "id"))
+    merged = shared.groupBy("id").agg(F.count("*").alias("shared"))
+    alone = listed.select(F.col("doc_id").alias("id"), F.size("short").alias("lists")).join(merged, "id").select("id", (F.col("lists") - F.col("shared")).alias("alone"))
+    return shared.join(alone, "id")
 
 
-def _apart(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _apart(postings: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a list, are not connected yet, and can be similar enough."""
-    placed = postings.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = postings.select("shingle", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = placed.join(mixed, "shingle").select("shingle", "id", "n", "bits", "component")
+    placed = placed.join(mixed, "shingle").join(sets, "id")
     one, two = placed.alias("one"), placed.alias("two")
     near = _can_link(F.col("one.n"), F.col("two.n"), F.col("one.bits"), F.col("two.bits"), percent)
     pairs = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.component") < F.col("two.component")) & near)
-    return pairs.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+    pairs = pairs.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
+    met = pairs.agg(F.count("*").alias("lists"), F.first("one.n").alias("n"), F.first("two.n").alias("m"))
+    return met.where(_meet_enough(F.col("n"), F.col("m"), F.col("lists"), percent)).select("a", "b")
 
 
 def one_of_each(docs: DataFrame, **options: int) -> DataFrame:
