@@ -31,7 +31,9 @@ ORDER_DOCUMENTS = 20_000
 #: Sampled documents that a list needs to count as long.
 LONG = 4
 #: 64-bit numbers that hold a set's parity bits.
-PARITY = 16
+PARITY = 8
+#: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
+FEW_PAIRS = 500_000
 
 
 def _sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,10 @@ def _meet_enough(n: Column, m: Column, lists: Column, percent: int) -> Column:
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose sets are similar enough, by probing one in the other."""
+    pairs = cut_lineage(pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
+    if pairs.count() <= FEW_PAIRS:
+        ends = F.broadcast(ends)
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     both = ends.join(texts, "id").select("a", "b", "text").repartition("a", "b").sortWithinPartitions("a", "b")
 
@@ -164,8 +169,8 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     met = met.where(_meet_enough(n, m, F.col("lists"), percent) & _can_link(n, m, F.col("bits"), F.col("others"), percent))
     nearest = met.groupBy("id").agg(F.max_by("other", F.struct("lists", "other")).alias("other"))
     links = cut_lineage(_linked(nearest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), rows, size, percent))
-    apart = cut_lineage(_apart(postings, sets, connected_components(links), percent))
-    links = links.unionAll(_linked(apart, rows, size, percent))
+    apart = _apart(postings, sets, connected_components(links), percent)
+    links = cut_lineage(links.unionAll(_linked(apart, rows, size, percent)))
     found = connected_components(links)
     named = classes.join(found, "id", "left").select("mark1", "mark2", F.coalesce("component", "id").alias("component_id"))
     smallest = listed.join(named, ["mark1", "mark2"], "left")
