@@ -31,7 +31,7 @@ ORDER_DOCUMENTS = 20_000
 #: Sampled documents that a list needs to count as long.
 LONG = 4
 #: 64-bit numbers that hold a set's parity bits.
-PARITY = 8
+PARITY = 16
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
 
