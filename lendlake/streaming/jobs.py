@@ -89,8 +89,10 @@ def request_metrics_stream(spark: SparkSession, source: str, table: str, checkpo
 def request_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Running all-time totals per operation kept in checkpointed state; each micro-batch
-    publishes the updated totals with an overall row."""
-    per_op = event_stream(spark, source, max_files).groupBy("operation").agg(*tm.outcome_counts())
+    publishes the updated totals with an overall row. Every event counts once, however late
+    it arrives, so the ids seen stay in the state store."""
+    events = read_stream(spark, source, "request_events", REQUEST_EVENTS, max_files).dropDuplicates(["event_id"])
+    per_op = events.groupBy("operation").agg(*tm.outcome_counts())
     versions = VersionedTable(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
