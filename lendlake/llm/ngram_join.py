@@ -10,6 +10,7 @@ the fewest shingles of its own, instead of with all others. Sets that are connec
 further comparison. Of the pairs still apart, those are compared whose similarity can reach the
 threshold. For that, they have to meet in enough short lists; and as every set has a row of
 bits, each the parity of the shingles that fall to it, they must not differ in too many bits.
+Larger sets have a second, longer row, in proportion to their size, which is compared last.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ORDER_DOCUMENTS = 20_000
 LONG = 4
 #: 64-bit numbers that hold a set's parity bits.
 PARITY = 16
+#: Shingles above which a set has a second row of parity bits, at least one bit for each shingle.
+LARGE = 32 * PARITY
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
 
@@ -64,7 +67,7 @@ def _long_lists(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: size of its set, a 128-bit key of the set, its parity bits, and the numbers of the lists that are merged.
+    """Per row: size of its set, a 128-bit key of the set, its parity bits, those in proportion to its size, and the numbers of the lists that are merged.
 
     Lists are numbered by 32 bits of their shingle. Two may share a number; their sets are then compared in vain.
     """
@@ -87,23 +90,47 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 needed = n - -(-percent * n // 100) + 1  # without the longest lists, as many as a similar set can share
                 kept = np.arange(len(sets)) - splits[row] < needed[row]
                 short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(n > 0, needed, 0))]), pa.int32()), pa.array((ranked[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), short, _parity(sets, row, len(n))], names=["doc_id", "n_shingles", "mark1", "mark2", "short", "bits"])
+                bits = _parity(sets, row, np.full(len(n), 64 * PARITY))
+                more = _parity(sets, row, np.where(n > LARGE, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), 0))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), short, bits, more], names=["doc_id", "n_shingles", "mark1", "mark2", "short", "bits", "more_bits"])
 
-    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, short array<int>, bits array<long>")
+    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, short array<int>, bits array<long>, more_bits array<long>")
 
 
-def _parity(sets: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
-    """Parity bits of each row's set."""
-    bits = 64 * PARITY
-    odd = np.bincount(row * bits + (sets % np.uint64(bits)).astype(np.int64), minlength=rows * bits) & 1
+def _parity(sets: np.ndarray, row: np.ndarray, width: np.ndarray) -> pa.Array:
+    """As many parity bits of each row's set as ``width`` says: none, or a power of two from 64."""
+    begin = np.concatenate([[0], np.cumsum(width)])
+    some = width[row] > 0
+    sets, row = sets[some], row[some]
+    odd = np.bincount(begin[row] + (sets & (width[row] - 1).astype(np.uint64)).astype(np.int64), minlength=begin[-1]) & 1
     packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARITY, pa.int32()), pa.array(packed))
+    return pa.ListArray.from_arrays(pa.array(begin // 64, pa.int32()), pa.array(packed))
 
 
 def _can_link(n: Column, m: Column, bits: Column, others: Column, percent: int) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles can be similar enough, given their parity bits."""
+    """Whether sets of ``n`` and ``m`` shingles can be similar enough, given their sizes and parity bits."""
     apart = sum((F.bit_count(bits[i].bitwiseXOR(others[i])) for i in range(PARITY)), F.lit(0))
-    return 100 * (n + m - apart) >= percent * (n + m + apart)
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * (n + m - apart) >= percent * (n + m + apart))
+
+
+def _still_near(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) that can be similar enough, given the parity bits in proportion to size.
+
+    The longer of two rows is folded to half its length, which leaves parities. Sets further apart in size are kept.
+    """
+    one, two = (classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("more_bits").alias(f"bits_{c}")) for c in "ab")
+    both = pairs.join(one, "a").join(two, "b")
+    width = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def folded(bits: Column) -> Column:
+        half = F.zip_with(F.slice(bits, 1, width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > width, half).otherwise(bits)
+
+    differ = F.zip_with(folded(F.col("bits_a")), folded(F.col("bits_b")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+    known = (width > 0) & (F.greatest(F.size("bits_a"), F.size("bits_b")) <= 2 * width)
+    total = F.col("n_a") + F.col("n_b")
+    return both.where(~known | (100 * (total - apart) >= percent * (total + apart))).select("a", "b")
 
 
 def _meet_enough(n: Column, m: Column, lists: Column, percent: int) -> Column:
@@ -158,7 +185,7 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     listed = cut_lineage(_short_lists(rows, size, percent))
     classes = listed.where("n_shingles > 0 and doc_id is not null").groupBy("mark1", "mark2")
-    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
+    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"), F.first("more_bits").alias("more_bits")))
     sets = classes.select("id", "n", "bits")
 
     postings = cut_lineage(_merged_lists(listed.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")))
@@ -168,8 +195,9 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     n, m = F.col("n"), F.col("m")
     met = met.where(_meet_enough(n, m, F.col("lists"), percent) & _can_link(n, m, F.col("bits"), F.col("others"), percent))
     nearest = met.groupBy("id").agg(F.max_by("other", F.struct("lists", "other")).alias("other"))
-    links = cut_lineage(_linked(nearest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), rows, size, percent))
-    apart = _apart(postings, sets, connected_components(links), percent)
+    nearest = nearest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    links = cut_lineage(_linked(_still_near(nearest, classes, percent), rows, size, percent))
+    apart = _still_near(_apart(postings, sets, connected_components(links), percent), classes, percent)
     links = cut_lineage(links.unionAll(_linked(apart, rows, size, percent)))
     found = connected_components(links)
     named = classes.join(found, "id", "left").select("mark1", "mark2", F.coalesce("component", "id").alias("component_id"))
