@@ -1,13 +1,13 @@
 """Column helpers used across the operators.
 
 All helpers return native Spark expressions, so they stay inside whole-stage
-code generation. Rounding is half-up (Spark ``round``); ratios use
-``try_divide`` because ANSI mode raises on division by zero.
+code generation. Rounding is half-up; a ratio with divisor 0 is null.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,8 +89,7 @@ def mean(c, scale: int, precision: int) -> Column:
     ``round(avg(x))`` would round twice (``avg`` of a decimal keeps only a few extra
     places), which can move a half-cent boundary on large groups.
     """
-    total = F.sum(col(c).cast("decimal(38,4)"))
-    return F.round(F.try_divide(total, F.count(col(c))), scale).cast(f"decimal({precision},{scale})")
+    return ratio(F.sum(col(c).cast("decimal(38,4)")), F.count(col(c)), scale, precision)
 
 
 def safe_decimal(c, precision: int = 15, scale: int = 2, default=0) -> Column:
@@ -101,8 +100,15 @@ def safe_decimal(c, precision: int = 15, scale: int = 2, default=0) -> Column:
 
 
 def ratio(num, den, scale: int, precision: int = 10, zero=None) -> Column:
-    """``num / den`` rounded half-up; ``zero`` (default null) when the divisor is 0 or null."""
-    q = F.round(F.try_divide(col(num), col(den)), scale).cast(f"decimal({precision},{scale})")
+    """``num / den`` rounded half-up once; ``zero`` (default null) when the divisor is 0 or null.
+
+    Both may have up to six decimal places. Integer division keeps the quotient from being cut before it is rounded.
+    """
+    n, d = (col(c).cast("decimal(38,6)") for c in (num, den))
+    size = F.nullif(F.abs(d), F.lit(0).cast("decimal(38,6)"))
+    units = F.call_function("div", F.abs(n) * F.lit(2 * 10**scale) + size, size * F.lit(2))
+    units = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    q = (units.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
     if zero is None:
         return q
     return F.coalesce(q, F.lit(zero).cast(f"decimal({precision},{scale})"))

@@ -216,7 +216,8 @@ def revenue_breakdown(repayments, loans, offers, start, buckets: int = 12, days:
     spark = repayments.sparkSession
     t0 = ts(start)
     secs = F.timestamp_diff("SECOND", t0, F.col("created_at"))
-    p = payments_with_offer_rate(repayments, loans, offers).withColumn(
+    inside = (F.col("created_at") >= t0) & (F.col("created_at") < F.timestamp_add("DAY", F.lit(buckets * days), t0))
+    p = payments_with_offer_rate(repayments.where(inside), loans, offers).withColumn(
         "bucket", F.floor(secs / F.lit(days * 86400)).cast("int"))
     p = p.where(F.col("bucket").between(0, buckets - 1))
     per = p.groupBy("bucket").agg(F.sum(F.coalesce(_revenue(), F.lit(0))).alias("_rev"))

@@ -397,7 +397,7 @@ def snapshot_from_parts(parts: DataFrame) -> DataFrame:
         F.coalesce(principal, F.lit(0)) - F.coalesce(outstanding, F.lit(0)))
 
     def avg(total, count, scale, precision):
-        return F.round(F.try_divide(F.col(total), n[count]), scale).cast(f"decimal({precision},{scale})")
+        return ratio(total, n[count], scale, precision)
 
     return parts.select(
         "date_key", n["n_users"].alias("total_users"), n["n_borrowers"].alias("total_borrowers"),

@@ -125,10 +125,11 @@ def test_repayment_schedule_matches_plain_python(spark, small):
 def test_monthly_payment_formula(spark):
     loans = spark.createDataFrame(
         [(1, Decimal("1000.00"), Decimal("12.00"), 12), (2, Decimal("100.10"), Decimal("0.00"), 4),
-         (3, Decimal("-5.00"), Decimal("5.00"), 10), (4, None, Decimal("5.00"), 10)],
+         (3, Decimal("-5.00"), Decimal("5.00"), 10), (4, None, Decimal("5.00"), 10),
+         (5, Decimal("7591.75"), Decimal("24.00"), 1)],
         "id bigint, principal_amount decimal(15,2), interest_rate decimal(5,2), term_months int")
     got = {r.id: r.m for r in loans.select("id", ln.monthly_payment().alias("m")).collect()}
-    assert got == {1: Decimal("88.85"), 2: Decimal("25.03"), 3: None, 4: None}
+    assert got == {1: Decimal("88.85"), 2: Decimal("25.03"), 3: None, 4: None, 5: Decimal("7743.59")}
 
 
 def _sequential_scd2(users: pd.DataFrame):
