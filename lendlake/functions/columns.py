@@ -69,8 +69,8 @@ def term_category(months) -> Column:
 
 
 def date_key(*candidates) -> Column:
-    """``yyyyMMdd`` integer of the first non-null date or timestamp; 19700101 when all are null."""
-    keys = [F.date_format(col(c), "yyyyMMdd").cast("int") for c in candidates]
+    """``yyyyMMdd`` integer of the first date, timestamp or text that names one; 19700101 when none does."""
+    keys = [F.date_format(col(c).try_cast("timestamp_ntz"), "yyyyMMdd").cast("int") for c in candidates]
     return F.coalesce(*keys, F.lit(19700101))
 
 

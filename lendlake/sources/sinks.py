@@ -282,12 +282,18 @@ class StagingTable:
 
 # ---------------------------------------------------------------- period-partitioned facts
 
+def _period(date_key: int) -> int:
+    """Year and quarter of a ``yyyyMMdd`` key as one number."""
+    return date_key // 10000 * 10 + (date_key // 100 % 100 + 2) // 3
+
+
 def read_facts(spark: SparkSession, path: str, date_from: int | None = None, date_to: int | None = None) -> DataFrame:
     """Read facts, pruning year and quarter partitions for a ``date_key`` range."""
     df = spark.read.parquet(path)
+    period = F.col("year") * 10 + F.col("quarter")
     if date_from is not None:
-        df = df.where((F.col("year") >= date_from // 10000) & (F.col("date_key") >= date_from))
+        df = df.where((period >= _period(date_from)) & (F.col("date_key") >= date_from))
     if date_to is not None:
-        df = df.where((F.col("year") <= date_to // 10000) & (F.col("date_key") <= date_to))
+        df = df.where((period <= _period(date_to)) & (F.col("date_key") <= date_to))
     return df
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import date_key
 from lendlake.functions.graph import connected_components
 from lendlake.operators.lending import linked_loans
 from lendlake.streaming.jobs import request_totals_stream
@@ -25,6 +26,11 @@ def test_loans_chained_through_wallets(spark):
     assert len(labels) == 121 and len({labels[i] for i in range(120)}) == 1 and labels[900] != labels[0]
 
 
+def test_date_keys_from_text(spark):
+    rows = spark.createDataFrame([("2025-03-04", None), ("soon", "2024-12-31 10:00:00"), ("", "never"), (None, None)], "a string, b string")
+    assert [r[0] for r in rows.select(date_key("a", "b")).collect()] == [20250304, 20241231, 19700101, 19700101]
+
+
 def test_totals_count_late_events(spark, odd, scratch):
     events = spark.read.parquet(f"{odd}/request_events.parquet")
     events.repartition(4).write.parquet(f"{scratch}/in/request_events.parquet")

@@ -140,7 +140,8 @@ def test_fact_partitions_prune_on_date(spark, small, scratch):
     assert any(name.startswith("year=") for name in os.listdir(path))
     part = read_facts(spark, path, 20250401, 20250630)
     plan = part._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan
+    filters = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "year" in filters and "quarter" in filters and "20252" in filters
     got = {r.loan_id for r in part.collect()}
     want = {r[0] for r in duck(small).execute(
         f"SELECT loan_id FROM ({warehouse_sql.LOAN_FACTS_SQL}) WHERE date_key BETWEEN 20250401 AND 20250630").fetchall()}
