@@ -83,7 +83,7 @@ def rate_as_of(df: DataFrame, rates: DataFrame, date_col: str, currency_col: str
         (F.col(currency_col) == F.col("_code")) & (d >= F.col("_from"))
         & (F.col("_to").isNull() | (d < F.col("_to")))
     )
-    joined = df.join(F.broadcast(intervals), cond, "left")
+    joined = df.join(intervals, cond, "left")
     is_usd = F.col(currency_col) == "USD"
     return joined.select(
         *df.columns,
@@ -104,7 +104,7 @@ def enrich_loans(loans: DataFrame, users: DataFrame, products: DataFrame, rates:
     cats = products.select(F.col("product_code").alias("_pc"), F.col("category").alias("_pcat")).dropDuplicates(["_pc"])
     scores = users.select(F.col("id").alias("_uid"), F.col("credit_score").alias("_score"))
     out = (
-        loans.join(F.broadcast(cats), loans["product_code"] == F.col("_pc"), "left")
+        loans.join(cats, loans["product_code"] == F.col("_pc"), "left")
         .join(scores, loans["borrower_id"] == F.col("_uid"), "left")
         .withColumn("product_category", F.coalesce(F.col("_pcat"), F.lit("personal")))
         .withColumn("credit_tier", credit_tier(F.col("_score"), upper=True))

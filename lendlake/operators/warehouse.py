@@ -170,7 +170,7 @@ def resolve_keys(facts: DataFrame, user_dim: DataFrame, product_dim: DataFrame)
     out = (
         status_keys(facts)
         .join(users, F.col("borrower_id") == F.col("_u"), "left")
-        .join(F.broadcast(prods), F.col("product_code") == F.col("_p"), "left")
+        .join(prods, F.col("product_code") == F.col("_p"), "left")
         .join(F.broadcast(curr), F.col("currency_code") == F.col("_c"), "left")
     )
     return out.select(
@@ -251,25 +251,21 @@ def user_versions(users: DataFrame) -> DataFrame:
 def scd2_merge(dim: DataFrame, staged: DataFrame) -> DataFrame:
     """Merge a batch of user changes into a stored type-2 dimension.
 
-    The stored open version of each touched user is replayed together with the
-    batch's valid rows; closed history is kept as is. Rerunning the same batch
-    changes nothing, because an unchanged row is ignored.
+    A user's stored versions are replayed together with the batch's valid rows, from
+    the version in force at the earliest of these on; so a row that arrives late finds
+    its place in the history. Versions before that are kept as they are. Rerunning the
+    same batch changes nothing, because an unchanged row is ignored.
     """
-    staged_ids = staged.select(F.col("id").alias("user_id")).distinct()
-    untouched = dim.join(staged_ids, "user_id", "left_anti")
-    touched = dim.join(staged_ids, "user_id", "left_semi")
-    closed = touched.where(~F.col("is_current"))
-    open_rows = touched.where("is_current").select(
-        F.col("user_id").alias("id"), "email", "full_name", "role", "credit_score", "region_code", "is_active",
-        F.col("effective_date").cast("timestamp_ntz").alias("updated_at"),
-    )
-    batch = staged.select("id", "email", "full_name", "role", "credit_score", "region_code", "is_active", "updated_at")
-    # Rows older than a user's open version are already part of the stored history.
-    starts = open_rows.select(F.col("id").alias("_oid"), F.col("updated_at").alias("_open_from"))
-    batch = batch.join(starts, batch["id"] == starts["_oid"], "left").where(
-        F.col("_oid").isNull() | (F.col("updated_at") >= F.col("_open_from"))).drop("_oid", "_open_from")
-    replayed = user_versions(open_rows.unionByName(batch))
-    return untouched.unionByName(closed).unionByName(replayed.select(*dim.columns))
+    first = staged.groupBy(F.col("id").alias("user_id")).agg(F.to_date(F.min("updated_at")).alias("_first"))
+    dated = dim.join(first, "user_id", "left")
+    in_force = dated.where(F.col("effective_date") <= F.col("_first")).groupBy("user_id").agg(
+        F.max("effective_date").alias("_in_force"))
+    dated = dated.join(in_force, "user_id", "left")
+    kept = F.col("_first").isNull() | F.coalesce(F.col("effective_date") < F.col("_in_force"), F.lit(False))
+    stored = dated.where(~kept).select(
+        F.col("user_id").alias("id"), *_DIM_COLS, F.col("effective_date").cast("timestamp_ntz").alias("updated_at"))
+    replayed = user_versions(stored.unionByName(staged.select("id", *_DIM_COLS, "updated_at")))
+    return dated.where(kept).select(*dim.columns).unionByName(replayed.select(*dim.columns))
 
 
 def scd1_load(dim: DataFrame | None, staged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendlake.functions.columns import ts
 from lendlake.functions.frames import distinct_rows, latest_rows
 from lendlake.sources.tables import Sources
 
@@ -37,13 +39,22 @@ def unique_applications(src: Sources) -> DataFrame:
     return distinct_rows(src.loan_application, "id")
 
 
-def unique_repayments(src: Sources) -> DataFrame:
-    return distinct_rows(src.repayment, "pay_id")
+def _between(df: DataFrame, column: str, start: str | None, end: str | None) -> DataFrame:
+    if start is not None:
+        df = df.where(F.col(column) >= ts(start))
+    return df if end is None else df.where(F.col(column) <= ts(end))
 
 
-def unique_ledger(src: Sources) -> DataFrame:
-    return distinct_rows(src.transaction_ledger, "id")
+# Repeated rows are exact copies, so rows outside the wanted times (both ends inclusive) go
+# before repeats are looked for.
 
+def unique_repayments(src: Sources, start: str | None = None, end: str | None = None) -> DataFrame:
+    return distinct_rows(_between(src.repayment, "created_at", start, end), "pay_id")
 
-def unique_events(src: Sources) -> DataFrame:
-    return distinct_rows(src.request_events, "event_id")
+
+def unique_ledger(src: Sources, start: str | None = None, end: str | None = None) -> DataFrame:
+    return distinct_rows(_between(src.transaction_ledger, "created_at", start, end), "id")
+
+
+def unique_events(src: Sources, start: str | None = None, end: str | None = None) -> DataFrame:
+    return distinct_rows(_between(src.request_events, "ts", start, end), "event_id")

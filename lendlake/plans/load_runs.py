@@ -19,7 +19,7 @@ from lendlake.functions.frames import latest_rows
 from lendlake.operators import quality as q
 from lendlake.operators import warehouse as wh
 from lendlake.plans.common import AS_OF
-from lendlake.sources.sinks import VersionedTable, cut_lineage
+from lendlake.sources.sinks import VersionedTable, read_text, replace_text
 from lendlake.sources.tables import Sources
 
 # Source tables read incrementally, with the timestamp column their marks follow.
@@ -43,8 +43,25 @@ class StepFailure(RuntimeError):
     """Raised to stop a run at a named step (used to rehearse recovery)."""
 
 
+class _Member(VersionedTable):
+    """A table of a warehouse, whose manifest tells the current version."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, f"{warehouse.root}/{name}")
+        self.warehouse, self.name = warehouse, name
+
+    def current_version(self) -> str | None:
+        return self.warehouse.versions().get(self.name)
+
+    def point_to(self, version: str) -> None:
+        self.warehouse.switch({self.name: version})
+
+
 class Warehouse:
-    """The warehouse tables under one root folder."""
+    """The warehouse tables under one root folder.
+
+    One manifest names the current version of every table, so all of them switch together.
+    """
 
     TABLES = ["user_dim", "product_dim", "facts", "snapshots", "loans_current", "users_current",
               "user_ids", "parked_loans", "marks", "error_log", "run_log", "step_log"]
@@ -52,7 +69,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = {t: VersionedTable(spark, f"{self.root}/{t}") for t in self.TABLES}
+        self.tables = {t: _Member(self, t) for t in self.TABLES}
+
+    def versions(self) -> dict[str, str]:
+        return dict(map(str.split, (read_text(self.spark, f"{self.root}/_TABLES") or "").splitlines()))
+
+    def switch(self, versions: dict[str, str]) -> None:
+        """Make ``versions`` (by table) the current ones; other tables stay as they are."""
+        replace_text(self.spark, f"{self.root}/_TABLES", "\n".join(map(" ".join, (self.versions() | versions).items())))
 
     def read(self, name: str) -> DataFrame | None:
         return self.tables[name].read()
@@ -112,10 +136,14 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
 
     def step(name: str, fn):
         t0 = _now()
-        if fail_at == name:
-            raise StepFailure(name)
-        rows_in, rows_out, rejected = fn()
-        steps.append((run_id, name, "success", t0, _now(), rows_in, rows_out, rejected))
+        try:
+            if fail_at == name:
+                raise StepFailure(name)
+            counts = fn()
+        except Exception:
+            steps.append((run_id, name, "failed", t0, _now(), 0, 0, 0))
+            raise
+        steps.append((run_id, name, "success", t0, _now(), *counts))
 
     def stage(table: str, df: DataFrame, partition_by=None, append: bool = False):
         """Write a new, unpublished version of ``table`` (nothing in a dry run); returns the
@@ -165,7 +193,9 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             if old is not None:
                 # An error already logged by an earlier run is not logged again.
                 identity = ["source_table", "source_record_id", "record_updated_at", "field_name", "error_code"]
-                errors = errors.join(old.select(*identity), identity, "left_anti")
+                logged = old.select(*[F.col(c).alias(f"_{c}") for c in identity])
+                same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity]
+                errors = errors.join(logged, same, "left_anti")
             stage("error_log", errors, append=True)
             stage("user_ids", ids)
             state["accepted_users"] = users.where(F.size("errors") == 0).drop("errors")
@@ -208,6 +238,8 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             if stored is not None:
                 new = facts.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"],
                                  "left_anti")
+            known = new if stored is None else stored.select(*wh.FACT_COLUMNS).unionByName(new.select(*wh.FACT_COLUMNS))
+            state["facts"] = known.select(*wh.FACT_COLUMNS)
             n_in = facts.count()
             n_new = stage("facts", new, ["year", "quarter"], append=True)
             state["loaded"] = n_new
@@ -254,19 +286,22 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
         state.get("extracted", 0) - state.get("rejected", 0), state.get("loaded", 0), state.get("rejected", 0),
         error)], RUN_SCHEMA)
     step_rows = spark.createDataFrame(steps, STEP_SCHEMA) if steps else spark.createDataFrame([], STEP_SCHEMA)
-    if status == "success" and not dry_run:
-        for table, name in staged.items():
-            wh_.tables[table].point_to(name)
-        marks = advance_marks(old_marks, batch).drop("rows_read")
-        wh_.tables["marks"].publish(marks.transform(cut_lineage))
     if not dry_run:
+        new = dict(staged) if status == "success" else {}
+        if new:
+            new["marks"] = wh_.tables["marks"].write_version(advance_marks(old_marks, batch).drop("rows_read"))
         # Run and step logs record failed runs too.
         for table, rows in (("run_log", run_row), ("step_log", step_rows)):
-            wh_.tables[table].publish(rows, append=True)
-    return {"run_id": run_id, "status": status, "error": error, "warehouse": wh_}
+            new[table] = wh_.tables[table].write_version(rows, append=True)
+        wh_.switch(new)
+    return {"run_id": run_id, "status": status, "error": error, "warehouse": wh_,
+            "dry_facts": state.get("facts") if dry_run else None}
 
 
 def facts_of(result: dict) -> DataFrame:
+    """Facts after a run; after a dry run, those that the warehouse would hold."""
+    if result["dry_facts"] is not None:
+        return result["dry_facts"]
     return result["warehouse"].read("facts").select(*wh.FACT_COLUMNS)
 
 

@@ -29,7 +29,7 @@ CODES = ["category", "currency_code", "region_code"]
 def model_features(loans: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     u = users.select(F.col("id").alias("_uid"), F.col("credit_score").alias("_score"), "region_code")
     p = products.select(F.col("product_code").alias("_pc"), "category")
-    j = loans.join(u, loans["borrower_id"] == u["_uid"], "left").join(F.broadcast(p), F.col("product_code") == F.col("_pc"), "left")
+    j = loans.join(u, loans["borrower_id"] == u["_uid"], "left").join(p, F.col("product_code") == F.col("_pc"), "left")
     st = clean("status")
     return j.select(
         F.col("id").alias("loan_id"), st.alias("status"),

@@ -45,7 +45,7 @@ def admin_dashboard(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return rp.admin_dashboard(
         current_users(src, ["id", "updated_at"]),
         current_loans(src, ["id", "updated_at", "status", "offer_id"]),
-        unique_applications(src), src.loan_offer, unique_repayments(src), as_of)
+        unique_applications(src), src.loan_offer, unique_repayments(src, rp.period_bounds("month", as_of)[0]), as_of)
 
 
 def platform_metrics(spark: SparkSession, base: str, period: str = "quarter", as_of=AS_OF) -> DataFrame:
@@ -54,19 +54,19 @@ def platform_metrics(spark: SparkSession, base: str, period: str = "quarter", as
     return rp.platform_metrics(
         current_users(src, ["id", "updated_at", "created_at", "is_active"]),
         current_loans(src, ["id", "updated_at", "status", "offer_id", "created_at", "principal_amount"]),
-        src.loan_offer, unique_repayments(src), start, end)
+        src.loan_offer, unique_repayments(src, start, end), start, end)
 
 
 def revenue_totals(spark: SparkSession, base: str, start=REVENUE_START, end=REVENUE_END) -> DataFrame:
     src = sources(spark, base)
     loans = current_loans(src, ["id", "updated_at", "offer_id", "product_code", "borrower_id"])
-    return rp.revenue_totals(unique_repayments(src), loans, src.loan_offer, start, end)
+    return rp.revenue_totals(unique_repayments(src, start, end), loans, src.loan_offer, start, end)
 
 
 def revenue_breakdown(spark: SparkSession, base: str, start=REVENUE_START) -> DataFrame:
     src = sources(spark, base)
     loans = current_loans(src, ["id", "updated_at", "offer_id", "product_code", "borrower_id"])
-    return rp.revenue_breakdown(unique_repayments(src), loans, src.loan_offer, start)
+    return rp.revenue_breakdown(unique_repayments(src, start), loans, src.loan_offer, start)
 
 
 def revenue_by_month_product_region(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +147,8 @@ def transaction_monitor(spark: SparkSession, base: str, types=("withdrawal", "tr
                         min_amount="-100000.00", max_amount="-1000.00",
                         date_from="2025-01-01", date_to="2025-12-31") -> DataFrame:
     src = sources(spark, base)
-    return rp.transaction_monitor(unique_ledger(src), src.wallet_account,
+    ledger = unique_ledger(src, date_from and f"{date_from} 00:00:00", date_to and f"{date_to} 23:59:59.999999")
+    return rp.transaction_monitor(ledger, src.wallet_account,
                                   current_users(src, ["id", "updated_at", "full_name"]),
                                   types, min_amount, max_amount, date_from, date_to)
 

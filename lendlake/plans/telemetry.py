@@ -16,7 +16,8 @@ HOURLY_AS_OF = dt.datetime(2026, 1, 1)
 
 
 def hourly_request_stats(spark: SparkSession, base: str, as_of=HOURLY_AS_OF, hours: int = 24) -> DataFrame:
-    return tm.hourly_stats(unique_events(sources(spark, base)), as_of, hours)
+    start = as_of - dt.timedelta(hours=hours)
+    return tm.hourly_stats(unique_events(sources(spark, base), str(start), str(as_of)), as_of, hours)
 
 
 def latency_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -147,7 +147,7 @@ def volume_by_category_and_tier(spark: SparkSession, base: str, as_of=AS_OF) ->
         F.col("user_id").alias("_u"), F.col("credit_tier").alias("_tier"))
     cats = src.loan_product.select(F.col("product_code").alias("_p"), F.col("category").alias("_cat"))
     year, quarter = wh.fact_period()
-    joined = (facts.join(F.broadcast(cats), F.col("product_code") == F.col("_p"), "left")
+    joined = (facts.join(cats, F.col("product_code") == F.col("_p"), "left")
               .join(users, F.col("borrower_id") == F.col("_u"), "left"))
     return joined.groupBy(
         year.cast("int").alias("year"), quarter.cast("int").alias("quarter"),

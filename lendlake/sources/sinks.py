@@ -62,6 +62,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file beside ``path`` and rename it, so that readers find the old text or the new one."""
+    fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, fresh, text)
+    _, old = _fs(spark, path)
+    _, new = _fs(spark, fresh)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    how[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    hadoop.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(new, old, how)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -167,7 +179,7 @@ class VersionedTable:
 
     def point_to(self, version: str) -> None:
         """Make ``version`` the one readers see."""
-        write_text(self.spark, f"{self.root}/_CURRENT", version)
+        replace_text(self.spark, f"{self.root}/_CURRENT", version)
 
     def compact(self, partition_by: list[str] | None = None) -> str | None:
         """Rewrite the published rows into one folder and publish that (readers keep working
@@ -246,38 +258,38 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 # ---------------------------------------------------------------- run-partitioned staging
 
 class StagingTable:
-    """Staging rows partitioned by ``run_id``.
+    """Staging rows, one folder for each run.
 
-    Staging a run replaces only that run's partition (dynamic partition
-    overwrite), so a run can be restaged without touching other runs. Clearing
-    removes only partitions this object itself staged.
+    A listing names the folder of every run. Staging a run writes a new folder and lists
+    it in place of the run's earlier one; clearing a run takes it off the listing. So any
+    process can restage or clear a run, also with no rows, without touching other runs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._staged: set[int] = set()
+
+    def _folders(self) -> dict[int, str]:
+        listing = read_text(self.spark, f"{self.path}/_RUNS") or ""
+        return {int(run): folder for run, folder in map(str.split, listing.splitlines())}
+
+    def _list(self, folders: dict[int, str]) -> None:
+        replace_text(self.spark, f"{self.path}/_RUNS", "\n".join(f"{run} {folder}" for run, folder in folders.items()))
 
     def stage(self, df: DataFrame, run_id: int) -> None:
-        tagged = df.withColumn("run_id", F.lit(run_id).cast("bigint"))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.path))
-        self._staged.add(run_id)
+        folder = f"run-{run_id}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("run_id", F.lit(run_id).cast("bigint")).write.parquet(f"{self.path}/{folder}")
+        self._list(self._folders() | {run_id: folder})
 
     def clear(self, run_id: int) -> None:
-        if run_id not in self._staged:
-            raise ValueError(f"run {run_id} was not staged by this job")
-        fs, p = _fs(self.spark, f"{self.path}/run_id={run_id}")
-        if fs.exists(p):
-            fs.delete(p, True)
-        self._staged.discard(run_id)
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        # partition discovery would type the run folder names as int
-        return reader.parquet(self.path).withColumn("run_id", F.col("run_id").cast("bigint"))
+        self._list({run: folder for run, folder in self._folders().items() if run != run_id})
+
+    def read(self, run_id: int | None = None) -> DataFrame:
+        """Rows of all staged runs, or of one."""
+        folders = [folder for run, folder in self._folders().items() if run_id in (None, run)]
+        if not folders:
+            raise ValueError("no run is staged" if run_id is None else f"run {run_id} is not staged")
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
 # ---------------------------------------------------------------- period-partitioned facts

@@ -17,7 +17,7 @@ from lendlake.operators import warehouse as wh
 from lendlake.operators.quality import error_rows, validate_loans
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS
 from lendlake.functions.columns import instant_to_ntz, ntz_to_instant
-from lendlake.sources.sinks import VersionedTable, cut_lineage, exists, is_folder
+from lendlake.sources.sinks import VersionedTable, is_folder
 from lendlake.sources.tables import table_path
 
 # Events may arrive this late; later ones would be dropped, earlier state is released.
@@ -49,41 +49,24 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def _merge_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], part: str) -> None:
-    """Upsert ``batch`` into the table at ``path``, rewriting only the partitions it touches.
-
-    The merged partitions are checkpointed before they overwrite the originals,
-    so the write never reads the files it replaces.
-    """
-    touched = batch.select(part).distinct()
-    if exists(spark, path):
-        stored = spark.read.parquet(path).join(touched, part, "left_semi")
-        kept = stored.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*stored.columns))
-    else:
-        merged = batch
-    merged = merged.transform(cut_lineage)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-
-
 def request_metrics_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files: int | None = None) -> DataFrame:
     """Per-minute request counters by operation from the event stream, in event time.
 
     Repeated events are dropped within the lateness bound; the watermark also
-    releases the state of windows older than the bound. Each micro-batch's
-    updated windows are upserted into a day-partitioned table.
+    releases the state of windows older than the bound. Each micro-batch appends
+    the windows it has changed. A window's counters only grow, so the greatest of
+    its rows are its latest, also after a replay.
     """
     counts = tm.request_counts(event_stream(spark, source, max_files))
+    versions = VersionedTable(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", instant_to_ntz("window_start"))
-        rows = rows.withColumn("day", F.to_date("window_start"))
-        _merge_partitions(spark, table, rows, ["window_start", "operation"], "day")
+        versions.publish(batch.withColumn("window_start", instant_to_ntz("window_start")), append=True)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return spark.read.parquet(table).drop("day")
+    keys = ["window_start", "operation"]
+    return versions.read().groupBy(*keys).agg(*[F.max(c).alias(c) for c in counts.columns if c not in keys])
 
 
 def request_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -106,12 +89,12 @@ def loan_stream_load(spark: SparkSession, source: str, users: DataFrame, rates:
                      table: str, errors: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Origination facts from the loan change feed.
 
-    Each micro-batch's valid rows become candidate facts; a candidate replaces
-    the stored fact of its loan only when it comes from an earlier version, so
-    the table always holds the fact of each loan's earliest valid row whatever
+    Each micro-batch appends its valid rows as candidate facts. Readers get the
+    candidate of each loan's earliest version, so every loan has one fact whatever
     the arrival order, and a replayed batch changes nothing. Invalid rows go to
     the error log, one folder per batch id (rewritten, not appended, on replay).
     """
+    versions = VersionedTable(spark, table)
     loans = read_stream(spark, source, "loan", LOAN, max_files)
     user_ids = users.select("id")
 
@@ -120,27 +103,8 @@ def loan_stream_load(spark: SparkSession, source: str, users: DataFrame, rates:
         validated = validate_loans(batch, user_ids)
         (error_rows(validated.where(F.size("errors") > 0), "loan", batch_id)
          .write.mode("overwrite").parquet(f"{errors}/batch={batch_id}"))
-        year, quarter = wh.fact_period()
-        cand = wh.loan_facts(batch, user_ids, rates, as_of, keep_source_version=True)
-        cand = cand.withColumn("year", year).withColumn("quarter", quarter).withColumn(
-            "period", F.col("year") * 10 + F.col("quarter"))
-        if exists(spark, table):
-            stored = spark.read.parquet(table).join(cand.select("loan_id"), "loan_id", "left_semi")
-            both = stored.select(*cand.columns).unionByName(cand)
-            best = wh.earliest_fact(both)
-            changed = best.join(stored.select("loan_id", "source_updated_at"),
-                                ["loan_id", "source_updated_at"], "left_anti")
-            # partitions of replaced facts must be rewritten as well as the new ones
-            old_parts = stored.join(changed.select("loan_id"), "loan_id", "left_semi").select("period")
-            parts = changed.select("period").unionByName(old_parts).distinct()
-            rest = spark.read.parquet(table).join(parts, "period", "left_semi").join(
-                changed.select("loan_id"), "loan_id", "left_anti")
-            rewrite = rest.select(*cand.columns).unionByName(changed).transform(cut_lineage)
-        else:
-            rewrite = wh.earliest_fact(cand).transform(cut_lineage)
-        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(table))
+        versions.publish(wh.loan_facts(batch, user_ids, rates, as_of, keep_source_version=True), append=True)
         batch.unpersist()
 
     _run(loans.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(table).select(*wh.FACT_COLUMNS)
+    return wh.earliest_fact(versions.read()).select(*wh.FACT_COLUMNS)

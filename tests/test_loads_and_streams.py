@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 from compare import assert_same, duck
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lendlake.operators import warehouse as wh
 from lendlake.plans import activity_sql, load_runs, warehouse_sql
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS, USER_ACCOUNT
-from lendlake.sources.sinks import read_staged, stage_csv
+from lendlake.sources.sinks import StagingTable, read_staged, stage_csv
 from lendlake.sources.tables import read_table
 from lendlake.streaming import jobs
 
@@ -80,9 +82,11 @@ def test_incremental_runs_with_a_stop_equal_one_full_run(spark, small, scratch):
     for i, cut in enumerate(cuts):
         folder = _sliced_source(spark, small, f"{scratch}/slice{i}", cut)
         if i == 1:
+            marks_before = load_runs.Warehouse(spark, root).read("marks").collect()
             stopped = load_runs.run_warehouse_load(spark, folder, root, "incremental", fail_at="load_facts")
             assert stopped["status"] == "failed"
-            marks_before = load_runs.Warehouse(spark, root).read("marks").collect()
+            failed = load_runs.Warehouse(spark, root).read("step_log").where("status = 'failed'").collect()
+            assert [r.step_name for r in failed] == ["load_facts"]
             assert marks_before == load_runs.Warehouse(spark, root).read("marks").collect()
         result = load_runs.run_warehouse_load(spark, folder, root, "incremental")
         assert result["status"] == "success", result["error"]
@@ -105,6 +109,7 @@ def test_dry_run_writes_nothing_and_second_full_run_changes_nothing(spark, small
     dry = load_runs.run_warehouse_load(spark, small, root, "full", dry_run=True)
     assert dry["status"] == "success"
     assert not os.path.exists(root)
+    assert_same(load_runs.facts_of(dry), duck(small), warehouse_sql.LOAN_FACTS_SQL)
     load_runs.run_warehouse_load(spark, small, root, "full")
     w = load_runs.Warehouse(spark, root)
     before = {t: sorted(map(tuple, w.read(t).collect())) for t in ["facts", "user_dim", "product_dim", "snapshots",
@@ -176,3 +181,29 @@ def test_appends_and_compaction_keep_rows(spark, scratch):
     table.compact(["part"])
     assert len(table.folders()) == 1
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_any_process_restages_and_clears_a_run(spark, scratch):
+    staging = StagingTable(spark, f"{scratch}/staging")
+    staging.stage(spark.range(3), 1)
+    staging.stage(spark.range(5), 2)
+    StagingTable(spark, f"{scratch}/staging").stage(spark.range(0), 1)
+    assert staging.read().groupBy("run_id").count().collect() == [(2, 5)]
+    StagingTable(spark, f"{scratch}/staging").clear(2)
+    assert staging.read().count() == 0
+
+
+def test_late_user_rows_find_their_place_in_the_history(spark):
+    # Made-up changes of one user.
+    def row(day, role):
+        return (1, "a@x.io", "A", role, None, "", 700, True, dt.datetime(2025, 1, 1), dt.datetime(2025, day, 1, 9), None)
+
+    columns = ["id", "email", "full_name", "role", "phone", "address", "credit_score", "is_active", "created_at",
+               "updated_at", "region_code"]
+    schema = StructType([USER_ACCOUNT[c] for c in columns])
+    first = spark.createDataFrame([row(1, "borrower"), row(5, "lender")], schema)
+    every = spark.createDataFrame([row(1, "borrower"), row(3, "admin"), row(5, "lender")], schema)
+    late = every.where("role = 'admin'")
+    want = sorted(map(tuple, wh.user_versions(every).collect()))
+    assert sorted(map(tuple, wh.scd2_merge(wh.user_versions(first), every).collect())) == want
+    assert sorted(map(tuple, wh.scd2_merge(wh.user_versions(first), late).collect())) == want
