@@ -141,7 +141,7 @@ def rejected_rows(validated: DataFrame, source_table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first-error rule sets
 
-def _first(checks: list[tuple[Column, str]]) -> Column:
+def first_broken(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for cond, code in checks:
         expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
@@ -152,7 +152,7 @@ def staged_user_first_error(users: DataFrame) -> DataFrame:
     """First failing staging rule per distinct user row."""
     role = clean("role")
     score = F.col("credit_score")
-    err = _first([
+    err = first_broken([
         (F.col("id").isNull(), "NULL_USER_ID"),
         (F.col("email").isNull() | (F.trim("email") == ""), "NULL_EMAIL"),
         (role.isNotNull() & ~role.isin(USER_ROLES), "INVALID_ROLE"),
@@ -172,7 +172,7 @@ def _loan_first_error(null_rate_fails: bool, codes: dict[str, str]) -> Column:
         rate_bad = rate.isNull() | rate_bad
     else:
         rate_bad = rate.isNotNull() & rate_bad
-    return _first([
+    return first_broken([
         (F.col("id").isNull(), codes["id"]),
         (F.col("borrower_id").isNull(), "NULL_BORROWER"),
         (~F.col("_borrower_known"), codes["fk"]),
@@ -231,7 +231,7 @@ def normalize_users(users: DataFrame) -> DataFrame:
     rows = users.dropDuplicates()
     email = F.col("email")
     score = F.col("credit_score")
-    reason = _first([
+    reason = first_broken([
         (email.isNotNull() & ~email.like("%_@__%.__%"), "INVALID_EMAIL"),
         (score.isNotNull() & ~score.between(300, 850), "INVALID_CREDIT_SCORE"),
     ])
@@ -244,7 +244,7 @@ def normalize_users(users: DataFrame) -> DataFrame:
 def validate_application_requests(apps: DataFrame) -> DataFrame:
     """Applications as requests: amount > 0, term 1..360, purpose up to 500 characters."""
     rows = apps.dropDuplicates(["id"])
-    code = _first([
+    code = first_broken([
         (F.col("amount") <= 0, "INVALID_AMOUNT"),
         (~F.col("term_months").between(1, 360), "INVALID_TERM"),
         (F.length("purpose") > 500, "TEXT_TOO_LONG"),
@@ -252,16 +252,27 @@ def validate_application_requests(apps: DataFrame) -> DataFrame:
     return rows.select("id", code.isNull().alias("is_valid"), code.alias("error_code"))
 
 
-def validate_payment_requests(payments: DataFrame) -> DataFrame:
-    """Payments as requests: the amount must be positive."""
-    code = _first([(F.col("amount").isNull() | (F.col("amount") <= 0), "INVALID_AMOUNT")])
-    return payments.dropDuplicates(["pay_id"]).select("pay_id", code.isNull().alias("is_valid"),
-                                                      code.alias("error_code"))
+def validate_payment_requests(payments: DataFrame, loans: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Payments as requests: a positive amount, a known loan, and a wallet of the loan's borrower.
+
+    ``loans`` has one row per loan.
+    """
+    known = loans.select(F.col("id").alias("_loan"), F.col("borrower_id").alias("_borrower"))
+    owned = wallets.select(F.col("id").alias("_wallet"), F.col("user_id").alias("_owner")).distinct()
+    rows = payments.select("pay_id", "loan_id", "from_account_id", "amount").dropDuplicates(["pay_id"])
+    rows = rows.join(known, F.col("loan_id") == F.col("_loan"), "left").join(
+        owned, (F.col("from_account_id") == F.col("_wallet")) & (F.col("_borrower") == F.col("_owner")), "left")
+    code = first_broken([
+        (F.col("amount").isNull() | (F.col("amount") <= 0), "INVALID_AMOUNT"),
+        (F.col("_loan").isNull(), "LOAN_NOT_FOUND"),
+        (F.col("_wallet").isNull(), "WALLET_NOT_FOUND"),
+    ])
+    return rows.select("pay_id", code.isNull().alias("is_valid"), code.alias("error_code"))
 
 
 def validate_offer_requests(offers: DataFrame) -> DataFrame:
     """Offers as requests: principal >= 25, APR 0..100, term 1..360, conditions up to 2,000 characters."""
-    code = _first([
+    code = first_broken([
         (F.col("principal_amount") < 25, "INVALID_PRINCIPAL"),
         (~F.col("interest_rate_apr").between(0, 100), "INVALID_APR"),
         (~F.col("term_months").between(1, 360), "INVALID_TERM"),

@@ -5,6 +5,7 @@ names; the tests compare it with the job's output.
 """
 
 from lendlake.plans import activity_sql as asql
+from lendlake.plans import intake_sql as isql
 from lendlake.plans import market_sql as msql
 from lendlake.plans import quality_sql as qsql
 from lendlake.plans import reports_sql as rsql
@@ -94,5 +95,10 @@ ORACLES: dict[str, str] = {
     "user_dimension_scd1": asql.USER_DIMENSION_SCD1_SQL,
     "volume_by_category_and_tier": asql.VOLUME_BY_CATEGORY_AND_TIER_SQL,
     "origination_tier_as_of": asql.ORIGINATION_TIER_AS_OF_SQL,
+    "rating_intake": isql.RATING_INTAKE_SQL,
+    "kyc_intake": isql.KYC_INTAKE_SQL,
+    "application_offer_intake": isql.APPLICATION_OFFER_INTAKE_SQL,
+    "payment_request_validation": isql.PAYMENT_REQUEST_VALIDATION_SQL,
+    "wallet_audit_capture": isql.WALLET_AUDIT_CAPTURE_SQL,
     "wallet_intake": asql.WALLET_INTAKE_SQL,
 }

@@ -96,6 +96,12 @@ def user_dimension_scd2(spark: SparkSession, base: str) -> DataFrame:
     return table.read().drop("user_key")
 
 
+def user_dimension_as_of(spark: SparkSession, base: str, as_of="2025-06-30") -> DataFrame:
+    """Each user's version in force on a date."""
+    day = F.lit(str(as_of)).cast("date")
+    return user_dimension_scd2(spark, base).where((F.col("effective_date") <= day) & (F.col("expiry_date") > day))
+
+
 def user_dimension_scd1(spark: SparkSession, base: str, split="2025-01-01") -> DataFrame:
     """Type-1 user dimension after two staged loads split at ``split``."""
     users = sources(spark, base).user_account

@@ -128,3 +128,11 @@ SCHEMAS = {
 
 # The order in which source tables are listed in counts and reports.
 SOURCE_TABLES = list(SCHEMAS)
+
+# Tables that only intake reads.
+SCHEMAS |= {
+    "rating_review": _schema(("review_id", _L), ("reviewer_id", _L), ("rating", _I), ("comment", _S), ("created_at", _T)),
+    "kyc_data": _schema(
+        ("id", _L), ("user_id", _L), ("document_type", _S), ("document_number", _S), ("verification_status", _S),
+        ("verified_at", _T), ("verified_by", _L), ("notes", _S), ("created_at", _T), ("updated_at", _T)),
+}

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from lendlake.sources.schemas import SOURCE_TABLES
+from lendlake.sources.schemas import SCHEMAS
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 

@@ -9,6 +9,8 @@ from compare import assert_same, duck
 from lendlake.plans import (
     activity_sql,
     changes,
+    intake,
+    intake_sql,
     lending,
     loads,
     market,
@@ -23,6 +25,11 @@ from lendlake.plans import (
 )
 
 CASES = [
+    (intake.rating_intake, intake_sql.RATING_INTAKE_SQL),
+    (intake.kyc_intake, intake_sql.KYC_INTAKE_SQL),
+    (intake.application_offer_intake, intake_sql.APPLICATION_OFFER_INTAKE_SQL),
+    (intake.payment_request_validation, intake_sql.PAYMENT_REQUEST_VALIDATION_SQL),
+    (intake.wallet_audit_capture, intake_sql.WALLET_AUDIT_CAPTURE_SQL),
     (warehouse.loan_fact_load, warehouse_sql.LOAN_FACTS_SQL),
     (warehouse.loan_interest_measures, warehouse_sql.LOAN_INTEREST_MEASURES_SQL),
     (warehouse.loans_by_status, warehouse_sql.LOANS_BY_STATUS_SQL),
