@@ -4,12 +4,15 @@ Statistics of each text are transformed to be roughly symmetric. For every langu
 source, a minimum-covariance-determinant estimate describes the bulk: starting from
 medians, concentration steps refit mean and covariance to the half of the documents
 nearest by Mahalanobis distance. Documents far from that bulk are rejected, together with
-those that fail two plain rules. Everything runs as DataFrame operations, and each step
+those that fail two plain rules. Where a source has too few documents for an estimate, that of
+the language counts, or else that of all documents. Everything runs as DataFrame operations, and each step
 aggregates a few numbers per group.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("length", "word_length", "symbols", "dup_lines", "repeats")
 #: Refits of each group's estimate.
 STEPS = 3
-#: Documents a group needs before its own estimate counts; the others are held to the plain rules alone.
+#: Documents a group needs before its own estimate counts; the others are held to that of a wider group.
 LEAST = 50
 #: Variance added to every statistic; smaller differences do not make a document odd.
 FLOOR = 0.2
@@ -138,6 +141,22 @@ def bulk_of_groups(rows: DataFrame, keys: tuple[str, ...], names: tuple[str, ...
     return groups
 
 
+def nearest_bulk(rows: DataFrame, keys: tuple[str, ...], least: int = LEAST) -> DataFrame:
+    """For each group of ``rows``, the bulk of the narrowest group around it that has ``least`` rows within the plain rules.
+
+    Groups widen by leaving out the last key, up to all rows together.
+    """
+    sound = rows.where(~F.col("base_failed"))
+    open_groups, settled = cut_lineage(rows.select(*keys).distinct()), []
+    for width in range(len(keys), -1, -1):
+        bulk = cut_lineage(bulk_of_groups(sound, keys[:width]).where(F.col("size") >= least))
+        settled.append(_joined(open_groups, bulk.drop("size"), keys[:width]))
+        open_groups = cut_lineage(_joined(open_groups, bulk.select(*keys[:width]), keys[:width], "left_anti"))
+        if open_groups.isEmpty():
+            break
+    return cut_lineage(reduce(DataFrame.unionByName, settled))
+
+
 def _joined(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str = "inner") -> DataFrame:
     """Join on keys that may be null."""
     match = F.lit(True)
@@ -151,16 +170,15 @@ def judge_quality(docs: DataFrame, keys: tuple[str, ...] = ("lang", "source"), c
 
     Fails: under 50 words, or over half of the words in repeated 3-word windows. ``distance`` is
     the squared Mahalanobis distance from the bulk of the row's group. Null keys form groups of their
-    own; a group of fewer than ``least`` rows judges nobody. Null and empty texts have no words and
+    own. Rows of a group of fewer than ``least`` are held to the next wider group: all but the last key, and so on,
+    at last all rows. If even these are fewer, there is no bulk, and the distance is null. Null and empty texts have no words and
     fail; repeated rows are judged each; other columns are ignored.
     """
     stats = text_statistics(F.col("text"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keys, *(c.alias(name) for name, c in stats.items()))
     rows = rows.select("doc_id", *keys, F.col("counted.n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines", F.col("counted.r").cast("long").alias("n_repeat_words"))
     rows = cut_lineage(rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumns(features()))
-    groups = bulk_of_groups(rows.where(~F.col("base_failed")), keys)
-    judged = with_distance(_joined(rows, groups, keys, "left"))
-    judged = judged.withColumn("distance", F.when(F.col("size") >= least, F.col("distance")))
+    judged = with_distance(_joined(rows, nearest_bulk(rows, keys, least), keys, "left"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "distance")
 
