@@ -24,6 +24,8 @@ BLANK = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = ("length", "word_length", "symbols", "dup_lines", "repeats")
+#: Bits that a window's place takes beside its hash, in texts short enough for that.
+PLACE_BITS = 13
 #: Refits of each group's estimate.
 STEPS = 3
 #: Documents a group needs before its own estimate counts; the others are held to that of a wider group.
@@ -38,35 +40,34 @@ def _count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def _repeated(words: Column, salt: int) -> Column:
+def _repeated(words: Column, long: bool) -> Column:
     """Positions of 3-word windows that occur more than once, each written as its first word's place.
 
-    A window's hash and place share one number, so that sorting brings equal windows together.
+    Sorting brings equal windows together. In a text of up to 2^PLACE_BITS words, a window's hash and place
+    share one number, which sorts faster; in a ``long`` one they stand side by side.
     """
-    places = 20
-    n = F.size(words)
-    window = F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.shiftleft(F.xxhash64(F.lit(salt), F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), places).bitwiseOR(i.cast("long")),
-    )
+
+    def window(i: Column) -> Column:
+        key = F.xxhash64(F.lit(0), F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return F.struct(key.alias("key"), i.alias("place")) if long else F.shiftleft(key, PLACE_BITS).bitwiseOR(i.cast("long"))
+
+    def equal(one: Column, other: Column) -> Column:
+        return one["key"] == other["key"] if long else F.shiftright(one.bitwiseXOR(other), PLACE_BITS) == 0
 
     def twice(order: Column) -> Column:
         def same(w: Column, i: Column) -> Column:
-            return F.coalesce(F.shiftright(w.bitwiseXOR(F.get(order, i)), places) == 0, F.lit(False))
+            return F.coalesce(equal(w, F.get(order, i)), F.lit(False))
 
         return F.filter(order, lambda w, i: same(w, i + 1) | same(w, i - 1))
 
-    found = bind(F.sort_array(window), lambda order: F.coalesce(twice(order), F.array().cast("array<long>")))
-    return F.transform(found, lambda w: w.bitwiseAND((1 << places) - 1))
+    found = bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), twice)
+    places = F.transform(found, lambda w: w["place"].cast("long") if long else w.bitwiseAND((1 << PLACE_BITS) - 1))
+    return F.coalesce(places, F.array().cast("array<long>"))
 
 
 def repeated_words(words: Column) -> Column:
-    """Number of words that lie in a 3-word window found twice or more.
-
-    Texts of over 10,000 words hash their windows twice, as one number then leaves fewer bits to the hash.
-    """
-    once = _repeated(words, 0)
-    places = F.when(F.size(words) > 10_000, F.array_intersect(once, _repeated(words, 1))).otherwise(once)
+    """Number of words that lie in a 3-word window found twice or more."""
+    places = F.when(F.size(words) > 1 << PLACE_BITS, _repeated(words, long=True)).otherwise(_repeated(words, long=False))
     covered = bind(places, lambda p: F.size(F.array_distinct(F.concat(p, F.transform(p, lambda i: i + 1), F.transform(p, lambda i: i + 2)))))
     return F.when(F.size(words) >= 4, covered).otherwise(0)
 
