@@ -1,11 +1,11 @@
 """Remove personal data, and the words that would give it away.
 
-Entities are e-mail and IP addresses, card and phone numbers. Words beside an entity are
-its terms. Over the whole corpus, the documents in which a term stands beside an entity,
-held against all documents that have the term, tell how likely the term points to that
-entity; the share of the entity's self-information that the term reveals follows. Terms
-that reveal more than one threshold are generalised to a placeholder, those beyond a
-higher one are removed. Everything runs as DataFrame operations.
+Entities are e-mail and IP addresses, card and phone numbers. The other words of a document
+that has an entity are its terms. Over the whole corpus, the documents that have both a term
+and an entity, held against all documents that have the term, tell how likely the term points
+to that entity; the share of the entity's self-information that the term reveals follows. Terms
+that reveal more than one threshold are generalised to a placeholder, those beyond a higher
+one are removed, wherever they stand, in documents without the entity too. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
-#: Characters on either side of an entity in which its terms lie.
-REACH = 40
-#: Documents that must have a term beside an entity before it is judged.
+#: Documents that must have both a term and an entity before the term is judged.
 SUPPORT = 3
 GENERALISE, REMOVE = 0.9, 0.97
+#: Rows up to which a table is sent to all tasks.
+FEW = 50_000
 
 
 def _digits(value: Column) -> Column:
@@ -67,42 +67,37 @@ def entity_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _near(text: Column, spans: Column) -> Column:
-    """Per entity, the terms around it: lower-case value and position."""
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
+def document_terms(text: Column) -> Column:
+    """Distinct terms of a text, in lower case."""
+    tokens = F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))
+    return F.array_distinct(F.transform(F.filter(tokens, lambda t: t.rlike(r"^\p{L}{4,}+$")), F.lower))
 
-    def side(begin: Column, length: Column) -> Column:
-        return F.transform(
-            find_spans(F.substring(padded, begin + 1, length), TERM),
-            lambda t: F.struct((t["start"] + begin - 1).alias("start"), (t["end"] + begin - 1).alias("end"), F.lower(t["value"]).alias("value")),
-        )
 
-    def around(s: Column) -> Column:
-        low = F.greatest(s["start"] - REACH, F.lit(0))
-        return F.struct(F.lower(s["value"]).alias("entity"), F.concat(side(low, s["start"] + 2 - low), side(s["end"], F.lit(REACH + 2))).alias("terms"))
+def revealing_terms(terms: DataFrame, mentions: DataFrame, total: int, generalise: float = GENERALISE, support: int = SUPPORT) -> DataFrame:
+    """``term`` and ``share``: how much of an entity's information the term reveals, at most, if it is ``generalise`` or more.
 
-    def clear(terms: Column) -> Column:
-        return F.filter(terms, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-
-    return F.transform(F.transform(spans, around), lambda a: F.struct(a["entity"].alias("entity"), clear(a["terms"]).alias("terms")))
-
-
-def document_frequency(docs: DataFrame) -> DataFrame:
-    """In how many rows of ``docs`` each term occurs."""
-    tokens = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    return docs.select(F.explode(tokens).alias("term")).where(F.length("term") >= 4).groupBy("term").agg(F.count("*").alias("n_term"))
-
-
-def revealing_terms(beside: DataFrame, frequency: DataFrame, entities: DataFrame, total: int, support: int = SUPPORT) -> DataFrame:
-    """``term``, ``entity`` and ``share``: how much of the entity's information the term reveals.
+    ``terms`` has the ``row`` and ``term`` of all documents, ``outside`` where the term also stands outside of
+    e-mail addresses; ``mentions`` has each ``row`` and ``entity`` once, with the number of ``copies`` of the row.
+    Repeated rows count each.
 
     With p the share of documents that have the entity and q its share among those that have
-    the term, the term reveals 1 - log q / log p of it.
+    the term, the term reveals 1 - log q / log p of it. As q is at most the entity's documents by the
+    term's, terms too frequent to reveal enough of any entity are left out before the pairs are counted.
     """
-    joint = beside.groupBy("entity", "term").agg(F.countDistinct("row").alias("n_joint")).where(F.col("n_joint") >= support)
-    p, q = F.col("n_entity") / F.lit(float(max(total, 1))), F.least(F.col("n_joint") / F.col("n_term"), F.lit(1.0))
-    share = F.when(p < 1, 1 - F.log(q) / F.log(p)).otherwise(0.0)
-    return joint.join(frequency, "term").join(entities, "entity").select("entity", "term", share.alias("share"))
+
+    def share(n_joint: Column) -> Column:
+        p, q = F.col("n_entity") / F.lit(float(max(total, 1))), F.least(n_joint / F.col("n_term"), F.lit(1.0))
+        return F.when(p < 1, 1 - F.log(q) / F.log(p)).otherwise(0.0)
+
+    entities = cut_lineage(mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity")).where(F.col("n_entity") >= support))
+    most = entities.agg(F.max("n_entity")).first()[0] or 0
+    frequency = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    frequency = frequency.where((F.col("n_term") >= support) & (F.col("n_term") <= 1.001 * most**generalise * max(total, 1) ** (1 - generalise)))
+    known = mentions.join(entities, "entity")
+    there = terms.where("outside").join(_sent(cut_lineage(known.select("row").distinct())), "row", "left_semi").join(frequency, "term")
+    pairs = there.join(known, "row").where(share(F.least("n_entity", "n_term")) >= generalise - 1e-9)
+    joint = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_joint")).where(F.col("n_joint") >= support)
+    return joint.select("term", share(F.col("n_joint")).alias("share")).where(F.col("share") >= generalise).groupBy("term").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE, support: int = SUPPORT) -> DataFrame:
@@ -114,22 +109,20 @@ def find_personal_data(docs: DataFrame, generalise: float = GENERALISE, remove:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     spans = entity_spans(F.col("text"))
-    found = rows.select("doc_id", _row_key(), *(spans[k].alias(k) for k in KINDS), "text")
-    every = F.concat(*KINDS)
-    found = found.withColumn("near", F.when(F.size(every) > 0, bind(every, lambda s: _near(F.col("text"), s))))
-    found = cut_lineage(found.drop("text"))
-
-    mentions = found.select("row", F.explode("near").alias("near")).select("row", "near.entity", "near.terms")
-    beside = mentions.select("row", "entity", F.explode("terms").alias("at")).select("row", "entity", F.col("at.value").alias("term"), "at.start", "at.end")
-    entities = mentions.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
-    terms = revealing_terms(beside, document_frequency(rows), entities, found.count(), support).where(F.col("share") >= generalise)
-    flagged = (
-        beside.join(terms, ["entity", "term"])
-        .groupBy("row", "start", "end", "term")
-        .agg(F.max("share").alias("share"))
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", F.col("term").alias("value"), "share"))).alias("flagged"))
-    )
+    found = cut_lineage(rows.select("doc_id", _row_key(), *(spans[k].alias(k) for k in KINDS)))
+
+    named = F.array_distinct(F.transform(F.concat(*KINDS), lambda s: F.lower(s["value"])))
+    mentions = found.select("row", F.explode(named).alias("entity")).groupBy("row", "entity").agg(F.count("*").alias("copies"))
+    keyed = rows.select(_row_key(), "text")
+    outside = F.when(F.col("text").contains("@"), document_terms(F.regexp_replace("text", EMAIL, " ")))
+    listed = keyed.select("row", document_terms(F.col("text")).alias("all"), outside.alias("outside"))
+    terms = listed.select("row", "outside", F.explode("all").alias("term"))
+    terms = terms.select("row", "term", F.coalesce(F.array_contains("outside", F.col("term")), F.lit(True)).alias("outside"))
+    revealing = cut_lineage(revealing_terms(terms, mentions, found.count(), generalise, support))
+    flagged = terms.where("outside").join(_sent(revealing), "term").groupBy("row").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("shares"))
+    entities = found.select("row", F.concat(*KINDS).alias("entities")).dropDuplicates(["row"])
+    flagged = _sent(cut_lineage(flagged.join(entities, "row")))
+    flagged = keyed.join(flagged, "row").select("row", _flagged_spans().alias("flagged")).dropDuplicates(["row"])
 
     def judged(name: str, chosen) -> Column:
         plain = F.transform(F.filter("flagged", chosen), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")))
@@ -140,6 +133,19 @@ def find_personal_data(docs: DataFrame, generalise: float = GENERALISE, remove:
     )
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """``rows``, which are sent to all tasks in a join if they are few; more are joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
+def _flagged_spans() -> Column:
+    """Where the terms of ``shares`` stand in ``text``, outside of ``entities``, with their shares."""
+    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
+    spans = find_spans(padded, TERM, lambda value: F.map_contains_key("shares", F.lower(value)))
+    clear = F.filter(spans, lambda t: ~F.exists("entities", lambda s: (s["start"] < t["end"] - 1) & (t["start"] - 1 < s["end"])))
+    return F.transform(clear, lambda t: F.struct((t["start"] - 1).alias("start"), (t["end"] - 1).alias("end"), F.lower(t["value"]).alias("value"), F.element_at("shares", F.lower(t["value"])).alias("share")))
+
+
 def _row_key() -> Column:
     return F.concat_ws(":", F.col("doc_id"), F.xxhash64("text"), F.length("text")).alias("row")
 
