@@ -143,26 +143,32 @@ def _meet_enough(n: Column, m: Column, lists: Column, percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose sets are similar enough, by probing one in the other."""
+    """Those ``pairs`` (``a``, ``b``) whose sets are similar enough, by probing one in the other.
+
+    Of rows that repeat an id, one is compared.
+    """
     pairs = cut_lineage(pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
     if pairs.count() <= FEW_PAIRS:
         ends = F.broadcast(ends)
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    both = ends.join(texts, "id").select("a", "b", "text").repartition("a", "b").sortWithinPartitions("a", "b")
+    both = ends.join(texts, "id").select("a", "b", "id", "text").repartition("a", "b").sortWithinPartitions("a", "b", "id")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
         for batch in batches:
-            a, b = (np.asarray(batch.column(c)) for c in ("a", "b"))
+            a, b, ids = (np.asarray(batch.column(c)) for c in ("a", "b", "id"))
             good = []
             for found in words(batch.column("text")):
                 sets, splits = _sets(found, size)
                 for i in range(found.last - found.first):
                     pair, own = (a[found.first + i], b[found.first + i]), sets[splits[i] : splits[i + 1]]
                     if held is None or held[0] != pair:
-                        held = (pair, own.copy())
+                        held = (pair, own.copy(), ids[found.first + i])
+                        continue
+                    if held[2] == ids[found.first + i]:
                         continue
+                    held = (*held[:2], ids[found.first + i])
                     small, large = sorted((held[1], own), key=len)
                     at = np.searchsorted(large, small)
                     shared = int((large[np.minimum(at, len(large) - 1)] == small).sum()) if len(small) else 0
