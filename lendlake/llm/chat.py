@@ -85,7 +85,7 @@ class _Conversation:
                 break
             new = self.turns[begin:end]
             yield self.formatted(context, new)
-            if self.window == 1 and new[0][0] == "system" and new[0][2] <= self.budget // 2:
+            if self.window == 1 and new[0][0] == "system":
                 self.system = new[:1]
             tail = np.cumsum([t[2] for t in reversed(new[len(self.system) if self.window == 1 else 0 :])])
             kept = int(np.searchsorted(tail, self.history, "right"))
@@ -129,7 +129,8 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 2048, h
     ``turns`` has one row per ``conv_id`` and ``turn`` with ``role`` and ``text``; null roles and texts are
     empty, rows of the same turn follow by role and text, a null ``conv_id`` is a conversation of its
     own. Loss spans are code points of the window's text and cover new assistant texts, nothing
-    else. A turn larger than the budget gets a window of its own, whole. Other columns are ignored.
+    else. Later windows begin with the system turn, whatever its size. A turn that is too large for the budget,
+    alone or beside the system turn, is the only new one of its window, whole. Other columns are ignored.
     A partition holds whole conversations, each window after the one before.
     """
     definition = share_definition(turns.sparkSession, tokenizer)
