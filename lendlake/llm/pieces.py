@@ -24,6 +24,8 @@ _loaded: dict[int, PieceEncoder] = {}
 class PieceEncoder:
     """A tokenizer with the ids of the pieces it has met."""
 
+    remembered = REMEMBERED
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -43,7 +45,7 @@ class PieceEncoder:
 
     def find(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Slots of the pieces ``data[start:end]``, encoding those not met before."""
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > self.remembered:
             self.forget()
         wanted, first, back = np.unique(keys, return_index=True, return_inverse=True)
         at = np.searchsorted(self.keys, wanted)

@@ -31,8 +31,10 @@ from lendlake.llm.token_counts import piece_bounds
 from lendlake.llm.words import keys_of, raw, row_groups
 from lendlake.sources.sinks import fresh_folder
 
-#: Postings and documents after which a chunk is closed; bounds a task's memory at about 200 MB.
-CHUNK_POSTINGS, CHUNK_DOCUMENTS = 1 << 22, 1 << 16
+#: Postings and documents after which a chunk is closed; bounds a task's memory at about 100 MB.
+CHUNK_POSTINGS, CHUNK_DOCUMENTS = 1 << 21, 1 << 16
+#: Pieces that are encoded at once.
+ENCODED = 1 << 12
 INDEX = "doc_id long, place long, n_a long, n_b long, n_groups long, groups string, pair long, plane int, n_docs int, docs binary"
 _SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("place", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
@@ -45,13 +47,16 @@ _loaded: dict[int, tuple[TokenSide, TokenSide]] = {}
 class TokenSide(PieceEncoder):
     """A tokenizer with the bytes of its tokens. A piece that its tokens do not give back has the id ``lost``."""
 
+    remembered = 1 << 20
+
     def ready(self, vocabulary: list[bytes]) -> None:
         self.vocabulary, self.lost = vocabulary, len(vocabulary)
         self.size = np.array([*map(len, vocabulary), 0])
         self.forget()
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [ids if b"".join([self.vocabulary[i] for i in ids]) == piece.encode() else [self.lost] for ids, piece in zip(self.ids_of(pieces), pieces, strict=True)]
+        found = (ids for i in range(0, len(pieces), ENCODED) for ids in self.ids_of(pieces[i : i + ENCODED]))
+        return [ids if b"".join([self.vocabulary[i] for i in ids]) == piece.encode() else [self.lost] for ids, piece in zip(found, pieces, strict=True)]
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Starts of pieces that can be encoded by themselves."""
@@ -154,7 +159,7 @@ class _Chunk:
 
     def add(self, rows: int, row: np.ndarray, pair: np.ndarray, pairs: int) -> None:
         key, times = np.unique(row * pairs + pair, return_counts=True)
-        self.postings.append((key % pairs, (key // pairs + self.rows).astype(np.uint16), times))
+        self.postings.append((key % pairs, (key // pairs + self.rows).astype(np.uint16), times.astype(np.int32)))
         self.rows += rows
         self.held += len(key)
 
