@@ -68,14 +68,25 @@ def term_category(months) -> Column:
     )
 
 
-def date_key(*candidates) -> Column:
-    """``yyyyMMdd`` integer of the first date, timestamp or text that names one; 19700101 when none does."""
-    keys = [F.date_format(col(c).try_cast("timestamp_ntz"), "yyyyMMdd").cast("int") for c in candidates]
-    return F.coalesce(*keys, F.lit(19700101))
+# ISO 8601: a date with or without hyphens, then perhaps a time of day with an offset.
+_ISO_TEXT = (r"^(\d{4}-\d\d-\d\d|\d{8})([T ]([01]\d|2[0-3])(:?[0-5]\d(:?[0-5]\d([.,]\d+)?)?)?"
+             r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?)?$")
+
 
+def date_key(*candidates) -> Column:
+    """``yyyyMMdd`` integer of the first date, timestamp or ISO text; 19700101 when there is none.
 
-def date_key_to_date(key) -> Column:
-    return F.to_date(col(key).cast("string"), "yyyyMMdd")
+    The date is the one written: a time of day or an offset never moves it. Other text, and
+    days that no calendar has, count as missing.
+    """
+    keys = []
+    for c in candidates:
+        text = col(c).cast("string")
+        day = F.translate(F.substring(text, 1, 10), "-", "")
+        day = F.substring(day, 1, 8)
+        known = F.try_to_timestamp(day, F.lit("yyyyMMdd")).isNotNull()
+        keys.append(F.when(F.rlike(text, F.lit(_ISO_TEXT)) & known, day.cast("int")))
+    return F.coalesce(*keys, F.lit(19700101))
 
 
 def money(c, precision: int = 15, scale: int = 2) -> Column:

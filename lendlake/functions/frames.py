@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,28 +55,23 @@ def top_per_group(df: DataFrame, group, order: Sequence, k: int, rank_col: str =
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Running sum of ``value`` per ``key`` in ``order`` (the first order column a timestamp).
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, chunk: Column | None = None,
+                totals: bool = False) -> DataFrame:
+    """Running sum of ``value`` per ``key`` in ``order``, nulls last.
 
-    Rows are cut into (key, hour) chunks: a window sums within each chunk and a
-    second, much smaller window adds the totals of the key's earlier chunks. A
-    key with a large share of the rows is thereby spread over as many tasks as
-    it has active hours instead of one.
+    Rows are cut into chunks, by the hour of the first order column unless ``chunk`` gives another
+    value that rises with it: a window sums within each chunk and a second, much smaller window adds
+    the totals of the key's earlier chunks. A key with a large share of the rows is thereby spread over
+    as many tasks as it has chunks instead of one. ``totals`` adds the key's ``total`` and its number of ``rows``.
     """
-    d = df.withColumn("_chunk", F.date_trunc("hour", F.col(order[0])))
-    inside = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    hour = F.coalesce(F.date_trunc("hour", F.col(order[0])), F.lit("9999-12-31").cast("timestamp")) if chunk is None else chunk
+    d = df.withColumn("_chunk", hour)
+    inside = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.sum(value).over(inside))
-    totals = d.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)))
-    joined = d.join(totals.drop("_chunk_total"), [key, "_chunk"], "inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_chunk", "_local", "_offset")
-
-
-def most_recent(df: DataFrame, ts: str, k: int, key: str | None = None, tie: str | None = None) -> DataFrame:
-    """The ``k`` newest rows by ``ts`` (then ``tie``), overall or per ``key``, numbered from 1."""
-    order = [F.col(ts).desc()] + ([F.col(tie).desc()] if tie else [])
-    if key is None:
-        top = df.orderBy(*order).limit(k)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return top_per_group(df, key, order, k)
+    sums = d.groupBy(F.col(key).alias("_key"), F.col("_chunk").alias("_of")).agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_key")
+    more = [F.sum("_sum").over(whole).alias("total"), F.sum("_rows").over(whole).alias("rows")] if totals else []
+    sums = sums.select("_key", "_of", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"), *more)
+    joined = d.join(sums, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_chunk") == F.col("_of")))
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_chunk", "_local", "_offset", "_key", "_of")

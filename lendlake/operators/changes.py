@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import json_object
+from lendlake.functions.columns import as_date, json_object
 from lendlake.functions.frames import latest_rows, running_sum, top_per_group
 
 
@@ -58,6 +58,20 @@ def reconcile_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
+def daily_balances(ledger: DataFrame, until) -> DataFrame:
+    """End-of-day balance and number of entries of each wallet, from its first entry to ``until``, without gaps.
+
+    Entries are first reduced to one row per wallet and day, within each task and then over all, so a busy wallet is
+    no more than its days. Each of these rows is then repeated up to the day before the next one.
+    """
+    days = ledger.groupBy("wallet_id", F.to_date("created_at").alias("_day")).agg(
+        F.max_by("balance_after", F.struct("created_at", "id")).alias("balance"), F.count(F.lit(1)).alias("_entries"))
+    following = F.lead("_day").over(Window.partitionBy("wallet_id").orderBy("_day"))
+    spans = days.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.lit(as_date(until))))
+    filled = spans.select("wallet_id", "balance", "_entries", F.posexplode(F.sequence("_day", "_until")).alias("_nth", "balance_date"))
+    return filled.select("wallet_id", "balance_date", "balance", F.when(F.col("_nth") == 0, F.col("_entries")).otherwise(0).alias("entries"))
+
+
 def wallet_drift(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
     """Each wallet's stored balance against the closing balance of its ledger."""
     closing = ledger.groupBy("wallet_id").agg(

@@ -3,8 +3,7 @@
 The market feed is a lookup of a few hundred rows per series that does not grow
 with the loan book (one row per currency, benchmark or tier and date). Lookups
 derived from it are broadcast; the per-series snapshot is bounded by the number
-of codes, and the as-of join is an equi join on currency followed by a range
-condition on the date.
+of codes, and the as-of join is an equi join on currency and day.
 """
 
 from __future__ import annotations
@@ -66,29 +65,26 @@ def convert_to_usd(loans: DataFrame, rates: DataFrame, as_of) -> DataFrame:
 def rate_as_of(df: DataFrame, rates: DataFrame, date_col: str, currency_col: str = "currency_code") -> DataFrame:
     """As-of join: the fx rate in force on each row's date (latest ``effective_date`` on or before it).
 
-    Each rate row becomes a validity interval ``[effective_date, next effective_date)``
-    per currency (a window over the small rate table), so the big side needs only
-    an equi join on currency plus a range filter - no per-row search.
-    Adds ``fx_rate`` and ``rate_date``; USD gives 1 and a null date.
+    The small rate table is filled forward to one row per currency and day, up to its last date; rows after that
+    take its rate. So the big side needs an equi join on currency and day only.
+    Adds ``fx_rate`` and ``rate_date``; USD gives 1 and a null date, whatever the row's date.
     """
     fx = (rates.where((F.col("series") == "fx") & (F.col("base_currency") == "USD"))
           .select("code", "effective_date", "rate").dropDuplicates(["code", "effective_date"]))
-    w = Window.partitionBy("code").orderBy("effective_date")
-    intervals = fx.select(
-        F.col("code").alias("_code"), F.col("effective_date").alias("_from"),
-        F.lead("effective_date").over(w).alias("_to"), F.col("rate").alias("_rate"),
-    )
-    d = F.col(date_col)
-    cond = (
-        (F.col(currency_col) == F.col("_code")) & (d >= F.col("_from"))
-        & (F.col("_to").isNull() | (d < F.col("_to")))
-    )
-    joined = df.join(intervals, cond, "left")
+    last = fx.agg(F.max("effective_date").alias("_last"))
+    until = F.date_sub(F.lead("effective_date").over(Window.partitionBy("code").orderBy("effective_date")), 1)
+    spans = fx.withColumn("_until", until).crossJoin(last)
+    days = spans.select(F.col("code").alias("_code"), F.col("effective_date").alias("_from"), F.col("rate").alias("_rate"),
+                        F.explode(F.sequence("effective_date", F.coalesce("_until", "_last"))).alias("_day"))
+    dated = df.crossJoin(F.broadcast(last))  # one row
+    joined = dated.join(days, (F.col(currency_col) == F.col("_code")) & (F.least(F.to_date(date_col), "_last") == F.col("_day")), "left")
+    joined = joined.withColumn("_dated", F.col(date_col).isNotNull())
     is_usd = F.col(currency_col) == "USD"
+    found = F.when(F.col("_dated"), F.col("_rate"))
     return joined.select(
         *df.columns,
-        F.when(is_usd & d.isNotNull(), F.lit(1)).otherwise(F.col("_rate")).cast("decimal(15,6)").alias("fx_rate"),
-        F.when(is_usd, F.lit(None)).otherwise(F.col("_from")).cast("date").alias("rate_date"),
+        F.when(is_usd, F.lit(1)).otherwise(found).cast("decimal(15,6)").alias("fx_rate"),
+        F.when(~is_usd & F.col("_dated"), F.col("_from")).alias("rate_date"),
     )
 
 

@@ -183,9 +183,6 @@ def _loan_first_error(null_rate_fails: bool, codes: dict[str, str]) -> Column:
     ])
 
 
-_LOAN_RULE_COLS = ["id", "updated_at", "borrower_id", "principal_amount", "interest_rate",
-                   "term_months", "status"]
-
 # Readable reasons for each loan reject code.
 REJECT_MESSAGES = {
     "INVALID_LOAN_ID": "Loan id is missing.",
@@ -410,7 +407,3 @@ def error_breakdown(errors: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(F.struct("source_record_id", "record_updated_at")).alias("records"),
     )
-
-
-def quarantine_json(validated: DataFrame) -> Column:
-    return json_object(*[c for c in validated.columns if c != "errors"])

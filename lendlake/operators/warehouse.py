@@ -9,6 +9,8 @@ ordering.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,20 @@ _FACT_SOURCE_COLS = [
 ]
 
 
+FACT_KEY = ["loan_id", "transaction_type"]
+
+
+def earlier_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those ``facts`` that are not stored yet or come from an earlier source row than the stored one.
+
+    ``replaced`` holds the stored fact's date key, status, balance and source time, or null.
+    """
+    met = stored.join(facts.select(*FACT_KEY), FACT_KEY, "left_semi")  # few rows when a batch is small
+    old = met.select(*FACT_KEY, F.struct("source_updated_at", "date_key", "status_code", "outstanding_balance").alias("replaced"))
+    both = facts.join(old, FACT_KEY, "left")
+    return both.where(F.col("replaced").isNull() | (F.col("source_updated_at") < F.col("replaced.source_updated_at")))
+
+
 def loan_facts(loans: DataFrame, users: DataFrame, rates: DataFrame, as_of, keep_source_version: bool = False) -> DataFrame:
     """Origination facts: one per loan id, from its valid row with the earliest ``updated_at``."""
     valid = fact_valid(loans.select(*_FACT_SOURCE_COLS), users)
@@ -109,8 +125,8 @@ def loan_facts(loans: DataFrame, users: DataFrame, rates: DataFrame, as_of, keep
 
 
 def fact_period(date_key_col="date_key") -> tuple[Column, Column]:
-    """``(year, quarter)`` partition values of a date key."""
-    d = F.to_date(F.col(date_key_col).cast("string"), "yyyyMMdd")
+    """Year and quarter of a date key."""
+    d = date_key_date(date_key_col)
     return F.year(d).alias("year"), F.quarter(d).alias("quarter")
 
 
@@ -206,14 +222,17 @@ def user_dimension_rows(users: DataFrame, as_of) -> DataFrame:
     )
 
 
-def scd2_valid(users: DataFrame) -> Column:
+def scd2_valid_source() -> Column:
+    """Whether a source row may open a version of its user."""
     return (
-        F.col("id").isNotNull() & F.col("email").isNotNull() & F.col("role").isin(USER_ROLES)
+        F.col("id").isNotNull() & F.col("email").isNotNull() & clean("role").isin(USER_ROLES)
         & (F.col("credit_score").isNull() | F.col("credit_score").between(300, 850))
     )
 
 
 _DIM_COLS = ["email", "full_name", "role", "credit_score", "region_code", "is_active"]
+# Source columns from which versions are built.
+VERSION_SOURCE_COLUMNS = ["id", "updated_at", *_DIM_COLS]
 
 
 def user_versions(users: DataFrame) -> DataFrame:
@@ -226,7 +245,7 @@ def user_versions(users: DataFrame) -> DataFrame:
     version, which takes the last change's values; each version expires when the
     next one starts.
     """
-    u = _clean_users(users).dropDuplicates().where(scd2_valid(users))
+    u = _clean_users(users.select(*VERSION_SOURCE_COLUMNS)).where(scd2_valid_source()).dropDuplicates(["id", "updated_at"])
     tracked = F.struct("email", "role", F.coalesce("credit_score", F.lit(0)).alias("s"))
     w = Window.partitionBy("id").orderBy("updated_at")
     changes = u.withColumn("_t", tracked).withColumn("_prev", F.lag("_t").over(w)).where(
@@ -248,41 +267,21 @@ def user_versions(users: DataFrame) -> DataFrame:
     )
 
 
-def scd2_merge(dim: DataFrame, staged: DataFrame) -> DataFrame:
-    """Merge a batch of user changes into a stored type-2 dimension.
-
-    A user's stored versions are replayed together with the batch's valid rows, from
-    the version in force at the earliest of these on; so a row that arrives late finds
-    its place in the history. Versions before that are kept as they are. Rerunning the
-    same batch changes nothing, because an unchanged row is ignored.
-    """
-    first = staged.groupBy(F.col("id").alias("user_id")).agg(F.to_date(F.min("updated_at")).alias("_first"))
-    dated = dim.join(first, "user_id", "left")
-    in_force = dated.where(F.col("effective_date") <= F.col("_first")).groupBy("user_id").agg(
-        F.max("effective_date").alias("_in_force"))
-    dated = dated.join(in_force, "user_id", "left")
-    kept = F.col("_first").isNull() | F.coalesce(F.col("effective_date") < F.col("_in_force"), F.lit(False))
-    stored = dated.where(~kept).select(
-        F.col("user_id").alias("id"), *_DIM_COLS, F.col("effective_date").cast("timestamp_ntz").alias("updated_at"))
-    replayed = user_versions(stored.unionByName(staged.select("id", *_DIM_COLS, "updated_at")))
-    return dated.where(kept).select(*dim.columns).unionByName(replayed.select(*dim.columns))
-
-
 def scd1_load(dim: DataFrame | None, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type-1 merge of one staged load: overwrite existing users, insert new ones.
 
+    A user's latest valid row counts, even if a later one of the load is invalid; a user without a valid row is rejected.
     Returns the new dimension and a one-row frame of inserted, updated and rejected counts.
     """
-    latest = staged.groupBy("id").agg(F.max_by(F.struct(*[c for c in staged.columns if c != "id"]), "updated_at").alias("_r"))
-    latest = latest.select("id", "_r.*")
-    latest = _clean_users(latest)
     email = F.col("email")
     valid = (
         F.col("id").isNotNull() & email.isNotNull() & (email != "")
         & (F.col("role").isNull() | F.col("role").isin(USER_ROLES))
         & (F.col("credit_score").isNull() | F.col("credit_score").between(300, 850))
     )
-    flagged = latest.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    checked = _clean_users(staged).withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    carried = F.struct(*[c for c in checked.columns if c != "id"])
+    flagged = checked.groupBy("id").agg(F.max_by(carried, F.struct("_valid", "updated_at")).alias("_r")).select("id", "_r.*")
     rows = flagged.where("_valid").select(
         F.col("id").alias("user_id"), "email", "full_name", "role", "credit_score",
         credit_tier("credit_score").alias("credit_tier"), "region_code", "is_active",
@@ -420,32 +419,33 @@ def portfolio_snapshot(loans: DataFrame, users: DataFrame, as_of) -> DataFrame:
     return snapshot_from_parts(lo.crossJoin(us).withColumn("date_key", F.lit(k)))
 
 
-def snapshot_history(loan_versions: DataFrame, user_versions: DataFrame, month_ends: DataFrame) -> DataFrame:
-    """Month-end snapshots from change extracts, without expanding versions over dates.
+def snapshot_history(loan_versions: DataFrame, user_versions: DataFrame, dates: DataFrame,
+                     period: Callable[[Column], Column] = F.last_day) -> DataFrame:
+    """Snapshots of many dates from change extracts, without expanding versions over dates.
 
-    A version is in force at month end D when its day is on or before D and the
-    next version's day is after D. Each version adds its parts at the first month
-    end on or after its day and takes them away at the first month end on or after
-    the next version's day; a prefix sum over the (few) month ends then gives every
-    snapshot. ``month_ends`` holds the wanted dates in column ``d``.
+    ``dates`` holds the wanted dates in column ``d``, and ``period`` gives the first of them on or after
+    a day: month ends by default. A version is in force at date D when its day is on or before D and the
+    next version's day is after D. Each version adds its parts at the first date on or after its day and
+    takes them away at the first one on or after the next version's day; a prefix sum over the
+    (few) dates then gives every snapshot.
     """
     def deltas(versions, parts_fn, names):
         nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
         v = versions.dropDuplicates(["id", "updated_at"]).withColumn("_next", nxt)
         parts = parts_fn(v)
-        add = v.select(F.last_day(F.to_date("updated_at")).alias("m"), *parts)
+        add = v.select(period(F.to_date("updated_at")).alias("m"), *parts)
         gone = v.where(F.col("_next").isNotNull()).select(
-            F.last_day(F.to_date("_next")).alias("m"), *[(-p).alias(name) for p, name in zip(parts, names)])
+            period(F.to_date("_next")).alias("m"), *[(-p).alias(name) for p, name in zip(parts, names)])
         return _sum_parts(add.unionByName(gone), ["m"], names)
 
     lo = deltas(loan_versions, _loan_parts, LOAN_PARTS)
     us = deltas(user_versions, _user_parts, USER_PARTS)
-    months = (lo.select("m").unionByName(us.select("m")).unionByName(month_ends.select(F.col("d").alias("m")))
+    months = (lo.select("m").unionByName(us.select("m")).unionByName(dates.select(F.col("d").alias("m")))
               .distinct())
     j = months.join(lo, "m", "left").join(us, "m", "left")
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     cum = j.select("m", *[F.sum(F.coalesce(c, F.lit(0))).over(running).alias(c) for c in LOAN_PARTS + USER_PARTS])
-    wanted = cum.join(month_ends, cum["m"] == month_ends["d"], "left_semi")
+    wanted = cum.join(dates, cum["m"] == dates["d"], "left_semi")
     return snapshot_from_parts(wanted.withColumn("date_key", F.date_format("m", "yyyyMMdd").cast("int")))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import PENDING_APPLICATION_STATUSES, clean
+from lendlake.functions.columns import PENDING_APPLICATION_STATUSES, as_date, clean, ts
+from lendlake.functions.frames import distinct_rows
 from lendlake.operators import changes as ch
-from lendlake.plans.common import current_loans, current_users, sources, unique_applications, unique_ledger
+from lendlake.plans.common import AS_OF, current_loans, current_users, sources, unique_applications, unique_ledger
 from lendlake.sources.sinks import fresh_folder
 
 # Cut-off of the "before" snapshot of change capture.
@@ -90,3 +93,10 @@ def apply_field_patches(spark: SparkSession, base: str) -> DataFrame:
     app_rows = patched_apps.select(F.lit("loan_application").alias("table_name"), F.col("id").alias("record_id"),
                                    F.to_json(F.struct("status"), {"ignoreNullFields": "false"}).alias("values"))
     return user_rows.unionByName(app_rows)
+
+
+def wallet_balance_history(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """End-of-day balance of every wallet for every day from its first ledger entry on."""
+    next_day = as_date(as_of) + dt.timedelta(days=1)
+    rows = sources(spark, base).transaction_ledger.where(F.col("created_at") < ts(str(next_day)))
+    return ch.daily_balances(distinct_rows(rows.select("id", "wallet_id", "created_at", "balance_after"), "id"), as_of)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from lendlake.functions.frames import latest_rows
 from lendlake.operators import quality as q
 from lendlake.operators import warehouse as wh
+from lendlake.plans import warehouse as wp
 from lendlake.plans.common import AS_OF
-from lendlake.sources.sinks import VersionedTable, read_text, replace_text
+from lendlake.sources.sinks import TableSet, quarter_part
 from lendlake.sources.tables import Sources
 
 # Source tables read incrementally, with the timestamp column their marks follow.
@@ -43,43 +44,14 @@ class StepFailure(RuntimeError):
     """Raised to stop a run at a named step (used to rehearse recovery)."""
 
 
-class _Member(VersionedTable):
-    """A table of a warehouse, whose manifest tells the current version."""
+class Warehouse(TableSet):
+    """The warehouse tables under one root folder."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        super().__init__(warehouse.spark, f"{warehouse.root}/{name}")
-        self.warehouse, self.name = warehouse, name
-
-    def current_version(self) -> str | None:
-        return self.warehouse.versions().get(self.name)
-
-    def point_to(self, version: str) -> None:
-        self.warehouse.switch({self.name: version})
-
-
-class Warehouse:
-    """The warehouse tables under one root folder.
-
-    One manifest names the current version of every table, so all of them switch together.
-    """
-
-    TABLES = ["user_dim", "product_dim", "facts", "snapshots", "loans_current", "users_current",
-              "user_ids", "parked_loans", "marks", "error_log", "run_log", "step_log"]
+    TABLES = ["user_rows", "user_dim", "product_dim", "facts", "snapshots", "loans_current", "users_current",
+              "parked_loans", "marks", "error_log", "run_log", "step_log"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.tables = {t: _Member(self, t) for t in self.TABLES}
-
-    def versions(self) -> dict[str, str]:
-        return dict(map(str.split, (read_text(self.spark, f"{self.root}/_TABLES") or "").splitlines()))
-
-    def switch(self, versions: dict[str, str]) -> None:
-        """Make ``versions`` (by table) the current ones; other tables stay as they are."""
-        replace_text(self.spark, f"{self.root}/_TABLES", "\n".join(map(" ".join, (self.versions() | versions).items())))
-
-    def read(self, name: str) -> DataFrame | None:
-        return self.tables[name].read()
+        super().__init__(spark, root, self.TABLES)
 
     def marks(self) -> DataFrame:
         stored = self.read("marks")
@@ -145,18 +117,19 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             raise
         steps.append((run_id, name, "success", t0, _now(), *counts))
 
-    def stage(table: str, df: DataFrame, partition_by=None, append: bool = False):
+    def stage(table: str, df: DataFrame, part=None, replaced=(), append: bool = False):
         """Write a new, unpublished version of ``table`` (nothing in a dry run); returns the
-        number of rows written. ``append`` adds the rows to the current version."""
+        number of rows written. With ``part``, only the parts ``replaced`` are written again; ``append``
+        adds the rows to the current version."""
         if dry_run:
             staged[table] = None
             return df.count()
         tbl = wh_.tables[table]
         before = set(tbl.folders())
-        staged[table] = tbl.write_version(df, partition_by, append)
+        staged[table] = tbl.write_version(df, append=append) if part is None else tbl.write_parts(df, part, replaced)
         # Parquet row counts come from file footers, so this does not rescan the data.
         written = [f for f in tbl.folders(staged[table]) if f not in before]
-        return sum(wh_.spark.read.parquet(f).count() for f in written)
+        return wh_.spark.read.parquet(*written).count() if written else 0
 
     def staged_frame(table: str) -> DataFrame | None:
         name = staged.get(table)
@@ -178,11 +151,11 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
         step("extract", do_extract)
 
         def do_validate():
-            prior_ids = wh_.read("user_ids") if mode == "incremental" else None
-            ids = batch["user_account"].select("id").where(F.col("id").isNotNull())
-            if prior_ids is not None:
-                ids = ids.unionByName(prior_ids)
-            ids = ids.distinct()
+            known = wh_.read("users_current") if mode == "incremental" else None
+            ids = batch["user_account"].select("id")
+            if known is not None:
+                ids = ids.unionByName(known.select("id"))
+            ids = ids.where("id is not null").distinct()
             state["user_ids"] = ids
             users = q.validate_users(batch["user_account"]).persist()
             loans = q.validate_loans(batch["loan"], ids).persist()
@@ -197,7 +170,6 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
                 same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity]
                 errors = errors.join(logged, same, "left_anti")
             stage("error_log", errors, append=True)
-            stage("user_ids", ids)
             state["accepted_users"] = users.where(F.size("errors") == 0).drop("errors")
             stats = [df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("errors") > 0).alias("bad")).first()
                      for df in (users, loans)]
@@ -209,10 +181,11 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
         step("validate", do_validate)
 
         def do_user_dim():
-            dim = wh_.read("user_dim")
-            accepted = state["accepted_users"]
-            new = wh.user_versions(accepted) if dim is None else wh.scd2_merge(dim, accepted)
-            rows = stage("user_dim", new)
+            known, touched = wp.user_history(state["accepted_users"], wh_.tables["user_rows"])
+            stage("user_rows", known, wp.bucket("id"), touched)
+            if not dry_run:
+                known = wh_.tables["user_rows"].read_parts(lambda part: part in touched, staged["user_rows"]) or known
+            rows = stage("user_dim", wh.user_versions(known), wp.bucket("user_id"), touched)
             return state["users_accepted"], rows, 0
         step("load_user_dim", do_user_dim)
 
@@ -228,40 +201,37 @@ def run_warehouse_load(spark: SparkSession, base: str, root: str, mode: str = "f
             # Loan rows whose borrower has not arrived yet are parked and retried on later runs.
             parked = wh_.read("parked_loans") if mode == "incremental" else None
             loans_in = batch["loan"] if parked is None else batch["loan"].unionByName(parked)
-            facts = wh.loan_facts(loans_in, state["user_ids"], batch["market_rates"], as_of)
-            year, quarter = wh.fact_period()
-            facts = facts.select(*wh.FACT_COLUMNS, year, quarter)
-            stored = wh_.read("facts")
-            facts = facts.persist()
+            facts = wh.loan_facts(loans_in, state["user_ids"], batch["market_rates"], as_of, keep_source_version=True).persist()
             cached.append(facts)
-            new = facts
-            if stored is not None:
-                new = facts.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"],
-                                 "left_anti")
-            known = new if stored is None else stored.select(*wh.FACT_COLUMNS).unionByName(new.select(*wh.FACT_COLUMNS))
-            state["facts"] = known.select(*wh.FACT_COLUMNS)
             n_in = facts.count()
-            n_new = stage("facts", new, ["year", "quarter"], append=True)
-            state["loaded"] = n_new
-            loaded = facts.select(F.col("loan_id").alias("id"))
+            changes, rows, replaced = wp.fact_changes(facts, wh_.tables["facts"])
+            stored = wh_.read("facts")
+            state["facts"] = changes.select(*wh.FACT_COLUMNS)
             if stored is not None:
-                loaded = loaded.unionByName(stored.select(F.col("loan_id").alias("id")))
-            waiting = (loans_in.where(F.col("borrower_id").isNotNull())
-                       .join(state["user_ids"].select(F.col("id").alias("borrower_id")), "borrower_id", "left_anti")
-                       .join(loaded, "id", "left_anti"))
-            stage("parked_loans", waiting.select(*batch["loan"].columns))
+                state["facts"] = stored.join(changes, wh.FACT_KEY, "left_anti").select(*wh.FACT_COLUMNS).unionByName(state["facts"])
+            stage("facts", rows, quarter_part(F.col("date_key")), replaced)
+            n_new = n_in if stored is None else changes.count()
+            state["loaded"] = n_new
+            # The row of a loan that is loaded already may turn out to be its earliest, so it waits too.
+            waiting = loans_in.where(F.col("borrower_id").isNotNull()).join(
+                state["user_ids"].select(F.col("id").alias("borrower_id")), "borrower_id", "left_anti")
+            stage("parked_loans", waiting.select(*batch["loan"].columns).dropDuplicates(["id", "updated_at"]))
             return n_in, n_new, 0
         step("load_facts", do_facts)
 
         def do_snapshot():
             def merge_current(name, df, cols):
-                old = wh_.read(name)
                 rows = df.select(*cols)
+                touched = wp.part_numbers(rows, wp.bucket("id"))
+                old = wh_.tables[name].read_parts(lambda part: part in touched)
                 if old is not None:
-                    rows = old.select(*cols).unionByName(rows)
-                cur = latest_rows(rows, "id", "updated_at")
-                stage(name, cur)
-                return staged_frame(name) if not dry_run else cur
+                    rows = rows.unionByName(old.select(*cols))
+                current = latest_rows(rows, "id", "updated_at")
+                stage(name, current, wp.bucket("id"), touched)
+                if not dry_run:
+                    return staged_frame(name)
+                rest = wh_.tables[name].read_parts(lambda part: part not in touched)
+                return current if rest is None else current.unionByName(rest.select(*current.columns))
 
             loans = merge_current("loans_current", batch["loan"],
                                   ["id", "updated_at", "status", "principal_amount", "outstanding_balance",
@@ -306,17 +276,17 @@ def facts_of(result: dict) -> DataFrame:
 
 
 def run_metrics(runs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per run and step: rows in, out and rejected, duration, rows per second, error rate."""
+    """Per run and step: rows extracted, transformed, loaded and rejected, duration, rows per second, error rate."""
     dur = (F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
     per_step = steps.select(
-        "run_id", "step_name", "status", F.col("rows_in").alias("rows_processed"), "rows_out", "rows_rejected",
+        "run_id", "step_name", "status", F.col("rows_in").alias("rows_extracted"),
+        (F.col("rows_in") - F.col("rows_rejected")).alias("rows_transformed"), F.col("rows_out").alias("rows_loaded"), "rows_rejected",
         F.round(dur, 3).alias("duration_sec"),
         F.round(F.try_divide(F.col("rows_in"), dur), 2).alias("rows_per_sec"),
         F.round(F.try_divide(F.col("rows_rejected"), F.col("rows_in")), 4).alias("error_rate"))
     per_run = runs.select(
         "run_id", F.lit(None).cast("string").alias("step_name"), "status",
-        F.col("rows_extracted").alias("rows_processed"), F.col("rows_loaded").alias("rows_out"),
-        "rows_rejected", F.round(dur, 3).alias("duration_sec"),
+        "rows_extracted", "rows_transformed", "rows_loaded", "rows_rejected", F.round(dur, 3).alias("duration_sec"),
         F.round(F.try_divide(F.col("rows_extracted"), dur), 1).alias("rows_per_sec"),
         F.round(F.try_divide(F.col("rows_rejected"), F.col("rows_extracted")), 4).alias("error_rate"))
     return per_run.unionByName(per_step)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.plans import load_runs as pl
 from lendlake.plans.common import AS_OF, sources
 from lendlake.sources.schemas import USER_ACCOUNT
-from lendlake.sources.sinks import StagingTable, fresh_folder, read_staged, stage_csv
+from lendlake.sources.sinks import StagingTable, VersionedTable, fresh_folder, read_staged, stage_csv
 from lendlake.streaming import jobs
 
 EXTRACT_COLUMNS = ["id", "updated_at", "borrower_id", "principal_amount", "interest_rate", "term_months",
@@ -51,7 +51,7 @@ def watermark_advance(spark: SparkSession, base: str, old_marks: dict | None = N
         [(t, c, dt.datetime.fromisoformat(m)) for t, (c, m) in marks.items()], pl.MARKS_SCHEMA)
     batches = {t: getattr(src, t).where(F.col(c) > F.lit(m).cast("timestamp_ntz")) for t, (c, m) in marks.items()}
     new = pl.advance_marks(old, batches, {t: c for t, (c, _) in marks.items()})
-    table = pl.VersionedTable(spark, fresh_folder(spark, "marks"))
+    table = VersionedTable(spark, fresh_folder(spark, "marks"))
     table.publish(new)
     return table.read()
 

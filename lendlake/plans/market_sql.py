@@ -24,7 +24,7 @@ m AS (
 )
 SELECT l.loan_id, l.currency_code, l.loan_date,
   CASE WHEN l.currency_code = 'USD' THEN NULL ELSE m.d END AS rate_date,
-  CAST(CASE WHEN l.currency_code = 'USD' AND l.loan_date IS NOT NULL THEN 1 ELSE m.r END AS DECIMAL(15,6)) AS fx_rate
+  CAST(CASE WHEN l.currency_code = 'USD' THEN 1 ELSE m.r END AS DECIMAL(15,6)) AS fx_rate
 FROM l LEFT JOIN m USING (loan_id)
 """
 

@@ -9,6 +9,7 @@ from lendlake.plans import intake_sql as isql
 from lendlake.plans import market_sql as msql
 from lendlake.plans import quality_sql as qsql
 from lendlake.plans import reports_sql as rsql
+from lendlake.plans import servicing_sql as ssql
 from lendlake.plans import warehouse_sql as wsql
 
 ORACLES: dict[str, str] = {
@@ -101,4 +102,11 @@ ORACLES: dict[str, str] = {
     "payment_request_validation": isql.PAYMENT_REQUEST_VALIDATION_SQL,
     "wallet_audit_capture": isql.WALLET_AUDIT_CAPTURE_SQL,
     "wallet_intake": asql.WALLET_INTAKE_SQL,
+    "repayment_allocation": ssql.REPAYMENT_ALLOCATION_SQL,
+    "loan_balance_audit": ssql.LOAN_BALANCE_AUDIT_SQL,
+    "delinquency_roll_rates": ssql.DELINQUENCY_ROLL_RATES_SQL,
+    "disburse_loans": ssql.DISBURSE_LOANS_SQL,
+    "wallet_balance_history": ssql.WALLET_BALANCE_HISTORY_SQL,
+    "snapshot_trend": ssql.SNAPSHOT_TREND_SQL,
+    "loan_fact_restatement": ssql.LOAN_FACT_RESTATEMENT_SQL,
 }

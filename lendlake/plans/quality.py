@@ -54,12 +54,6 @@ def source_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
         "source_table", "source_record_id", "record_updated_at", "field_name", "error_code", "severity")
 
 
-def accepted_users(spark: SparkSession, base: str) -> DataFrame:
-    """User rows with no failing rule: the rows passed on to the warehouse."""
-    v = q.validate_users(sources(spark, base).user_account)
-    return v.where(F.size("errors") == 0).drop("errors")
-
-
 def error_code_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Error rows per table and code, with the number of distinct rows carrying each."""
     return q.error_breakdown(validation_errors(spark, base))

@@ -9,43 +9,87 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import as_date
 from lendlake.operators import warehouse as wh
 from lendlake.plans.common import AS_OF, current_loans, current_users, sources
-from lendlake.sources.sinks import VersionedTable, cut_lineage, fresh_folder
+from lendlake.sources.sinks import VersionedTable, cut_lineage, fresh_folder, quarter_part
 
-FACT_PARTITIONS = ["year", "quarter"]
+# Buckets by user or loan id of tables that are merged into; a load writes only those that it touches.
+BUCKETS = 32
 
 
-def fact_rows(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def bucket(key: str) -> Column:
+    return F.pmod(F.hash(F.col(key).cast("bigint")), F.lit(BUCKETS))
+
+
+def part_numbers(rows: DataFrame, part: Column) -> set[int]:
+    """Numbers of the parts that some rows belong to: a handful, whatever the number of rows."""
+    return {r[0] for r in rows.select(part.cast("int")).distinct().collect()}
+
+
+def fact_rows(spark: SparkSession, base: str, as_of=AS_OF, keep_source_version: bool = False) -> DataFrame:
     """Origination facts of every valid loan (not stored)."""
     src = sources(spark, base)
-    return wh.loan_facts(src.loan, src.user_account.select("id"), src.market_rates, as_of)
+    return wh.loan_facts(src.loan, src.user_account.select("id"), src.market_rates, as_of, keep_source_version)
 
 
-def append_new_facts(spark: SparkSession, facts: DataFrame, table: VersionedTable) -> DataFrame:
-    """Idempotent fact load: add only facts whose ``(loan_id, transaction_type)`` is not stored.
+def fact_changes(facts: DataFrame, table: VersionedTable) -> tuple[DataFrame, DataFrame, set[int]]:
+    """What ``facts`` change in a stored fact table: the changes, the rows to write, and the quarters that these replace.
 
-    Only the new facts are written (partitioned by year and quarter of
-    ``date_key``) and appended to the published version once the write succeeded.
+    Each loan keeps one fact, that of its earliest source row. A quarter is only written again if one of
+    its facts gives way; new facts are added to theirs.
     """
-    year, quarter = wh.fact_period()
     stored = table.read()
-    new = facts.select(*wh.FACT_COLUMNS, year, quarter)
-    if stored is not None:
-        new = new.join(stored.select("loan_id", "transaction_type"), ["loan_id", "transaction_type"], "left_anti")
-    table.publish(new, FACT_PARTITIONS, append=True)
-    return table.read()
+    if stored is None:
+        return facts, facts, set()
+    changes = cut_lineage(wh.earlier_facts(facts, stored))
+    replaced = part_numbers(changes.where("replaced is not null"), quarter_part(F.col("replaced.date_key")))
+    rows = changes.select(*facts.columns)
+    rest = table.read_parts(lambda part: part in replaced)
+    if rest is not None:
+        rows = rows.unionByName(rest.join(changes, wh.FACT_KEY, "left_anti").select(*facts.columns))
+    return changes, rows, replaced
+
+
+def merge_facts(facts: DataFrame, table: VersionedTable) -> DataFrame:
+    """Load facts, with the time of their source rows, into a fact table by quarter; returns the changes.
+
+    Loading the same facts again changes nothing, and a later source row never replaces the fact of an earlier one.
+    """
+    changes, rows, replaced = fact_changes(facts, table)
+    table.point_to(table.write_parts(rows, quarter_part(F.col("date_key")), replaced))
+    return changes
 
 
 def loan_fact_load(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Load origination facts into a period-partitioned fact table; loading again adds nothing."""
+    """Load origination facts into a fact table by quarter; loading again adds nothing."""
     table = VersionedTable(spark, fresh_folder(spark, "loan_facts"))
-    stored = append_new_facts(spark, fact_rows(spark, base, as_of), table)
-    return stored.select(*wh.FACT_COLUMNS)
+    merge_facts(fact_rows(spark, base, as_of, keep_source_version=True), table)
+    return table.read().select(*wh.FACT_COLUMNS)
+
+
+def restate_facts(spark: SparkSession, base: str, table: VersionedTable, as_of=AS_OF) -> DataFrame:
+    """Load all loans but the earliest valid row of those with several, then these late rows; returns the changes of the second load."""
+    src = sources(spark, base)
+    users = src.user_account.select("id")
+    valid = wh.fact_valid(src.loan.dropDuplicates(["id", "updated_at"]), users)
+    late = valid.groupBy("id").agg(F.min("updated_at").alias("updated_at"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows")
+    late = cut_lineage(late)
+    for how in ("left_anti", "left_semi"):
+        batch = src.loan.join(late, ["id", "updated_at"], how)
+        changes = merge_facts(wh.loan_facts(batch, users, src.market_rates, as_of, keep_source_version=True), table)
+    return changes
+
+
+def loan_fact_restatement(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Facts that an earlier version of their loan replaces when it arrives late: source time, status and balance before and after."""
+    changes = restate_facts(spark, base, VersionedTable(spark, fresh_folder(spark, "restated_facts")), as_of)
+    pairs = [("updated_at", "source_updated_at"), ("status_code", "status_code"), ("outstanding_balance", "outstanding_balance")]
+    both = [c for name, column in pairs for c in (F.col(f"replaced.{column}").alias(f"old_{name}"), F.col(column).alias(f"new_{name}"))]
+    return changes.where("replaced is not null").select("loan_id", *both)
 
 
 def loan_interest_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -67,10 +111,10 @@ def monthly_origination_volume(spark: SparkSession, base: str, year: int | None
 
 
 def fact_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
-    """Write facts into year/quarter partitions and read them back with their range partition."""
+    """Write facts by year and quarter and read them back with their range partition."""
     table = VersionedTable(spark, fresh_folder(spark, "fact_partitions"))
-    stored = append_new_facts(spark, fact_rows(spark, base), table)
-    return stored.select(
+    merge_facts(fact_rows(spark, base, keep_source_version=True), table)
+    return table.read().select(
         "loan_id", "date_key", wh.partition_name().alias("partition_name"), "principal_amount")
 
 
@@ -85,15 +129,35 @@ def user_dimension_versions(spark: SparkSession, base: str) -> DataFrame:
     return wh.user_versions(sources(spark, base).user_account)
 
 
+def user_history(batch: DataFrame, rows: VersionedTable) -> tuple[DataFrame, set[int]]:
+    """Source rows from which the history of the users in ``batch`` follows, and the buckets that hold them.
+
+    ``rows`` stores all source rows by bucket. So a row that arrives late finds its place in the history, as in a load of
+    all rows at once, and a batch costs as much as the buckets that it touches.
+    """
+    new = batch.where(wh.scd2_valid_source()).select(*wh.VERSION_SOURCE_COLUMNS)
+    touched = part_numbers(new, bucket("id"))
+    stored = rows.read_parts(lambda part: part in touched)
+    known = new if stored is None else stored.unionByName(new)
+    return known.dropDuplicates(["id", "updated_at"]), touched
+
+
+def merge_user_changes(batch: DataFrame, rows: VersionedTable, dim: VersionedTable) -> None:
+    """Merge user changes into a stored type-2 dimension and the source rows behind it."""
+    known, touched = user_history(batch, rows)
+    rows.point_to(rows.write_parts(known, bucket("id"), touched))
+    versions = wh.user_versions(rows.read_parts(lambda part: part in touched) or known)
+    dim.point_to(dim.write_parts(versions, bucket("user_id"), touched))
+
+
 def user_dimension_scd2(spark: SparkSession, base: str) -> DataFrame:
-    """Type-2 user dimension, stored as a new version; loading the extract again changes nothing."""
-    src = sources(spark, base)
-    table = VersionedTable(spark, fresh_folder(spark, "user_dim"))
-    first = wh.user_versions(src.user_account)
-    table.publish(first)
-    again = wh.scd2_merge(table.read(), src.user_account)
-    table.publish(again.transform(cut_lineage))
-    return table.read().drop("user_key")
+    """Type-2 user dimension, stored by bucket; loading the extract again changes nothing."""
+    users = sources(spark, base).user_account
+    folder = fresh_folder(spark, "user_dim")
+    rows, dim = VersionedTable(spark, f"{folder}/rows"), VersionedTable(spark, f"{folder}/versions")
+    for _ in range(2):
+        merge_user_changes(users, rows, dim)
+    return dim.read().drop("user_key")
 
 
 def user_dimension_as_of(spark: SparkSession, base: str, as_of="2025-06-30") -> DataFrame:
@@ -235,6 +299,27 @@ def portfolio_snapshot_history(spark: SparkSession, base: str, start="2023-01-31
     return replace_snapshot_row(table, rows).select(*wh.SNAPSHOT_COLUMNS)
 
 
+def store_snapshot_days(spark: SparkSession, base: str, table: VersionedTable, start="2023-01-01", end=AS_OF) -> DataFrame:
+    """Add the snapshots of all calendar days from ``start`` to ``end`` that ``table`` lacks; stored days never change."""
+    src = sources(spark, base)
+    first, last = (F.lit(as_date(d)) for d in (start, end))
+    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("d"))
+    loans = src.loan.select("id", "updated_at", "status", "principal_amount", "outstanding_balance", "interest_rate")
+    users = src.user_account.select("id", "updated_at", "role", "credit_score")
+    rows = wh.snapshot_history(loans, users, days, period=lambda day: day).select(*wh.SNAPSHOT_COLUMNS)
+    stored = table.read()
+    if stored is not None:
+        rows = rows.join(stored.select("date_key"), "date_key", "left_anti").select(*wh.SNAPSHOT_COLUMNS)
+    table.publish(rows.coalesce(1), append=True)  # one row a day
+    return table.read()
+
+
+def snapshot_trend(spark: SparkSession, base: str, since: int = 20251101, as_of=AS_OF) -> DataFrame:
+    """Stored daily snapshots from date key ``since`` to the as-of date."""
+    stored = store_snapshot_days(spark, base, VersionedTable(spark, fresh_folder(spark, "daily_snapshots")), end=as_of)
+    return wh.snapshot_trend(stored, since).select("date_key", "total_loans", "active_loans", "total_principal", "default_rate", "avg_loan_size")
+
+
 def loan_date_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Date dimension spanning the loans' creation dates (first to last day seen)."""
     span = sources(spark, base).loan.agg(F.min(F.to_date("created_at")).alias("s"),

@@ -116,11 +116,11 @@ FROM {loans}
 
 DAILY_PORTFOLIO_SNAPSHOT_SQL = _snapshot(latest("loan"), latest("user_account"), "20251231")
 
-# Month-end snapshots, each over the versions in force on that date.
-PORTFOLIO_SNAPSHOT_HISTORY_SQL = """
-WITH days AS (
-  SELECT CAST(last_day(d) AS DATE) AS d FROM generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(d)
-),
+
+def snapshot_history_sql(days: str) -> str:
+    """Snapshots of the dates ``d`` of a statement, each over the versions in force on that date."""
+    return f"""
+WITH days AS ({days}),
 lo AS (
   SELECT days.d, l.* FROM days JOIN loan l ON l.updated_at < days.d + INTERVAL 1 DAY
   QUALIFY row_number() OVER (PARTITION BY days.d, l.id ORDER BY l.updated_at DESC) = 1
@@ -166,3 +166,8 @@ SELECT CAST(strftime(days.d, '%Y%m%d') AS INTEGER) AS date_key,
     AS DECIMAL(8,1)) END AS avg_credit_score
 FROM days LEFT JOIN um ON um.d = days.d LEFT JOIN lm ON lm.d = days.d
 """
+
+
+# Snapshots of all month ends.
+PORTFOLIO_SNAPSHOT_HISTORY_SQL = snapshot_history_sql(
+    "SELECT CAST(last_day(d) AS DATE) AS d FROM generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(d)")

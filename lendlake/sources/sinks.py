@@ -13,28 +13,20 @@ reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    When the session names none and runs in local mode, a fresh folder is made
-    and registered as the checkpoint folder; on a cluster the setting is required.
-    """
+    """The session's shared checkpoint folder, which ``spark.checkpoint.dir`` has to name."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="lendlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -90,6 +82,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's files and folders."""
+    fs, p = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
+def _part_of(folder: str) -> int | None:
+    """Number of the part that a folder of a table holds, if it holds one."""
+    name = folder.rsplit("/", 1)[-1]
+    return int(name[5:]) if name.startswith("part=") and name[5:].lstrip("-").isdigit() else None
+
+
 def _has_data_files(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     files = fs.listFiles(p, True)
@@ -144,12 +148,14 @@ class VersionedTable:
         return [f"{self.root}/{line}" for line in listing.splitlines() if line.strip()]
 
     def read_version(self, version: str, schema: StructType | None = None) -> DataFrame:
+        folders = self.folders(version)
+        parts = [f for f in folders if _part_of(f) is not None]
         frames = []
-        for folder in self.folders(version):
+        for paths in [parts] * bool(parts) + [[f] for f in folders if _part_of(f) is None]:
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            frames.append(reader.parquet(folder))
+            frames.append(reader.parquet(*paths))
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame, allowMissingColumns=False)
@@ -177,6 +183,29 @@ class VersionedTable:
         write_text(self.spark, f"{self.root}/{version}", "\n".join(kept + [folder]))
         return version
 
+    def read_parts(self, wanted: Callable[[int], bool], version: str | None = None) -> DataFrame | None:
+        """Rows of those parts whose number is ``wanted``; no other file is opened."""
+        folders = [f for f in self.folders(version) if (part := _part_of(f)) is not None and wanted(part)]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def write_parts(self, df: DataFrame, part: Column, replaced: Collection[int] = ()) -> str:
+        """Write ``df`` by ``part``, an integer, as a new, not yet visible version; returns its name.
+
+        Published parts that are ``replaced`` go; others stay as they are, with the new rows added to them. Rows of a
+        part are written together, by more than one task only if they are many.
+        """
+        folder = f"d-{uuid.uuid4().hex[:16]}"
+        path = f"{self.root}/{folder}"
+        df.withColumn("part", part.cast("int")).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(path)
+        kept = [f[len(self.root) + 1:] for f in self.folders() if (p := _part_of(f)) is not None and p not in replaced]
+        listing = kept + [f"{folder}/{name}" for name in _children(self.spark, path) if name.startswith("part=")]
+        if not listing:  # no row at all: one folder keeps the columns
+            listing = [f"d-{uuid.uuid4().hex[:16]}"]
+            df.limit(0).write.parquet(f"{self.root}/{listing[0]}")
+        version = f"m-{uuid.uuid4().hex[:16]}"
+        write_text(self.spark, f"{self.root}/{version}", "\n".join(listing))
+        return version
+
     def point_to(self, version: str) -> None:
         """Make ``version`` the one readers see."""
         replace_text(self.spark, f"{self.root}/_CURRENT", version)
@@ -196,6 +225,43 @@ class VersionedTable:
         return version
 
 
+class _Member(VersionedTable):
+    """A table of a set, whose manifest tells the current version."""
+
+    def __init__(self, group: TableSet, name: str):
+        super().__init__(group.spark, f"{group.root}/{name}")
+        self.group, self.name = group, name
+
+    def current_version(self) -> str | None:
+        return self.group.versions().get(self.name)
+
+    def point_to(self, version: str) -> None:
+        self.group.switch({self.name: version})
+
+
+class TableSet:
+    """Tables under one root folder that change together.
+
+    One manifest names the current version of every table. A job writes new versions of several
+    tables and then switches to all of them at once, so a job that stops midway changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, names: Iterable[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = {name: _Member(self, name) for name in names}
+
+    def versions(self) -> dict[str, str]:
+        return dict(map(str.split, (read_text(self.spark, f"{self.root}/_TABLES") or "").splitlines()))
+
+    def switch(self, versions: dict[str, str]) -> None:
+        """Make ``versions`` (by table) the current ones; other tables stay as they are."""
+        replace_text(self.spark, f"{self.root}/_TABLES", "\n".join(map(" ".join, (self.versions() | versions).items())))
+
+    def read(self, name: str) -> DataFrame | None:
+        return self.tables[name].read()
+
+
 # ---------------------------------------------------------------- CSV staging
 
 # A quoted empty field reads as this private-use character, then becomes "" again;
@@ -292,20 +358,15 @@ class StagingTable:
         return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
-# ---------------------------------------------------------------- period-partitioned facts
-
-def _period(date_key: int) -> int:
-    """Year and quarter of a ``yyyyMMdd`` key as one number."""
-    return date_key // 10000 * 10 + (date_key // 100 % 100 + 2) // 3
+# ---------------------------------------------------------------- facts by quarter
 
+def quarter_part(date_key: Column) -> Column:
+    """Part of a fact table that a ``yyyyMMdd`` key belongs to: its year and quarter as one number."""
+    return F.floor(date_key / 10000) * 10 + F.floor((F.floor(date_key / 100) % 100 + 2) / 3)
 
-def read_facts(spark: SparkSession, path: str, date_from: int | None = None, date_to: int | None = None) -> DataFrame:
-    """Read facts, pruning year and quarter partitions for a ``date_key`` range."""
-    df = spark.read.parquet(path)
-    period = F.col("year") * 10 + F.col("quarter")
-    if date_from is not None:
-        df = df.where((period >= _period(date_from)) & (F.col("date_key") >= date_from))
-    if date_to is not None:
-        df = df.where((period <= _period(date_to)) & (F.col("date_key") <= date_to))
-    return df
 
+def read_facts(table: VersionedTable, date_from: int = 0, date_to: int = 99991231) -> DataFrame:
+    """Facts with a ``date_key`` from ``date_from`` to ``date_to``, reading only the quarters between them."""
+    low, high = (key // 10000 * 10 + (key // 100 % 100 + 2) // 3 for key in (date_from, date_to))
+    found = table.read_parts(lambda part: low <= part <= high)
+    return (table.read().limit(0) if found is None else found).where(F.col("date_key").between(date_from, date_to))

@@ -19,6 +19,8 @@ from lendlake.plans import (
     quality_sql,
     reports,
     reports_sql,
+    servicing,
+    servicing_sql,
     telemetry,
     warehouse,
     warehouse_sql,
@@ -114,6 +116,13 @@ CASES = [
     (warehouse.volume_by_category_and_tier, activity_sql.VOLUME_BY_CATEGORY_AND_TIER_SQL),
     (warehouse.origination_tier_as_of, activity_sql.ORIGINATION_TIER_AS_OF_SQL),
     (lending.wallet_intake, activity_sql.WALLET_INTAKE_SQL),
+    (servicing.repayment_allocation, servicing_sql.REPAYMENT_ALLOCATION_SQL),
+    (servicing.loan_balance_audit, servicing_sql.LOAN_BALANCE_AUDIT_SQL),
+    (servicing.delinquency_roll_rates, servicing_sql.DELINQUENCY_ROLL_RATES_SQL),
+    (lending.disburse_loans, servicing_sql.DISBURSE_LOANS_SQL),
+    (changes.wallet_balance_history, servicing_sql.WALLET_BALANCE_HISTORY_SQL),
+    (warehouse.snapshot_trend, servicing_sql.SNAPSHOT_TREND_SQL),
+    (warehouse.loan_fact_restatement, servicing_sql.LOAN_FACT_RESTATEMENT_SQL),
 ]
 
 

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from compare import assert_same, duck
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lendlake.operators import warehouse as wh
-from lendlake.plans import activity_sql, load_runs, warehouse_sql
+from lendlake.plans import activity_sql, load_runs, warehouse, warehouse_sql
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS, USER_ACCOUNT
-from lendlake.sources.sinks import StagingTable, read_staged, stage_csv
+from lendlake.sources.sinks import StagingTable, VersionedTable, read_staged, stage_csv
 from lendlake.sources.tables import read_table
 from lendlake.streaming import jobs
 
@@ -135,43 +135,12 @@ def test_csv_stage_keeps_awkward_values(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
 
 
-def test_fact_partitions_prune_on_date(spark, small, scratch):
-    from lendlake.plans import warehouse
-    from lendlake.sources.sinks import VersionedTable, read_facts
-
-    table = VersionedTable(spark, f"{scratch}/facts")
-    warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
-    [path] = table.folders()
-    assert any(name.startswith("year=") for name in os.listdir(path))
-    part = read_facts(spark, path, 20250401, 20250630)
-    plan = part._jdf.queryExecution().executedPlan().toString()
-    filters = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
-    assert "year" in filters and "quarter" in filters and "20252" in filters
-    got = {r.loan_id for r in part.collect()}
-    want = {r[0] for r in duck(small).execute(
-        f"SELECT loan_id FROM ({warehouse_sql.LOAN_FACTS_SQL}) WHERE date_key BETWEEN 20250401 AND 20250630").fetchall()}
-    assert got == want
-
-
 def test_schemas_are_declared(spark, small):
     assert read_table(spark, small, "loan").schema == LOAN
     assert read_table(spark, small, "request_events").schema == REQUEST_EVENTS
 
 
-def test_second_fact_load_adds_nothing(spark, small, scratch):
-    from lendlake.plans import warehouse
-    from lendlake.sources.sinks import VersionedTable
-
-    table = VersionedTable(spark, f"{scratch}/facts")
-    first = warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
-    rows = sorted(map(tuple, first.collect()))
-    second = warehouse.append_new_facts(spark, warehouse.fact_rows(spark, small), table)
-    assert sorted(map(tuple, second.collect())) == rows
-
-
 def test_appends_and_compaction_keep_rows(spark, scratch):
-    from lendlake.sources.sinks import VersionedTable
-
     table = VersionedTable(spark, f"{scratch}/t")
     table.publish(spark.range(3).selectExpr("id", "id % 2 AS part"), ["part"], append=True)
     table.publish(spark.range(3, 5).selectExpr("id", "id % 2 AS part"), ["part"], append=True)
@@ -193,17 +162,36 @@ def test_any_process_restages_and_clears_a_run(spark, scratch):
     assert staging.read().count() == 0
 
 
-def test_late_user_rows_find_their_place_in_the_history(spark):
-    # Made-up changes of one user.
-    def row(day, role):
-        return (1, "a@x.io", "A", role, None, "", 700, True, dt.datetime(2025, 1, 1), dt.datetime(2025, day, 1, 9), None)
-
-    columns = ["id", "email", "full_name", "role", "phone", "address", "credit_score", "is_active", "created_at",
-               "updated_at", "region_code"]
-    schema = StructType([USER_ACCOUNT[c] for c in columns])
-    first = spark.createDataFrame([row(1, "borrower"), row(5, "lender")], schema)
-    every = spark.createDataFrame([row(1, "borrower"), row(3, "admin"), row(5, "lender")], schema)
-    late = every.where("role = 'admin'")
-    want = sorted(map(tuple, wh.user_versions(every).collect()))
-    assert sorted(map(tuple, wh.scd2_merge(wh.user_versions(first), every).collect())) == want
-    assert sorted(map(tuple, wh.scd2_merge(wh.user_versions(first), late).collect())) == want
+def test_late_user_rows_find_their_place_in_the_history(spark, scratch):
+    # Made-up changes of one user: a role that comes and goes again, and a late change on a day that has a version.
+    def row(day, hour, role, score=700):
+        return (1, "a@x.io", "h", "A", role, None, "", score, True, dt.datetime(2025, 1, 1), dt.datetime(2025, day, 1, hour), None)
+
+    rows = [row(1, 9, "borrower"), row(3, 9, "admin"), row(5, 9, "borrower"), row(6, 12, "borrower", 650), row(6, 17, "borrower", 700), row(7, 9, "borrower")]
+    want = sorted(map(tuple, wh.user_versions(spark.createDataFrame(rows, USER_ACCOUNT)).collect()))
+    for n, late in enumerate([(1,), (3,), (1, 3), (0, 4)]):
+        stored, dim = (VersionedTable(spark, f"{scratch}/{n}/{name}") for name in ("rows", "dim"))
+        for batch in ([r for i, r in enumerate(rows) if i not in late], [rows[i] for i in late]):
+            warehouse.merge_user_changes(spark.createDataFrame(batch, USER_ACCOUNT), stored, dim)
+        assert sorted(map(tuple, dim.read().collect())) == want
+
+
+def test_a_fact_gives_way_when_an_earlier_row_becomes_loadable(spark, small, scratch):
+    # Made-up versions of one loan; the borrower of the earlier one arrives a run later.
+    def user(i, day):
+        return (i, f"u{i}@x.io", "h", "U", "borrower", None, "", 700, True, dt.datetime(2025, 1, 1), dt.datetime(2025, day, 1), None)
+
+    def loan(borrower, amount, day):
+        at = dt.datetime(2025, day, 1)
+        return (1, 1, borrower, 9, Decimal(amount), Decimal(5), 12, Decimal(1), Decimal(1), "active", at, None, at, at, 1, "P", "USD", Decimal(0), Decimal(0))
+
+    loans = spark.createDataFrame([loan(2, 111, 2), loan(1, 222, 3)], LOAN)
+    for n, users in enumerate([[user(1, 1)], [user(1, 1), user(2, 6)]]):
+        folder = f"{scratch}/{n}"
+        for name in ["repayment_schedule", "transaction_ledger", "loan_product", "market_rates"]:
+            read_table(spark, small, name).limit(5).write.parquet(f"{folder}/{name}.parquet")
+        loans.write.parquet(f"{folder}/loan.parquet")
+        spark.createDataFrame(users, USER_ACCOUNT).write.parquet(f"{folder}/user_account.parquet")
+        result = load_runs.run_warehouse_load(spark, folder, f"{scratch}/warehouse", "incremental")
+        assert result["status"] == "success", result["error"]
+        assert [r.principal_amount for r in load_runs.facts_of(result).collect()] == [[222, 111][n]]
