@@ -10,7 +10,11 @@ the fewest shingles of its own, instead of with all others. Sets that are connec
 further comparison. Of the pairs still apart, those are compared whose similarity can reach the
 threshold. For that, they have to meet in enough short lists; and as every set has a row of
 bits, each the parity of the shingles that fall to it, they must not differ in too many bits.
-Larger sets have a second, longer row, in proportion to their size, which is compared last.
+
+That tells sets apart as long as they are not much larger than the row of bits. Large sets are
+therefore split into parts, by the value of their shingles. If two sets reach the threshold, at
+least one part does too, so parts are searched in place of the sets. Copies that were edited just
+too much to be similar then hardly ever meet, however many there are.
 """
 
 from __future__ import annotations
@@ -31,10 +35,10 @@ from lendlake.sources.sinks import cut_lineage
 ORDER_DOCUMENTS = 20_000
 #: Sampled documents that a list needs to count as long.
 LONG = 4
-#: 64-bit numbers that hold a set's parity bits.
+#: 64-bit numbers that hold a part's parity bits.
 PARITY = 16
-#: Shingles above which a set has a second row of parity bits, at least one bit for each shingle.
-LARGE = 32 * PARITY
+#: Shingles above which a set is split into two, four or more parts.
+PART = 32 * PARITY
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
 
@@ -66,10 +70,24 @@ def _long_lists(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], count[order]
 
 
+def _parts(keys: np.ndarray, row: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles with their row and the number of their part, in rising order.
+
+    Sets are split by size. A set whose larger partners may be split once more is there in both ways.
+    """
+    own, partner = (np.ceil(np.log2(np.maximum(size, PART) / PART)).astype(np.int64) for size in (n, n * 100 / percent))
+    again = (partner > own)[row]
+    keys, row, times = np.concatenate([keys, keys[again]]), np.concatenate([row, row[again]]), np.concatenate([own[row], partner[row[again]]])
+    part = (1 << times) + ((keys >> np.uint64(10)).astype(np.int64) & ((1 << times) - 1))
+    order = np.lexsort((keys, part, row))
+    return keys[order], row[order], part[order]
+
+
 def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: size of its set, a 128-bit key of the set, its parity bits, those in proportion to its size, and the numbers of the lists that are merged.
+    """Per row: size of its set, a 128-bit key of the set, and its parts.
 
-    Lists are numbered by 32 bits of their shingle. Two may share a number; their sets are then compared in vain.
+    Each part has its number, its size, the lists that are merged and its parity bits. A list is the part's number
+    and 32 bits of the shingle. Two lists may fall together; their sets are then compared in vain.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_long_lists(docs, size))
 
@@ -79,32 +97,35 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for found in words(batch.column("text")):
                 sets, splits = _sets(found, size)
                 n = np.diff(splits)
-                row = np.repeat(np.arange(len(n)), n)
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (mix(sets), mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
+                marks = [(s[splits[1:]] - s[splits[:-1]]).view(np.int64) for s in sums]
+
+                sets, row, number = _parts(sets, np.repeat(np.arange(len(n)), n), n, percent)
+                new = np.ones(len(sets), bool)
+                new[1:] = (number[1:] != number[:-1]) | (row[1:] != row[:-1])
+                begin, part = np.flatnonzero(new), np.cumsum(new) - 1
+                many = np.diff(np.append(begin, len(sets)))
                 length = np.zeros(len(sets), np.int64)
                 if len(keys):
                     at = np.minimum(np.searchsorted(keys, sets), len(keys) - 1)
                     length = np.where(keys[at] == sets, count[at], 0)
-                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (mix(sets), mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
-                marks = [(s[splits[1:]] - s[splits[:-1]]).view(np.int64) for s in sums]
-                ranked = sets[np.lexsort((sets, length, row))]
-                needed = n - -(-percent * n // 100) + 1  # without the longest lists, as many as a similar set can share
-                kept = np.arange(len(sets)) - splits[row] < needed[row]
-                short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(n > 0, needed, 0))]), pa.int32()), pa.array((ranked[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-                bits = _parity(sets, row, np.full(len(n), 64 * PARITY))
-                more = _parity(sets, row, np.where(n > LARGE, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), 0))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), short, bits, more], names=["doc_id", "n_shingles", "mark1", "mark2", "short", "bits", "more_bits"])
+                ranked = sets[np.lexsort((sets, length, part))]
+                needed = many - -(-percent * many // 100) + 1  # without the longest lists, as many as a similar part can share
+                kept = np.arange(len(sets)) - begin[part] < needed[part]
+                lists = (number << 32)[kept] | (ranked[kept] >> np.uint64(32)).astype(np.int64)
+                short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(needed)]), pa.int32()), pa.array(lists))
+                parts = pa.StructArray.from_arrays([pa.array(number[begin]), pa.array(many), short, _parity(sets, part, len(begin))], ["part", "n", "short", "bits"])
+                parts = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[begin], np.arange(len(n) + 1)), pa.int32()), parts)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), parts], names=["doc_id", "n_shingles", "mark1", "mark2", "parts"])
 
-    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, short array<int>, bits array<long>, more_bits array<long>")
+    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, parts array<struct<part:long,n:long,short:array<long>,bits:array<long>>>")
 
 
-def _parity(sets: np.ndarray, row: np.ndarray, width: np.ndarray) -> pa.Array:
-    """As many parity bits of each row's set as ``width`` says: none, or a power of two from 64."""
-    begin = np.concatenate([[0], np.cumsum(width)])
-    some = width[row] > 0
-    sets, row = sets[some], row[some]
-    odd = np.bincount(begin[row] + (sets & (width[row] - 1).astype(np.uint64)).astype(np.int64), minlength=begin[-1]) & 1
-    packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(begin // 64, pa.int32()), pa.array(packed))
+def _parity(keys: np.ndarray, part: np.ndarray, parts: int) -> pa.Array:
+    """Parity bits of each part's shingles."""
+    width = 64 * PARITY
+    odd = np.bincount(part * width + (keys & np.uint64(width - 1)).astype(np.int64), minlength=parts * width) & 1
+    return pa.ListArray.from_arrays(pa.array(np.arange(parts + 1) * PARITY, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))
 
 
 def _can_link(n: Column, m: Column, bits: Column, others: Column, percent: int) -> Column:
@@ -113,26 +134,6 @@ def _can_link(n: Column, m: Column, bits: Column, others: Column, percent: int)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (100 * (n + m - apart) >= percent * (n + m + apart))
 
 
-def _still_near(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) that can be similar enough, given the parity bits in proportion to size.
-
-    The longer of two rows is folded to half its length, which leaves parities. Sets further apart in size are kept.
-    """
-    one, two = (classes.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("more_bits").alias(f"bits_{c}")) for c in "ab")
-    both = pairs.join(one, "a").join(two, "b")
-    width = F.least(F.size("bits_a"), F.size("bits_b"))
-
-    def folded(bits: Column) -> Column:
-        half = F.zip_with(F.slice(bits, 1, width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
-        return F.when(F.size(bits) > width, half).otherwise(bits)
-
-    differ = F.zip_with(folded(F.col("bits_a")), folded(F.col("bits_b")), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
-    known = (width > 0) & (F.greatest(F.size("bits_a"), F.size("bits_b")) <= 2 * width)
-    total = F.col("n_a") + F.col("n_b")
-    return both.where(~known | (100 * (total - apart) >= percent * (total + apart))).select("a", "b")
-
-
 def _meet_enough(n: Column, m: Column, lists: Column, percent: int) -> Column:
     """Whether sets of ``n`` and ``m`` shingles that meet in so many short lists can be similar enough.
 
@@ -191,19 +192,21 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     listed = cut_lineage(_short_lists(rows, size, percent))
     classes = listed.where("n_shingles > 0 and doc_id is not null").groupBy("mark1", "mark2")
-    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"), F.first("more_bits").alias("more_bits")))
-    sets = classes.select("id", "n", "bits")
-
-    postings = cut_lineage(_merged_lists(listed.join(sets.select("id"), F.col("doc_id") == F.col("id"), "left_semi")))
-    hub = postings.groupBy("shingle").agg(F.min(F.struct("alone", "id")).alias("hub"))
-    met = postings.join(hub, "shingle").where("id <> hub.id").groupBy("id", F.col("hub.id").alias("other")).agg(F.count("*").alias("lists"))
-    met = met.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("bits").alias("others")), "other")
+    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("parts").alias("parts")))
+    parts = classes.select("id", F.inline("parts"))
+    sets = parts.select("id", "part", "n", "bits")
+
+    postings = cut_lineage(_merged_lists(parts))
+    hub = postings.groupBy("list").agg(F.min(F.struct("alone", "id")).alias("hub"))
+    met = postings.join(hub, "list").where("id <> hub.id").groupBy("id", "part", F.col("hub.id").alias("other")).agg(F.count("*").alias("lists"))
+    others = sets.select(F.col("id").alias("other"), "part", F.col("n").alias("m"), F.col("bits").alias("others"))
+    met = met.join(sets, ["id", "part"]).join(others, ["other", "part"])
     n, m = F.col("n"), F.col("m")
     met = met.where(_meet_enough(n, m, F.col("lists"), percent) & _can_link(n, m, F.col("bits"), F.col("others"), percent))
     nearest = met.groupBy("id").agg(F.max_by("other", F.struct("lists", "other")).alias("other"))
     nearest = nearest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    links = cut_lineage(_linked(_still_near(nearest, classes, percent), rows, size, percent))
-    apart = _still_near(_apart(postings, sets, connected_components(links), percent), classes, percent)
+    links = cut_lineage(_linked(nearest, rows, size, percent))
+    apart = _apart(postings, sets, connected_components(links), percent)
     links = cut_lineage(links.unionAll(_linked(apart, rows, size, percent)))
     found = connected_components(links)
     named = classes.join(found, "id", "left").select("mark1", "mark2", F.coalesce("component", "id").alias("component_id"))
@@ -212,27 +215,27 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     return smallest.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
-def _merged_lists(listed: DataFrame) -> DataFrame:
-    """Short lists of two or more sets, one row per set: ``shingle``, ``id``, and how many of its lists the set has ``alone``."""
-    postings = listed.select(F.col("doc_id").alias("id"), F.explode("short").alias("shingle"))
-    length = F.count("*").over(Window.partitionBy("shingle"))
-    shared = cut_lineage(postings.withColumn("length", length).where("length > 1").select("shingle", "id"))
-    merged = shared.groupBy("id").agg(F.count("*").alias("shared"))
-    alone = listed.select(F.col("doc_id").alias("id"), F.size("short").alias("lists")).join(merged, "id").select("id", (F.col("lists") - F.col("shared")).alias("alone"))
-    return shared.join(alone, "id")
+def _merged_lists(parts: DataFrame) -> DataFrame:
+    """Short lists of two or more sets, one row per set: ``list``, ``part``, ``id``, and how many lists the part has ``alone``."""
+    postings = parts.select("id", "part", F.explode("short").alias("list"))
+    often = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1").select("list")
+    shared = cut_lineage(postings.join(often, "list"))
+    merged = shared.groupBy("id", "part").agg(F.count("*").alias("shared"))
+    alone = parts.select("id", "part", F.size("short").alias("lists")).join(merged, ["id", "part"])
+    return shared.join(alone.select("id", "part", (F.col("lists") - F.col("shared")).alias("alone")), ["id", "part"])
 
 
 def _apart(postings: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a list, are not connected yet, and can be similar enough."""
-    placed = postings.select("shingle", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = placed.join(mixed, "shingle").join(sets, "id")
+    """Pairs that share a list, are not connected yet, and can be similar enough in one part."""
+    placed = postings.select("list", "part", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
+    placed = placed.join(mixed, "list").join(sets, ["id", "part"])
     one, two = placed.alias("one"), placed.alias("two")
     near = _can_link(F.col("one.n"), F.col("two.n"), F.col("one.bits"), F.col("two.bits"), percent)
-    pairs = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.component") < F.col("two.component")) & near)
-    pairs = pairs.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
+    pairs = one.join(two, (F.col("one.list") == F.col("two.list")) & (F.col("one.component") < F.col("two.component")) & near)
+    pairs = pairs.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"), F.col("one.part").alias("part"))
     met = pairs.agg(F.count("*").alias("lists"), F.first("one.n").alias("n"), F.first("two.n").alias("m"))
-    return met.where(_meet_enough(F.col("n"), F.col("m"), F.col("lists"), percent)).select("a", "b")
+    return met.where(_meet_enough(F.col("n"), F.col("m"), F.col("lists"), percent)).select("a", "b").distinct()
 
 
 def one_of_each(docs: DataFrame, **options: int) -> DataFrame:
@@ -241,8 +244,9 @@ def one_of_each(docs: DataFrame, **options: int) -> DataFrame:
     Rows that repeat an id count as copies. Rows with a null id all stay.
     """
     first = similar_groups(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    named = docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("first_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null")
+    kept = named.join(first, named["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
