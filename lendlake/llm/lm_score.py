@@ -45,48 +45,47 @@ def _own(row: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def count_classes(docs: DataFrame) -> DataFrame:
-    """``class``, ``target`` and ``background``: words of each class in target rows and in all rows.
+    """``class`` and ``count``: words of each class in all rows of ``docs``.
 
     Word classes come first, then those of pairs. Each task adds up its rows before the shuffle.
     """
     size = (1 << WORD_BITS) + (1 << PAIR_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size), np.int64)
+        sums = np.zeros(size, np.int64)
         for batch in batches:
-            target = np.asarray(batch.column("target"))
             for found in words(batch.column("text")):
                 word, pair = _classes(found)
-                both = np.concatenate([word, pair + (1 << WORD_BITS)])
-                good = target[found.first : found.last][found.row]
-                sums[1] += np.bincount(both, minlength=size)
-                sums[0] += np.bincount(both[np.concatenate([good, good])], minlength=size)
-        seen = np.flatnonzero(sums[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[0][seen]), pa.array(sums[1][seen])], names=["class", "target", "background"])
+                sums += np.bincount(np.concatenate([word, pair + (1 << WORD_BITS)]), minlength=size)
+        seen = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[seen])], names=["class", "count"])
 
-    counted = docs.select("text", "target").mapInArrow(count, "class long, target long, background long")
-    return counted.groupBy("class").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    return docs.select("text").mapInArrow(count, "class long, count long").groupBy("class").agg(F.sum("count").alias("count"))
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, both losses in bits per word and ``score`` for every row of ``docs``.
 
-    ``docs`` has ``doc_id``, ``text`` and a boolean ``target``; null counts as false. Texts without words
-    have null losses and score; repeated rows count and are scored each; other columns are ignored.
+    ``docs`` has ``doc_id`` and ``text``, ``target`` the ``doc_id`` of each document of the target model. Texts without
+    words have null losses and score; repeated rows count and are scored each; other columns are ignored.
+
+    Texts are scored both as part of the target model and as not; which holds is looked up afterwards, so
+    only the short scores are joined with all ids.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("target", F.lit(False)).alias("target"))
-    counts = count_classes(rows).toArrow()
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    ids = target.select(F.col("doc_id").cast("long").alias("target_id")).where("target_id is not null").distinct().hint("merge")
     table = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
-    for i, name in enumerate(("target", "background")):
-        table[i, np.asarray(counts["class"])] = np.asarray(counts[name])
+    for i, own in enumerate((rows.join(ids, F.col("doc_id") == F.col("target_id"), "left_semi"), rows)):
+        counts = count_classes(own).toArrow()
+        table[i, np.asarray(counts["class"])] = np.asarray(counts["count"])
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def losses(found: Words, model: np.ndarray, mine: np.ndarray) -> np.ndarray:
-        """Loss of each word; ``mine`` tells whether its own document is in the model."""
+    def losses(found: Words, model: np.ndarray, own: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+        """Loss of each word; ``own`` tells how often its document holds it and its pair, if that is in the model."""
         word, pair = _classes(found)
-        row = found.row
-        left_word = np.maximum(model[word] - mine * _own(row, word, WORD_BITS), 0)
-        left_pair = np.maximum(model[(1 << WORD_BITS) + pair] - mine * _own(row, pair, PAIR_BITS), 0)
+        left_word, left_pair = model[word], model[(1 << WORD_BITS) + pair]
+        if own is not None:
+            left_word, left_pair = (np.maximum(left - mine, 0) for left, mine in zip((left_word, left_pair), own, strict=True))
         total = model[: 1 << WORD_BITS].sum(dtype=np.float64)
         alone = (left_word + 0.5) / (total + 0.5 * (1 << WORD_BITS))
         before = np.zeros(len(word))
@@ -95,28 +94,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return -np.log2((np.minimum(left_pair, before) + PRIOR * alone) / (before + PRIOR))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good, every = shared.value
         for batch in batches:
-            parts, target = [np.zeros((3, 0))], np.asarray(batch.column("target"))
+            parts = [np.zeros((4, 0))]
             for found in words(batch.column("text")):
                 n, row = np.diff(found.splits), found.row
-                mine = (target[found.first : found.last][row], np.ones(len(row), bool))
-                means = [np.bincount(row, losses(found, shared.value[i], mine[i]), len(n)) / np.maximum(n, 1) for i in range(2)]
-                parts.append(np.stack([n, *means]))
-            n, good, all_ = np.concatenate(parts, axis=1)
-            none = n == 0
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(good, mask=none), pa.array(all_, mask=none)], names=["doc_id", "n_words", "target_loss", "background_loss"])
+                word, pair = _classes(found)
+                own = _own(row, word, WORD_BITS), _own(row, pair, PAIR_BITS)
+                each = losses(found, good, own), losses(found, good, None), losses(found, every, own)
+                parts.append(np.stack([n, *(np.bincount(row, x, len(n)) / np.maximum(n, 1) for x in each)]))
+            n, *means = np.concatenate(parts, axis=1)
+            columns = [pa.array(x, mask=n == 0) for x in means]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n.astype(np.int64)), *columns], names=["doc_id", "n_words", "inside", "outside", "background_loss"])
 
-    scored = rows.mapInArrow(score, "doc_id long, n_words long, target_loss double, background_loss double")
-    return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))
+    scored = rows.mapInArrow(score, "doc_id long, n_words long, inside double, outside double, background_loss double")
+    known = scored.join(ids, F.col("doc_id") == F.col("target_id"), "left")
+    loss = F.when(F.col("target_id").isNotNull(), F.col("inside")).otherwise(F.col("outside"))
+    return known.select("doc_id", "n_words", loss.alias("target_loss"), "background_loss", (F.col("background_loss") - loss).alias("score"))
 
 
-def with_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``target``: labelled as of good quality and not toxic."""
-    good = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"), (F.max("toxic") > 0).alias("bad"))
-    good = good.where("good and not coalesce(bad, false)").select(F.col("doc_id").alias("good_id"))
-    return docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left").select("doc_id", "text", F.col("good_id").isNotNull().alias("target"))
+def good_documents(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents labelled as of good quality and not toxic."""
+    known = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"), (F.max("toxic") > 0).alias("bad"))
+    return known.where("good and not coalesce(bad, false)").select("doc_id")
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Cross-entropy difference of every document, with the well-labelled documents as target."""
-    return score_documents(with_target(read_text_table(spark, base, "documents"), read_text_table(spark, base, "labels")))
+    return score_documents(read_text_table(spark, base, "documents"), good_documents(read_text_table(spark, base, "labels")))
