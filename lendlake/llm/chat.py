@@ -23,8 +23,6 @@ from lendlake.llm.pieces import PieceEncoder, encoder, share_definition
 from lendlake.llm.token_counts import CHUNK, count_tokens
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
-#: Tokens that the marks and the role add to a turn, at most about so many.
-MARKS = 16
 WINDOWS = "conv_id long, window long, text string, n_context int, loss array<struct<start:int,end:int>>, n_tokens long"
 _MARK = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -44,6 +42,11 @@ def _role(role: str) -> str:
     return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
 
 
+def _marked(role: str, text: str) -> tuple[str, str]:
+    """A turn up to its text, and the text."""
+    return f"{OPEN}{_role(role)}\n", escape(text)
+
+
 def _plain_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
@@ -97,7 +100,7 @@ class _Conversation:
     def formatted(self, context: list, new: list) -> tuple:
         out, at, loss = [], 0, []
         for i, (role, text, _) in enumerate(context + new):
-            head, body = f"{OPEN}{_role(role)}\n", escape(text)
+            head, body = _marked(role, text)
             if role == "assistant" and i >= len(context):
                 loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
             out += head, body, CLOSE
@@ -107,9 +110,11 @@ class _Conversation:
 
 
 def _turns(batches: Iterator[pa.RecordBatch], coder: PieceEncoder) -> Iterator[tuple]:
+    """Turns with their tokens as they stand in a window, marks included."""
     for batch in batches:
-        tokens = count_tokens(batch.column("text"), coder, CHUNK) + MARKS
-        yield from zip(batch.column("conv_id").to_pylist(), batch.column("role").to_pylist(), batch.column("text").to_pylist(), tokens.tolist(), strict=True)
+        conv_id, roles, texts = (batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))
+        marked = pa.array(["".join([*_marked(role, text), CLOSE]) for role, text in zip(roles, texts, strict=True)], pa.string())
+        yield from zip(conv_id, roles, texts, count_tokens(marked, coder, CHUNK).tolist(), strict=True)
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 512) -> Iterator[pa.RecordBatch]:
