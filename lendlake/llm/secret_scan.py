@@ -27,10 +27,12 @@ LIMITS = {"hex": 3.1, "base64": 3.7}
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(sha1|sha256|sha512|md5)[-=]",
-    r"(?i)example|sample|placeholder|x{6}|abcdef|012345|123456",
     r"^[/_-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[/_=-]*$",
 )
 
+#: Words of examples. Of a path, they let through only the part that they stand in.
+EXAMPLES = r"(?i)example|sample|placeholder|x{6}|abcdef|012345|123456"
+
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters in a row."""
@@ -38,9 +40,9 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        enter = F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-        leave = F.when(i > window, F.instr(F.lit(ALPHABET), F.substring(value, i - window, F.lit(1)))).otherwise(0)
+    def step(signs: Column, state: Column, i: Column) -> Column:
+        enter = F.instr(F.lit(ALPHABET), F.get(signs, i - 1))
+        leave = F.when(i > window, F.instr(F.lit(ALPHABET), F.get(signs, i - window - 1))).otherwise(0)
 
         def moved(at: Column) -> Column:
             came, went = F.get(state["counts"], at["enter"]), F.get(state["counts"], at["leave"])
@@ -53,7 +55,7 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
         return bind(F.struct(enter.alias("enter"), leave.alias("leave")), moved)
 
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+    return bind(F.split(value, ""), lambda signs: F.aggregate(F.sequence(F.lit(1), F.length(value)), start, lambda state, i: step(signs, state, i), lambda state: state["best"]))
 
 
 def looks_random(value: Column, limits: dict[str, float] = LIMITS, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -61,8 +63,12 @@ def looks_random(value: Column, limits: dict[str, float] = LIMITS, allowed: tupl
     listed = F.lit(False)
     for form in allowed:
         listed = listed | value.rlike(form)
-    limit = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), limits["hex"]).otherwise(limits["base64"])
-    return F.when(listed, False).otherwise(window_entropy(value) >= limit)
+
+    def high(part: Column) -> Column:
+        return window_entropy(part) >= F.when(part.rlike("^([0-9a-f]+|[0-9A-F]+)$"), limits["hex"]).otherwise(limits["base64"])
+
+    rest = F.filter(F.split(value, "[/=]+"), lambda part: (F.length(part) >= WINDOW) & ~part.rlike(EXAMPLES))
+    return F.when(listed, False).when(value.rlike(EXAMPLES), F.exists(rest, high)).otherwise(high(value))
 
 
 def scan_secrets(docs: DataFrame, limits: dict[str, float] = LIMITS, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:

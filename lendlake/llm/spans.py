@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Matches that are located together. Lists grow by copying, so none gets longer than a block, or than the number of blocks.
+BLOCK = 256
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,10 +36,18 @@ def find_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | No
         held = F.concat(state["spans"], new)
         return F.struct(end.alias("at"), (F.when(keep(pair["value"]), held).otherwise(state["spans"]) if keep else held).alias("spans"))
 
+    def block_of(pairs: Column) -> Column:
+        def add(state: Column, i: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+            found = F.aggregate(F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)), start, step)
+            return bind(found, lambda f: F.struct(f["at"].alias("at"), F.array_append(state["blocks"], f["spans"]).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")), start, add, lambda state: F.flatten(state["blocks"]))
+
     def located(matches: Column) -> Column:
-        pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(pairs, start, step, lambda state: state["spans"])
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        return bind(F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))), block_of)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast(SPANS)
