@@ -25,7 +25,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}+(?=[^\p{L}\p{N}])"
+#: Words of two letters or more, so that short names count.
+TERM = r"(?<=[^\p{L}\p{N}])\p{L}{2,}+(?=[^\p{L}\p{N}])"
 #: Documents that must have both a term and an entity before the term is judged.
 SUPPORT = 3
 GENERALISE, REMOVE = 0.9, 0.97
@@ -70,7 +71,7 @@ def entity_spans(text: Column) -> dict[str, Column]:
 def document_terms(text: Column) -> Column:
     """Distinct terms of a text, in lower case."""
     tokens = F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+"))
-    return F.array_distinct(F.transform(F.filter(tokens, lambda t: t.rlike(r"^\p{L}{4,}+$")), F.lower))
+    return F.array_distinct(F.transform(F.filter(tokens, lambda t: t.rlike(r"^\p{L}{2,}+$")), F.lower))
 
 
 def revealing_terms(terms: DataFrame, mentions: DataFrame, total: int, generalise: float = GENERALISE, support: int = SUPPORT) -> DataFrame:
@@ -164,22 +165,23 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(sign).alias("sign")))
 
     cuts = F.array_sort(F.concat(*(signed(kind, sign) for kind, sign in signs.items())))
-    edits = found.select(F.col("row").alias("__row"), cuts.alias("__cuts")).where(F.size("__cuts") > 0).dropDuplicates(["__row"])
+    key, cut = (f"{name}_{'_'.join(docs.columns)}" for name in ("row", "cuts"))  # names that no column has
+    edits = found.select(F.col("row").alias(key), cuts.alias(cut)).where(F.size(cut) > 0).dropDuplicates([key])
 
     def replaced(text: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-        def step(state: Column, cut: Column) -> Column:
-            kept = F.substring(text, state["at"] + 1, F.greatest(cut["start"] - state["at"], F.lit(0)))
-            sign = F.when(cut["start"] >= state["at"], cut["sign"]).otherwise("")
-            return F.struct(F.greatest(state["at"], cut["end"]).alias("at"), F.concat(state["out"], kept, sign).alias("out"))
+        def step(state: Column, c: Column) -> Column:
+            kept = F.substring(text, state["at"] + 1, F.greatest(c["start"] - state["at"], F.lit(0)))
+            sign = F.when(c["start"] >= state["at"], c["sign"]).otherwise("")
+            return F.struct(F.greatest(state["at"], c["end"]).alias("at"), F.concat(state["out"], kept, sign).alias("out"))
 
-        return F.aggregate("__cuts", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+        return F.aggregate(cut, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
 
-    keyed = docs.withColumn("__row", F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64("text"), F.length("text")))
-    clean = keyed.join(edits, "__row", "left").withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(replaced(F.col("text"))))
+    keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64("text"), F.length("text")))
+    clean = keyed.join(edits, key, "left").withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(replaced(F.col("text"))))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("__cuts").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        clean = clean.withColumn("n_chars", F.when(F.col(cut).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return clean.select(*docs.columns)
 
 
