@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import LOAN_STATUSES, USER_ROLES, clean, json_object
+from lendlake.functions.columns import LOAN_STATUSES, USER_ROLES, clean
 
 # Check constraints of the source schema, per table: (rule name, predicate that must hold).
 LEDGER_TYPES = ["deposit", "withdrawal", "loan_disbursement", "loan_repayment", "fee", "interest", "transfer"]
@@ -68,6 +68,10 @@ def references(field: str, known_flag: str) -> list[Column]:
     return [_err(F.col(field).isNotNull() & ~F.col(known_flag), field, "INVALID_FK")]
 
 
+# Columns that tell the versions of a source row apart; rows that agree in them are copies.
+VERSION = ["id", "updated_at"]
+
+
 # ---------------------------------------------------------------- all-errors rule sets
 
 def user_error_list(users: DataFrame) -> Column:
@@ -91,13 +95,13 @@ def loan_error_list(borrower_known: str = "_borrower_known") -> Column:
 
 def validate_users(users: DataFrame) -> DataFrame:
     """Each distinct user row with every failing rule; rows continue whatever their errors."""
-    rows = users.dropDuplicates().withColumn("errors", user_error_list(users))
+    rows = users.dropDuplicates(VERSION).withColumn("errors", user_error_list(users))
     return rows
 
 
 def validate_loans(loans: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct loan row with every failing rule; the borrower must exist among all users."""
-    rows = with_parent_flag(loans.dropDuplicates(), "borrower_id", users, "id", "_borrower_known")
+    rows = with_parent_flag(loans.dropDuplicates(VERSION), "borrower_id", users, "id", "_borrower_known")
     return rows.withColumn("errors", loan_error_list()).drop("_borrower_known")
 
 
@@ -197,14 +201,14 @@ REJECT_MESSAGES = {
 
 def staged_loan_first_error(loans: DataFrame, users: DataFrame) -> DataFrame:
     """First failing staging rule per distinct loan row; a null rate passes."""
-    rows = with_parent_flag(loans.dropDuplicates(), "borrower_id", users, "id", "_borrower_known")
+    rows = with_parent_flag(loans.dropDuplicates(VERSION), "borrower_id", users, "id", "_borrower_known")
     err = _loan_first_error(False, {"id": "NULL_LOAN_ID", "fk": "INVALID_BORROWER_FK"})
     return rows.select("id", "updated_at", err.isNull().alias("is_valid"), err.alias("validation_error"))
 
 
 def loan_reject_explanations(loans: DataFrame, users: DataFrame) -> DataFrame:
     """First reject reason per distinct loan row with a readable message; a null rate fails."""
-    rows = with_parent_flag(loans.dropDuplicates(), "borrower_id", users, "id", "_borrower_known")
+    rows = with_parent_flag(loans.dropDuplicates(VERSION), "borrower_id", users, "id", "_borrower_known")
     err = _loan_first_error(True, {"id": "INVALID_LOAN_ID", "fk": "INVALID_BORROWER"})
     messages = F.create_map(*[F.lit(x) for kv in REJECT_MESSAGES.items() for x in kv])
     return rows.select("id", "updated_at", err.alias("error_code")).select(
@@ -225,7 +229,7 @@ def first_error_counts(tagged: DataFrame) -> DataFrame:
 
 def normalize_users(users: DataFrame) -> DataFrame:
     """Intake rules: email must look like ``x@yy.zz`` (SQL LIKE '%_@__%.__%'), score 300..850."""
-    rows = users.dropDuplicates()
+    rows = users.dropDuplicates(VERSION)
     email = F.col("email")
     score = F.col("credit_score")
     reason = first_broken([

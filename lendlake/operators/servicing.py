@@ -141,6 +141,16 @@ def realized_returns(loans: DataFrame, payments: DataFrame, highest: float = 100
                          F.coalesce("_repaid", F.lit(0)).cast(_MONEY).alias("total_repaid"), found.alias("realized_return"))
 
 
+def value_loans(loans: DataFrame, installments: DataFrame, as_of) -> DataFrame:
+    """Open amounts of each loan, and what they are worth now at its ``discount_rate`` (percent a year)."""
+    left = F.greatest(F.col("total_amount") - F.coalesce("paid_amount", F.lit(0)), F.lit(0))
+    open_ = installments.where(F.coalesce(clean("status"), F.lit("")) != "paid")
+    due = open_.groupBy("loan_id", F.greatest(F.datediff("due_date", F.lit(as_date(as_of))), F.lit(0)).alias("days")).agg(F.sum(left).alias("left"))
+    worth = F.col("left").cast("double") / F.pow(1 + F.col("discount_rate").cast("double") / 100, F.col("days") / 365.0)
+    joined = loans.join(due, "loan_id", "left").groupBy(*loans.columns).agg(F.sum("left").alias("_left"), F.sum(worth).alias("_worth"))
+    return joined.select(*loans.columns, F.coalesce("_left", F.lit(0)).cast(_MONEY).alias("remaining_amount"), F.coalesce("_worth", F.lit(0.0)).alias("present_value"))
+
+
 # ---------------------------------------------------------------- delinquency over time
 
 def _month(day: Column) -> Column:

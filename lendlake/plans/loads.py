@@ -4,6 +4,7 @@ incremental warehouse runs, the streaming loan load, and run analytics."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,23 +40,33 @@ OLD_MARKS = {
 }
 
 
-def watermark_advance(spark: SparkSession, base: str, old_marks: dict | None = None) -> DataFrame:
-    """New mark per table from the batch above its old mark; an empty batch keeps the old mark.
+def stage_batches(batches: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the batches of a load to ``folder``; returns them as stored."""
+    for name, batch in batches.items():
+        batch.write.parquet(f"{folder}/{name}")
+    return {name: batch.sparkSession.read.parquet(f"{folder}/{name}") for name, batch in batches.items()}
+
+
+def load_past_marks(spark: SparkSession, base: str, marks: dict, load: Callable[[dict[str, DataFrame]], dict[str, DataFrame]], table: VersionedTable) -> DataFrame:
+    """Hand the rows above each table's mark to ``load``, and store the new marks once it has succeeded.
 
-    The marks are stored (as a new version of the marks table) once the batches
-    that used them have been read.
+    ``load`` returns the rows that it has taken in; the new marks are theirs. An empty batch keeps the old mark, and a
+    load that fails leaves the stored marks as they were.
     """
-    marks = old_marks or OLD_MARKS
     src = sources(spark, base)
     old = spark.createDataFrame(
         [(t, c, dt.datetime.fromisoformat(m)) for t, (c, m) in marks.items()], pl.MARKS_SCHEMA)
     batches = {t: getattr(src, t).where(F.col(c) > F.lit(m).cast("timestamp_ntz")) for t, (c, m) in marks.items()}
-    new = pl.advance_marks(old, batches, {t: c for t, (c, _) in marks.items()})
-    table = VersionedTable(spark, fresh_folder(spark, "marks"))
-    table.publish(new)
+    table.publish(pl.advance_marks(old, load(batches), {t: c for t, (c, _) in marks.items()}))
     return table.read()
 
 
+def watermark_advance(spark: SparkSession, base: str, old_marks: dict | None = None) -> DataFrame:
+    """Stage the rows above the old marks, then advance the marks."""
+    folder = fresh_folder(spark, "batches")
+    return load_past_marks(spark, base, old_marks or OLD_MARKS, lambda batches: stage_batches(batches, folder), VersionedTable(spark, f"{folder}/marks"))
+
+
 def csv_stage_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write every user row to a headerless CSV bulk file and read it back with the declared schema."""
     path = fresh_folder(spark, "users_csv")

@@ -5,6 +5,7 @@ names; the tests compare it with the job's output.
 """
 
 from lendlake.plans import activity_sql as asql
+from lendlake.plans import cohorts_sql as csql
 from lendlake.plans import intake_sql as isql
 from lendlake.plans import market_sql as msql
 from lendlake.plans import quality_sql as qsql
@@ -102,6 +103,11 @@ ORACLES: dict[str, str] = {
     "payment_request_validation": isql.PAYMENT_REQUEST_VALIDATION_SQL,
     "wallet_audit_capture": isql.WALLET_AUDIT_CAPTURE_SQL,
     "wallet_intake": asql.WALLET_INTAKE_SQL,
+    "lending_funnel": csql.LENDING_FUNNEL_SQL,
+    "signup_retention": csql.SIGNUP_RETENTION_SQL,
+    "applicant_track_record": csql.APPLICANT_TRACK_RECORD_SQL,
+    "linked_identities": csql.LINKED_IDENTITIES_SQL,
+    "loan_book_valuation": csql.LOAN_BOOK_VALUATION_SQL,
     "repayment_allocation": ssql.REPAYMENT_ALLOCATION_SQL,
     "loan_balance_audit": ssql.LOAN_BALANCE_AUDIT_SQL,
     "delinquency_roll_rates": ssql.DELINQUENCY_ROLL_RATES_SQL,

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.frames import distinct_rows
 from lendlake.operators import quality as q
 from lendlake.plans.common import current_loans, current_users, sources, unique_applications
 from lendlake.sources.schemas import SOURCE_TABLES
@@ -97,12 +98,12 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     src = sources(spark, base)
     return q.constraint_violations(
         current_users(src, ["id", "updated_at", "credit_score", "role", "email"]),
-        src.wallet_account.dropDuplicates(),
+        distinct_rows(src.wallet_account, "id"),
         unique_applications(src),
         current_loans(src, ["id", "updated_at", "principal_amount", "interest_rate", "term_months",
                             "outstanding_balance", "status"]),
-        src.transaction_ledger.dropDuplicates(),
-        src.repayment_schedule.dropDuplicates(),
+        distinct_rows(src.transaction_ledger, "id"),
+        distinct_rows(src.repayment_schedule, "id"),
     )
 
 

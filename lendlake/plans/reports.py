@@ -183,7 +183,7 @@ def cohort_default_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_cash_flows(spark: SparkSession, base: str) -> DataFrame:
-    return rp.daily_cash_flows(sources(spark, base).transaction_ledger.dropDuplicates())
+    return rp.daily_cash_flows(sources(spark, base).transaction_ledger.dropDuplicates(["id"]))
 
 
 def user_role_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.columns import clean
 from lendlake.functions.frames import distinct_rows
 from lendlake.operators import servicing as sv
-from lendlake.plans.common import current_loans, sources
+from lendlake.operators.market import enrich_loans
+from lendlake.plans.common import AS_OF, current_loans, current_users, sources
 from lendlake.sources.sinks import cut_lineage, fresh_folder
 from lendlake.sources.tables import Sources
 
@@ -48,3 +50,15 @@ def loan_realized_return(spark: SparkSession, base: str) -> DataFrame:
 def delinquency_roll_rates(spark: SparkSession, base: str, first="2023-01-31", last="2025-12-31") -> DataFrame:
     """Monthly moves of loans between delinquency buckets."""
     return sv.roll_rates(sources(spark, base).repayment_schedule, first, last)
+
+
+def loan_book_valuation(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Active loans at market rates: open installments discounted at the benchmark rate plus the loan's credit spread."""
+    src = sources(spark, base)
+    loans = current_loans(src, ["id", "updated_at", "status", "currency_code", "product_code", "borrower_id", "interest_rate"])
+    active = loans.where(clean("status") == "active")
+    rates = enrich_loans(active, current_users(src, ["id", "updated_at", "credit_score"]), src.loan_product, src.market_rates, as_of)
+    rate = (F.col("benchmark_rate") + F.col("spread_bps") / F.lit(100).cast("decimal(3,0)")).cast("decimal(12,4)")
+    rates = rates.select("loan_id", rate.alias("discount_rate"))
+    priced = active.select(F.col("id").alias("loan_id"), "currency_code").join(rates, "loan_id")
+    return sv.value_loans(priced, src.repayment_schedule, as_of)

@@ -264,21 +264,31 @@ class TableSet:
 
 # ---------------------------------------------------------------- CSV staging
 
-# A quoted empty field reads as this private-use character, then becomes "" again;
-# an unquoted empty field reads as null.
-_EMPTY = "\ue000"
-# The CSV parser turns a carriage return inside a quoted value into a plain line
-# break, so carriage returns travel as this private-use character.
-_CR = "\ue001"
+# Stands for null. No text can look like it, as backslashes in text are doubled.
+_NULL = r"\N"
+_CSV = {"header": "false", "sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": _NULL,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _one_line(text: Column) -> Column:
+    """``text`` with backslashes doubled and line breaks written as ``\\n`` and ``\\r``."""
+    for plain, written in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _plain(text: Column) -> Column:
+    """The text that ``_one_line`` has written."""
+    breaks = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r")))
+    return F.array_join(breaks, "\\")
 
 
 def stage_csv(df: DataFrame, path: str) -> None:
-    """Headerless comma-separated file with double-quoted strings and booleans as 1 and 0.
+    """Headerless comma-separated file with double-quoted values and booleans as 1 and 0.
 
-    Values holding a separator, quote or line break are double-quoted (quotes
-    doubled inside); an empty string is written as ``""`` while null is written
-    as nothing, so the two stay distinct; carriage returns are carried as a
-    private-use character; timestamps keep microseconds.
+    Every row is one line, so several tasks can read one file: line breaks inside text are written as
+    escapes. Null is a mark of its own and differs from an empty string; timestamps keep microseconds.
     """
     cols = []
     for f in df.schema.fields:
@@ -286,15 +296,9 @@ def stage_csv(df: DataFrame, path: str) -> None:
         if f.dataType.typeName() == "boolean":
             c = F.when(c, F.lit(1)).when(~c, F.lit(0))
         elif f.dataType.typeName() == "string":
-            c = F.replace(c, F.lit("\r"), F.lit(_CR))
+            c = _one_line(c)
         cols.append(c.alias(f.name))
-    (df.select(*cols).write.mode("errorifexists")
-     .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
-     .option("quoteAll", "false").option("nullValue", "")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    df.select(*cols).write.mode("errorifexists").options(**_CSV, quoteAll="true", emptyValue="").csv(path)
 
 
 def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -303,22 +307,9 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         StructField(f.name, IntegerType(), True) if f.dataType.typeName() == "boolean" else f
         for f in schema.fields
     ])
-    raw = (spark.read.schema(raw_schema)
-           .option("header", "false").option("sep", ",").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("lineSep", "\n").option("emptyValue", _EMPTY).option("nullValue", "")
-           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("mode", "FAILFAST")
-           .csv(path))
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() == "boolean":
-            c = c == 1
-        elif f.dataType.typeName() == "string":
-            c = F.replace(F.when(c == _EMPTY, F.lit("")).otherwise(c), F.lit(_CR), F.lit("\r"))
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    raw = spark.read.schema(raw_schema).options(**_CSV, emptyValue="", mode="FAILFAST").csv(path)
+    kinds = {"boolean": lambda c: c == 1, "string": _plain}
+    return raw.select(*[kinds.get(f.dataType.typeName(), lambda c: c)(F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 # ---------------------------------------------------------------- run-partitioned staging

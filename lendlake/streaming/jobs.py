@@ -8,6 +8,8 @@ with idempotent writes, so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,10 +20,12 @@ from lendlake.operators.quality import error_rows, validate_loans
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS
 from lendlake.functions.columns import instant_to_ntz, ntz_to_instant
 from lendlake.sources.sinks import VersionedTable, is_folder
-from lendlake.sources.tables import table_path
+from lendlake.sources.tables import read_table, table_path
 
 # Events may arrive this late; later ones would be dropped, earlier state is released.
 LATENESS = "3 hours"
+# Folders of micro-batches that a table may have before they are merged.
+MOST_FOLDERS = 64
 
 
 def read_stream(spark: SparkSession, base: str, name: str, schema: StructType,
@@ -44,36 +48,57 @@ def event_stream(spark: SparkSession, base: str, max_files: int | None = None) -
 
 
 def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process what is there; state lies on disk, in memory only what is in use."""
+    conf = query_builder._spark.conf
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(store, None)
+    conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.unset(store) if before is None else conf.set(store, before)
     q.awaitTermination()
     return q
 
 
+def _append(table: VersionedTable, rows: DataFrame) -> None:
+    """Add a micro-batch's rows, and merge the folders of earlier ones when they have become many."""
+    table.publish(rows, append=True)
+    if len(table.folders()) > MOST_FOLDERS:
+        table.compact()
+
+
 def request_metrics_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files: int | None = None) -> DataFrame:
     """Per-minute request counters by operation from the event stream, in event time.
 
-    Repeated events are dropped within the lateness bound; the watermark also
-    releases the state of windows older than the bound. Each micro-batch appends
-    the windows it has changed. A window's counters only grow, so the greatest of
-    its rows are its latest, also after a replay.
+    Repeated events are dropped within the lateness bound. A window is written to the table once, when the
+    watermark closes it, and its state is then released. Returns the table with the windows that are still open,
+    which are counted from the latest events of the source.
     """
     counts = tm.request_counts(event_stream(spark, source, max_files))
     versions = VersionedTable(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions.publish(batch.withColumn("window_start", instant_to_ntz("window_start")), append=True)
+        _append(versions, batch.withColumn("window_start", instant_to_ntz("window_start")))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    keys = ["window_start", "operation"]
-    return versions.read().groupBy(*keys).agg(*[F.max(c).alias(c) for c in counts.columns if c not in keys])
+    _run(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    closed = versions.read()
+    events = read_table(spark, source, "request_events")
+    if closed is None:
+        return tm.request_counts(events.dropDuplicates(["event_id"]))
+    closed = closed.dropDuplicates(["window_start", "operation"])  # a replayed micro-batch writes its windows again
+    last = closed.agg(F.max("window_start")).first()[0]
+    if last is not None:
+        events = events.where(F.col("ts") >= F.lit(last + dt.timedelta(minutes=1)))
+    return closed.unionByName(tm.request_counts(events.dropDuplicates(["event_id"])))
 
 
 def request_totals_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Running all-time totals per operation kept in checkpointed state; each micro-batch
     publishes the updated totals with an overall row. Every event counts once, however late
-    it arrives, so the ids seen stay in the state store."""
+    it arrives, so the ids seen stay in the state store, on disk."""
     events = read_stream(spark, source, "request_events", REQUEST_EVENTS, max_files).dropDuplicates(["event_id"])
     per_op = events.groupBy("operation").agg(*tm.outcome_counts())
     versions = VersionedTable(spark, table)
@@ -103,7 +128,7 @@ def loan_stream_load(spark: SparkSession, source: str, users: DataFrame, rates:
         validated = validate_loans(batch, user_ids)
         (error_rows(validated.where(F.size("errors") > 0), "loan", batch_id)
          .write.mode("overwrite").parquet(f"{errors}/batch={batch_id}"))
-        versions.publish(wh.loan_facts(batch, user_ids, rates, as_of, keep_source_version=True), append=True)
+        _append(versions, wh.loan_facts(batch, user_ids, rates, as_of, keep_source_version=True))
         batch.unpersist()
 
     _run(loans.writeStream.foreachBatch(write), checkpoint)

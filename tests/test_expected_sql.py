@@ -9,6 +9,8 @@ from compare import assert_same, duck
 from lendlake.plans import (
     activity_sql,
     changes,
+    cohorts,
+    cohorts_sql,
     intake,
     intake_sql,
     lending,
@@ -116,6 +118,11 @@ CASES = [
     (warehouse.volume_by_category_and_tier, activity_sql.VOLUME_BY_CATEGORY_AND_TIER_SQL),
     (warehouse.origination_tier_as_of, activity_sql.ORIGINATION_TIER_AS_OF_SQL),
     (lending.wallet_intake, activity_sql.WALLET_INTAKE_SQL),
+    (cohorts.lending_funnel, cohorts_sql.LENDING_FUNNEL_SQL),
+    (cohorts.signup_retention, cohorts_sql.SIGNUP_RETENTION_SQL),
+    (cohorts.applicant_track_record, cohorts_sql.APPLICANT_TRACK_RECORD_SQL),
+    (cohorts.linked_identities, cohorts_sql.LINKED_IDENTITIES_SQL),
+    (servicing.loan_book_valuation, cohorts_sql.LOAN_BOOK_VALUATION_SQL),
     (servicing.repayment_allocation, servicing_sql.REPAYMENT_ALLOCATION_SQL),
     (servicing.loan_balance_audit, servicing_sql.LOAN_BALANCE_AUDIT_SQL),
     (servicing.delinquency_roll_rates, servicing_sql.DELINQUENCY_ROLL_RATES_SQL),

@@ -7,13 +7,13 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
-
+import pytest
 from compare import assert_same, duck
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendlake.operators import warehouse as wh
-from lendlake.plans import activity_sql, load_runs, warehouse, warehouse_sql
+from lendlake.plans import activity_sql, load_runs, loads, warehouse, warehouse_sql
 from lendlake.sources.schemas import LOAN, REQUEST_EVENTS, USER_ACCOUNT
 from lendlake.sources.sinks import StagingTable, VersionedTable, read_staged, stage_csv
 from lendlake.sources.tables import read_table
@@ -59,6 +59,10 @@ def test_request_stream_in_batches_equals_batch_counts(spark, small, scratch):
         pq.write_table(events.slice(i * step, step), f"{src_dir}/request_events.parquet/{i:03d}.parquet")
     out = jobs.request_metrics_stream(spark, src_dir, f"{scratch}/t", f"{scratch}/c", max_files=1)
     assert_same(out, duck(small), activity_sql.REQUEST_COUNTS_SQL)
+    closed = VersionedTable(spark, f"{scratch}/t").read()
+    assert closed.groupBy("window_start", "operation").count().where("count > 1").count() == 0
+    last = events["ts"].to_pandas().max()
+    assert last - dt.timedelta(hours=4) < closed.agg(F.max("window_start")).first()[0] <= last - dt.timedelta(hours=3)
     totals = jobs.request_totals_stream(spark, src_dir, f"{scratch}/tt", f"{scratch}/tc", max_files=2)
     assert_same(totals, duck(small), activity_sql.REQUEST_TOTALS_SQL)
 
@@ -128,6 +132,7 @@ def test_csv_stage_keeps_awkward_values(spark, scratch):
         (1, 'a,b@x.io', 'h"1"', "Zoë, \"Z\"", "borrower", " 555 ", "line1\nline2", 700, True, t, t, "MX"),
         (2, "", None, "", None, "", "", None, False, t, t, None),
         (3, "  padded  ", "x" * 5000, "名前", "LENDER", None, "\r\n,\"", 850, None, t, t, ""),
+        (4, "\ue001", "\ue000", "\\N", "\\", "\\\n\\n", "\n\\\\\r", None, None, t, t, "\\\\N"),
     ]
     df = spark.createDataFrame(rows, USER_ACCOUNT)
     stage_csv(df, f"{scratch}/csv")
@@ -195,3 +200,17 @@ def test_a_fact_gives_way_when_an_earlier_row_becomes_loadable(spark, small, scr
         result = load_runs.run_warehouse_load(spark, folder, f"{scratch}/warehouse", "incremental")
         assert result["status"] == "success", result["error"]
         assert [r.principal_amount for r in load_runs.facts_of(result).collect()] == [[222, 111][n]]
+
+
+def test_marks_stay_when_their_load_fails(spark, small, scratch):
+    table = VersionedTable(spark, f"{scratch}/marks")
+    marks = {"loan": ("updated_at", "2025-06-30 00:00:00")}
+
+    def fail(batches):
+        raise OSError("made-up stop")
+
+    with pytest.raises(OSError):
+        loads.load_past_marks(spark, small, marks, fail, table)
+    assert table.read() is None
+    [mark] = loads.load_past_marks(spark, small, marks, lambda batches: batches, table).collect()
+    assert mark.watermark_value > dt.datetime(2025, 6, 30) and mark.rows_read > 0
