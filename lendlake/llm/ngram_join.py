@@ -37,8 +37,8 @@ ORDER_DOCUMENTS = 20_000
 LONG = 4
 #: 64-bit numbers that hold a part's parity bits.
 PARITY = 16
-#: Shingles above which a set is split into two, four or more parts.
-PART = 32 * PARITY
+#: Shingles above which a set is split into four, sixteen or more parts.
+PART = 64 * PARITY
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
 
@@ -75,7 +75,7 @@ def _parts(keys: np.ndarray, row: np.ndarray, n: np.ndarray, percent: int) -> tu
 
     Sets are split by size. A set whose larger partners may be split once more is there in both ways.
     """
-    own, partner = (np.ceil(np.log2(np.maximum(size, PART) / PART)).astype(np.int64) for size in (n, n * 100 / percent))
+    own, partner = (2 * np.ceil(np.log2(np.maximum(size, PART) / PART) / 2).astype(np.int64) for size in (n, n * 100 / percent))
     again = (partner > own)[row]
     keys, row, times = np.concatenate([keys, keys[again]]), np.concatenate([row, row[again]]), np.concatenate([own[row], partner[row[again]]])
     part = (1 << times) + ((keys >> np.uint64(10)).astype(np.int64) & ((1 << times) - 1))
@@ -217,9 +217,10 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
 
 def _merged_lists(parts: DataFrame) -> DataFrame:
     """Short lists of two or more sets, one row per set: ``list``, ``part``, ``id``, and how many lists the part has ``alone``."""
-    postings = parts.select("id", "part", F.explode("short").alias("list"))
-    often = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1").select("list")
-    shared = cut_lineage(postings.join(often, "list"))
+    postings = parts.select("id", F.explode("short").alias("list"))
+    length = F.count("*").over(Window.partitionBy("list"))
+    shared = postings.withColumn("length", length).where("length > 1")
+    shared = cut_lineage(shared.select("id", F.shiftright("list", 32).alias("part"), "list"))
     merged = shared.groupBy("id", "part").agg(F.count("*").alias("shared"))
     alone = parts.select("id", "part", F.size("short").alias("lists")).join(merged, ["id", "part"])
     return shared.join(alone.select("id", "part", (F.col("lists") - F.col("shared")).alias("alone")), ["id", "part"])
