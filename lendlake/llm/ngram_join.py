@@ -86,8 +86,8 @@ def _parts(keys: np.ndarray, row: np.ndarray, n: np.ndarray, percent: int) -> tu
 def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: size of its set, a 128-bit key of the set, and its parts.
 
-    Each part has its number, its size, the lists that are merged and its parity bits. A list is the part's number
-    and 32 bits of the shingle. Two lists may fall together; their sets are then compared in vain.
+    Each part has its number, its size, the lists that are merged, as 32 bits of their shingle, and its parity
+    bits. Two lists of a part may share a number; their sets are then compared in vain.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_long_lists(docs, size))
 
@@ -112,13 +112,13 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ranked = sets[np.lexsort((sets, length, part))]
                 needed = many - -(-percent * many // 100) + 1  # without the longest lists, as many as a similar part can share
                 kept = np.arange(len(sets)) - begin[part] < needed[part]
-                lists = (number << 32)[kept] | (ranked[kept] >> np.uint64(32)).astype(np.int64)
+                lists = (ranked[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 short = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(needed)]), pa.int32()), pa.array(lists))
                 parts = pa.StructArray.from_arrays([pa.array(number[begin]), pa.array(many), short, _parity(sets, part, len(begin))], ["part", "n", "short", "bits"])
                 parts = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[begin], np.arange(len(n) + 1)), pa.int32()), parts)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(found.first, found.last - found.first), pa.array(n), *map(pa.array, marks), parts], names=["doc_id", "n_shingles", "mark1", "mark2", "parts"])
 
-    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, parts array<struct<part:long,n:long,short:array<long>,bits:array<long>>>")
+    return docs.mapInArrow(emit, "doc_id long, n_shingles long, mark1 long, mark2 long, parts array<struct<part:long,n:long,short:array<int>,bits:array<long>>>")
 
 
 def _parity(keys: np.ndarray, part: np.ndarray, parts: int) -> pa.Array:
@@ -192,11 +192,15 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     listed = cut_lineage(_short_lists(rows, size, percent))
     classes = listed.where("n_shingles > 0 and doc_id is not null").groupBy("mark1", "mark2")
-    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first("parts").alias("parts")))
+    slim = F.transform("parts", lambda p: F.struct(p["part"].alias("part"), p["n"].alias("n"), F.size(p["short"]).alias("lists"), p["bits"].alias("bits")))
+    classes = cut_lineage(classes.agg(F.min("doc_id").alias("id"), F.first(slim).alias("parts")))
     parts = classes.select("id", F.inline("parts"))
-    sets = parts.select("id", "part", "n", "bits")
+    sets = parts.drop("lists")
 
-    postings = cut_lineage(_merged_lists(parts))
+    first = listed.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
+    lists = first.select(F.col("doc_id").alias("id"), F.inline("parts")).select("id", "part", F.explode("short").alias("list"))
+    lists = lists.select("id", (F.shiftleft("part", 32) + F.col("list")).alias("list"))  # the part's number above that of the list
+    postings = cut_lineage(_merged_lists(lists, parts))
     hub = postings.groupBy("list").agg(F.min(F.struct("alone", "id")).alias("hub"))
     met = postings.join(hub, "list").where("id <> hub.id").groupBy("id", "part", F.col("hub.id").alias("other")).agg(F.count("*").alias("lists"))
     others = sets.select(F.col("id").alias("other"), "part", F.col("n").alias("m"), F.col("bits").alias("others"))
@@ -215,15 +219,14 @@ def similar_groups(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFra
     return smallest.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
 
 
-def _merged_lists(parts: DataFrame) -> DataFrame:
+def _merged_lists(postings: DataFrame, parts: DataFrame) -> DataFrame:
     """Short lists of two or more sets, one row per set: ``list``, ``part``, ``id``, and how many lists the part has ``alone``."""
-    postings = parts.select("id", F.explode("short").alias("list"))
     length = F.count("*").over(Window.partitionBy("list"))
     shared = postings.withColumn("length", length).where("length > 1")
-    shared = cut_lineage(shared.select("id", F.shiftright("list", 32).alias("part"), "list"))
+    shared = cut_lineage(shared.select("id", F.shiftright(F.col("list") + (1 << 31), 32).alias("part"), "list"))
     merged = shared.groupBy("id", "part").agg(F.count("*").alias("shared"))
-    alone = parts.select("id", "part", F.size("short").alias("lists")).join(merged, ["id", "part"])
-    return shared.join(alone.select("id", "part", (F.col("lists") - F.col("shared")).alias("alone")), ["id", "part"])
+    alone = parts.join(merged, ["id", "part"]).select("id", "part", (F.col("lists") - F.col("shared")).alias("alone"))
+    return shared.join(alone, ["id", "part"])
 
 
 def _apart(postings: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
