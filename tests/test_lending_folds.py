@@ -12,6 +12,7 @@ from lendlake.operators import lending as ln
 from lendlake.operators import warehouse as wh
 from lendlake.plans import lending, warehouse
 from lendlake.plans.common import current_loans, sources
+from lendlake.sources.sinks import VersionedTable
 
 CENT = Decimal("0.01")
 
@@ -161,7 +162,15 @@ def _sequential_scd2(users: pd.DataFrame):
     return result
 
 
-def test_user_versions_match_plain_python_and_rerun_changes_nothing(spark, small, odd):
+def _merged_history(spark, folder, batches):
+    """The user dimension after merging ``batches`` one after the other."""
+    rows, dim = VersionedTable(spark, f"{folder}/rows"), VersionedTable(spark, f"{folder}/versions")
+    for batch in batches:
+        warehouse.merge_user_changes(batch, rows, dim)
+    return dim.read()
+
+
+def test_user_versions_match_plain_python_and_rerun_changes_nothing(spark, small, odd, scratch):
     for base in (small, odd):
         users = sources(spark, base).user_account
         got = warehouse.user_dimension_scd2(spark, base).collect()
@@ -170,15 +179,14 @@ def test_user_versions_match_plain_python_and_rerun_changes_nothing(spark, small
         assert len(got) == len(got_set)
         current = [r.user_id for r in got if r.is_current]
         assert len(current) == len(set(current))
-        merged = wh.scd2_merge(wh.user_versions(users), users).drop("user_key")
+        merged = _merged_history(spark, f"{scratch}/{len(got)}", [users, users]).drop("user_key")
         assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, got))
 
 
-def test_scd2_merge_of_later_rows_equals_one_load(spark, small):
+def test_merge_of_later_user_rows_equals_one_load(spark, small, scratch):
     users = sources(spark, small).user_account
     cut = F.lit("2025-01-01").cast("timestamp_ntz")
-    first = wh.user_versions(users.where(F.col("updated_at") < cut))
-    merged = wh.scd2_merge(first, users.where(F.col("updated_at") >= cut))
+    merged = _merged_history(spark, scratch, [users.where(F.col("updated_at") < cut), users.where(F.col("updated_at") >= cut)])
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, wh.user_versions(users).collect()))
 
 
