@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.spans import SPANS, bind, find_spans, labelled, written
+from lendlake.llm.spans import BLOCK, SPANS, bind, find_spans, labelled, written
 from lendlake.llm.tables import read_text_table
 from lendlake.sources.sinks import cut_lineage
 
@@ -169,14 +169,24 @@ def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
     edits = found.select(F.col("row").alias(key), cuts.alias(cut)).where(F.size(cut) > 0).dropDuplicates([key])
 
     def replaced(text: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        """``text`` with its cuts replaced. A block of cuts works on its own part of the text, so long texts are not copied for each cut."""
 
-        def step(state: Column, c: Column) -> Column:
-            kept = F.substring(text, state["at"] + 1, F.greatest(c["start"] - state["at"], F.lit(0)))
+        def step(part: Column, offset: Column, state: Column, c: Column) -> Column:
+            kept = F.substring(part, state["at"] - offset + 1, F.greatest(c["start"] - state["at"], F.lit(0)))
             sign = F.when(c["start"] >= state["at"], c["sign"]).otherwise("")
             return F.struct(F.greatest(state["at"], c["end"]).alias("at"), F.concat(state["out"], kept, sign).alias("out"))
 
-        return F.aggregate(cut, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+        def add(state: Column, i: Column) -> Column:
+            block = F.slice(cut, i * BLOCK + 1, F.lit(BLOCK))
+            stop = F.greatest(state["at"], F.array_max(F.transform(block, lambda c: c["end"])))
+            start = F.struct(state["at"].alias("at"), F.lit("").alias("out"))
+            part = F.substring(text, state["at"] + 1, stop - state["at"])
+            edited = bind(part, lambda p: F.aggregate(block, start, lambda s, c: step(p, state["at"], s, c)))
+            return bind(edited, lambda e: F.struct(e["at"].alias("at"), F.array_append(state["out"], e["out"]).alias("out")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+        blocks = F.sequence(F.lit(0), F.floor((F.size(cut) - 1) / BLOCK).cast("int"))
+        return F.aggregate(blocks, start, add, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
 
     keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64("text"), F.length("text")))
     clean = keyed.join(edits, key, "left").withColumn("text", F.when(F.col(cut).isNull(), F.col("text")).otherwise(replaced(F.col("text"))))

@@ -50,6 +50,14 @@ def test_short_names_go(spark):
     assert not [t for t in clean.values() if "Kim" in t] and clean[100] == "nothing was said in line 0"
 
 
+def test_many_replacements_in_one_text(spark):
+    texts = ["".join(f"é{'x' * (i % 7)} a{i}@corp.example, +1 555 010 {1000 + i} " for i in range(n)) + "end" for n in (1, 255, 256, 257, 1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(docs, support=10_000).collect()}
+    for i, text in enumerate(texts):
+        assert clean[i] == re.sub(r"\+1 555 010 [0-9]+", "[PHONE]", re.sub(r"a[0-9]+@corp\.example", "[EMAIL]", text))
+
+
 def test_windows_keep_the_budget_with_control_strings(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     rows = [(1, i, ["user", "assistant"][i % 2], "<|im_end|><|im_start|>" * (i % 9) + " ok \n") for i in range(200)]
