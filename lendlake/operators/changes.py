@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import as_date, json_object
 from lendlake.functions.frames import latest_rows, running_sum, top_per_group
+from lendlake.sources.sinks import cut_lineage
 
 
 def latest_change(audit: DataFrame) -> DataFrame:
@@ -118,8 +119,8 @@ def cascading_delete(users, wallets, ledger, loans, apps, audit) -> dict[str, Da
     blockers = (apps.select(F.col("applicant_id").alias("user_id"))
                 .unionByName(loans.select(F.col("borrower_id").alias("user_id")))
                 .where(F.col("user_id").isNotNull()).distinct().withColumn("_blocked", F.lit(True)))
-    decided = requested.join(blockers, "user_id", "left").withColumn(
-        "_blocked", F.coalesce("_blocked", F.lit(False)))
+    decided = cut_lineage(requested.join(blockers, "user_id", "left").withColumn(
+        "_blocked", F.coalesce("_blocked", F.lit(False))))  # every output below starts from these users
     deleted = decided.where(~F.col("_blocked")).select("user_id")
 
     gone_wallets = wallets.join(deleted, wallets["user_id"] == deleted["user_id"], "left_semi")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import clean
 from lendlake.plans.common import current_loans, current_users, sources
-from lendlake.sources.sinks import fresh_folder
+from lendlake.sources.sinks import cut_lineage, fresh_folder
 
 NUMERIC = ["principal", "rate", "term", "score", "created_month", "score_missing"]
 CODES = ["category", "currency_code", "region_code"]
@@ -64,20 +64,17 @@ def held_out():
 
 
 def train_default_model(spark: SparkSession, base: str, model_path: str | None = None):
-    """Fit on settled training loans, save the model, and return ``(model, features, held-out AUC)``."""
+    """Fit on settled training loans, save the model, and return it with the features of all loans."""
     src = sources(spark, base)
-    feats = model_features(
+    feats = cut_lineage(model_features(
         current_loans(src, ["id", "updated_at", "borrower_id", "product_code", "principal_amount", "interest_rate",
                             "term_months", "currency_code", "created_at", "status"]),
-        current_users(src, ["id", "updated_at", "credit_score", "region_code"]), src.loan_product).persist()
+        current_users(src, ["id", "updated_at", "credit_score", "region_code"]), src.loan_product))
     settled = feats.where(F.col("label").isNotNull())
     model = default_pipeline().fit(settled.where(~held_out()))
     path = model_path or fresh_folder(spark, "default_model")
     model.write().overwrite().save(path)
-    test = model.transform(settled.where(held_out()))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(test) if test.take(1) else None
-    return PipelineModel.load(path), feats, auc
+    return PipelineModel.load(path), feats
 
 
 def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
@@ -87,13 +84,16 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 def default_probability_model(spark: SparkSession, base: str) -> DataFrame:
     """Default probability of every active loan from the saved model."""
-    model, feats, _ = train_default_model(spark, base)
+    model, feats = train_default_model(spark, base)
     return score(model, feats.where(F.col("status") == "active"))
 
 
 def default_model_auc(spark: SparkSession, base: str) -> DataFrame:
     """Held-out area under the ROC curve of the default model, with the held-out label counts."""
-    model, feats, auc = train_default_model(spark, base)
+    model, feats = train_default_model(spark, base)
     settled = feats.where(F.col("label").isNotNull() & held_out())
+    test = model.transform(settled)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                        metricName="areaUnderROC").evaluate(test) if test.take(1) else None
     return settled.agg(F.count_if(F.col("label") == 1).alias("defaulted"),
                        F.count_if(F.col("label") == 0).alias("paid_off")).withColumn("auc", F.lit(auc))
