@@ -75,13 +75,15 @@ def test_latency_means_and_speedup(spark, small):
 
 
 def test_default_model_beats_chance_on_held_out_loans(spark, data_dir):
-    base = f"{data_dir}/sf0.01"
+    base = f"{data_dir}/sf0.1"
     report = models.default_model_auc(spark, base).first()
-    if report.defaulted >= 20 and report.paid_off >= 20:
-        assert report.auc >= 0.70
+    assert report.defaulted >= 20 and report.paid_off >= 20
+    assert report.auc >= 0.70
     scores = models.default_probability_model(spark, base)
-    active = reports.party_loans(spark, base, side=None, status="active").where("side = 'borrower'").count()
-    assert scores.count() == active
+    [active] = duck(base).execute("""
+        SELECT count(*) FROM (SELECT max_by(status, updated_at) AS status FROM loan WHERE id IS NOT NULL GROUP BY id)
+        WHERE lower(trim(status)) = 'active'""").fetchone()
+    assert scores.count() == active  # loans without a borrower too
     assert scores.where("default_probability < 0 OR default_probability > 1").count() == 0
 
 
