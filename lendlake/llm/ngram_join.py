@@ -41,6 +41,8 @@ PARITY = 16
 PART = 64 * PARITY
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
+#: Ids of copies up to which they are sent to all tasks; for more, the texts are shuffled.
+FEW_COPIES = 3_000_000
 
 
 def _sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -247,10 +249,13 @@ def one_of_each(docs: DataFrame, **options: int) -> DataFrame:
 
     Rows that repeat an id count as copies. Rows with a null id all stay.
     """
-    first = similar_groups(docs, **options).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    named = docs.where("doc_id is not null")
-    kept = named.join(first, named["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    groups = similar_groups(docs, **options).where("doc_id is not null").groupBy(F.col("doc_id").alias("copy_id"))
+    groups = groups.agg(F.count("*").alias("rows"), F.max(F.expr("doc_id = component_id")).alias("first"))
+    copies = cut_lineage(groups.where("rows > 1 or not first"))
+    few = F.broadcast if copies.count() <= FEW_COPIES else lambda ids: ids
+    single = docs.join(few(copies), docs["doc_id"] == copies["copy_id"], "left_anti")  # null ids too
+    repeated = copies.where("first")
+    return single.unionByName(docs.join(few(repeated), docs["doc_id"] == repeated["copy_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
