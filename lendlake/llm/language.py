@@ -26,6 +26,8 @@ from lendlake.llm.words import raw, row_groups
 EXCERPTS, EXCERPT_CHARS = 64, 512
 #: Bytes of a text that are parsed as one stretch.
 STRETCH = 1024
+#: Bytes of text that a task parses at a time.
+GROUP = 4 << 20
 UNKNOWN = "und"
 
 #: Lower-case ASCII letters and the bytes of other characters stay apart; all else counts as a space.
@@ -77,7 +79,9 @@ def sounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets - offsets[0]
     stay = np.ones(len(kept), bool)
     stay[1:] = (kept[1:] > 0) | (kept[:-1] > 0)
-    return kept[stay], np.concatenate([[0], np.cumsum(stay)])[offsets]
+    before = np.zeros(len(stay) + 1, np.uint32)
+    np.cumsum(stay, out=before[1:])
+    return kept[stay], before[offsets].astype(np.int64)
 
 
 def build_model(samples: dict[str, str]) -> LanguageModel:
@@ -154,7 +158,7 @@ def judge_texts(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.n
     """Place of each text's language in ``model.languages``, one past the end for none, and its score."""
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
-        for first, last in row_groups(raw(texts)[1], 4 << 20):
+        for first, last in row_groups(raw(texts)[1], GROUP):
             need = phrases(model, *sounds(texts.slice(first, last - first)))
             ranked = np.sort(need, axis=0)
             best[first:last] = need.argmin(axis=0)
@@ -190,7 +194,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         for batch in batches:
-            yield batch.filter(pa.array(judge_texts(known, batch.column("text"))[0] < len(known.languages)))
+            for first, last in row_groups(raw(batch.column("text"))[1], GROUP):  # so that no second copy of a whole batch is held
+                part = batch.slice(first, last - first)
+                yield part.filter(pa.array(judge_texts(known, part.column("text"))[0] < len(known.languages)))
 
     return docs.mapInArrow(choose, docs.schema)
 

@@ -39,6 +39,8 @@ LONG = 4
 PARITY = 16
 #: Shingles above which a set is split into four, sixteen or more parts.
 PART = 64 * PARITY
+#: Bytes of text taken at a time, and parts whose parity bits are counted in one go (8 kB each); both bound a task's memory.
+GROUP, COUNTED = 1 << 18, 512
 #: Pairs up to which their ids (48 bytes a pair) are sent to all tasks; more are joined by a shuffle.
 FEW_PAIRS = 500_000
 #: Ids of copies up to which they are sent to all tasks; for more, the texts are shuffled.
@@ -63,7 +65,7 @@ def _long_lists(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in words(batch.column("text")):
+            for found in words(batch.column("text"), group=GROUP):
                 yield pa.RecordBatch.from_arrays([pa.array(_sets(found, size)[0].view(np.int64))], names=["shingle"])
 
     lists = sample.select("text").mapInArrow(emit, "shingle long").groupBy("shingle").count().where(F.col("count") >= LONG).toArrow()
@@ -96,7 +98,7 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, count = shared.value
         for batch in batches:
-            for found in words(batch.column("text")):
+            for found in words(batch.column("text"), group=GROUP):
                 sets, splits = _sets(found, size)
                 n = np.diff(splits)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (mix(sets), mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
@@ -124,10 +126,16 @@ def _short_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _parity(keys: np.ndarray, part: np.ndarray, parts: int) -> pa.Array:
-    """Parity bits of each part's shingles."""
+    """Parity bits of each part's shingles, which are in order of their parts."""
     width = 64 * PARITY
-    odd = np.bincount(part * width + (keys & np.uint64(width - 1)).astype(np.int64), minlength=parts * width) & 1
-    return pa.ListArray.from_arrays(pa.array(np.arange(parts + 1) * PARITY, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))
+    cell = part * width + (keys & np.uint64(width - 1)).astype(np.int64)
+    bits = [np.zeros(0, np.uint8)]
+    for first in range(0, parts, COUNTED):
+        last = min(first + COUNTED, parts)
+        begin, end = np.searchsorted(part, [first, last])
+        odd = np.bincount(cell[begin:end] - first * width, minlength=(last - first) * width) & 1
+        bits.append(np.packbits(odd.astype(np.uint8)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(parts + 1) * PARITY, pa.int32()), pa.array(np.concatenate(bits).view(np.int64)))
 
 
 def _can_link(n: Column, m: Column, bits: Column, others: Column, percent: int) -> Column:
@@ -162,7 +170,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
         for batch in batches:
             a, b, ids = (np.asarray(batch.column(c)) for c in ("a", "b", "id"))
             good = []
-            for found in words(batch.column("text")):
+            for found in words(batch.column("text"), group=GROUP):
                 sets, splits = _sets(found, size)
                 for i in range(found.last - found.first):
                     pair, own = (a[found.first + i], b[found.first + i]), sets[splits[i] : splits[i + 1]]

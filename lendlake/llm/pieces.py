@@ -8,8 +8,8 @@ distinct piece once gives the ids of the whole text.
 from __future__ import annotations
 
 import os
-import zlib
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark import Broadcast
@@ -17,8 +17,11 @@ from pyspark.sql import SparkSession
 
 #: Distinct pieces that a worker remembers before it starts anew; bounds its memory at about 200 MB.
 REMEMBERED = 1 << 22
+#: Pieces encoded in one go; the tokenizer's own result for a piece takes far more memory than its ids.
+ENCODED = 1 << 13
 
-_loaded: dict[int, PieceEncoder] = {}
+#: Encoders by their shared definition. A worker lets go of a definition, and so of its encoder, once it gets work that does not use it.
+_loaded: WeakKeyDictionary[Broadcast, PieceEncoder] = WeakKeyDictionary()
 
 
 class PieceEncoder:
@@ -41,7 +44,8 @@ class PieceEncoder:
         self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        blocks = (pieces[i : i + ENCODED] for i in range(0, len(pieces), ENCODED))
+        return [e.ids for block in blocks for e in self.tokenizer.encode_batch_fast(block, add_special_tokens=False)]
 
     def find(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Slots of the pieces ``data[start:end]``, encoding those not met before."""
@@ -77,10 +81,7 @@ def share_definition(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encoder(definition: Broadcast) -> PieceEncoder:
-    """The worker's own encoder for a shared definition; later tasks of the worker reuse it."""
-    text = definition.value
-    key = zlib.crc32(text.encode())
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = PieceEncoder(text)
-    return _loaded[key]
+    """The worker's own encoder for a shared definition; later tasks of the worker that use the definition reuse it."""
+    if definition not in _loaded:
+        _loaded[definition] = PieceEncoder(definition.value)
+    return _loaded[definition]
